@@ -139,3 +139,293 @@ def report_rows(spark: SparkSession, root: str) -> DataFrame:
 def build_report(spark: SparkSession, root: str) -> DataFrame:
     """Answer all 21 questions and replace the results table; returns it read back."""
     return report.build_report(tables(spark, root), f"{output_root(spark)}/report_results", HUB_PARAMS)
+
+
+# ---- loads and the status feed -------------------------------------------------------------------
+
+def load_seats_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the seat maps whole into ``<output_root>/seats``."""
+    from skyledger.plans.loads import load_snapshot
+
+    return load_snapshot(tables(spark, root).seats, f"{output_root(spark)}/seats")
+
+
+def load_flights_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Copy flights into ``<output_root>/flights_by_date``, partitioned by local departure date."""
+    from skyledger.plans import loads
+
+    return loads.load_flights_by_date(tables(spark, root).flights, f"{output_root(spark)}/flights_by_date")
+
+
+def load_report_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Check and copy the report's input tables into ``<output_root>/inputs``."""
+    from skyledger.plans import loads
+
+    t = tables(spark, root)
+    return loads.load_report_inputs({n: t[n] for n in loads.REPORT_INPUTS}, f"{output_root(spark)}/inputs")
+
+
+def merge_flight_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the status feed into ``<output_root>/flights_current``; quarantine unknown flights."""
+    from skyledger.plans import updates
+    from skyledger.sources.sinks import read_back, replace_table
+
+    t = tables(spark, root)
+    merged, quarantine = updates.merge_flight_updates(t.flights, t.flight_updates)
+    out = output_root(spark)
+    replace_table(quarantine, f"{out}/flight_updates_quarantine")
+    replace_table(merged, f"{out}/flights_current")
+    return read_back(spark, f"{out}/flights_current")
+
+
+def apply_updates_to_date_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Load flights by date, then apply the status feed, rewriting only the partitions that change."""
+    from skyledger.plans import loads, updates
+
+    t = tables(spark, root)
+    target = f"{output_root(spark)}/flights_by_date_live"
+    loads.write_by_date(loads.with_departure_date(t.flights), target)
+    return updates.apply_updates_to_date_partitions(target, t.flight_updates)
+
+
+def flight_status_history(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import updates
+
+    t = tables(spark, root)
+    return updates.flight_status_history(t.flights, t.flight_updates)
+
+
+def validate_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flag every flight; invalid ones also go to ``<output_root>/flights_quarantine``."""
+    from skyledger.plans import quality
+    from skyledger.sources.sinks import replace_table
+
+    t = tables(spark, root)
+    checked = quality.validate_flights(t.flights, t.aircrafts)
+    replace_table(checked.filter(~checked["valid"]).drop("valid"), f"{output_root(spark)}/flights_quarantine")
+    return checked
+
+
+def validate_ticket_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Check every segment row; clean rows and quarantined rows are written under ``output_root``."""
+    from skyledger.plans import quality
+    from skyledger.sources.sinks import materialize, replace_table
+
+    t = tables(spark, root)
+    checked = materialize(quality.validate_ticket_flights(t.ticket_flights, t.tickets, t.flights))
+    replace_table(quality.clean_rows(checked), f"{output_root(spark)}/ticket_flights_clean", atomic=False)
+    replace_table(quality.quarantine_rows(checked), f"{output_root(spark)}/ticket_flights_quarantine",
+                  atomic=False)
+    return checked
+
+
+# ---- analytics -----------------------------------------------------------------------------------
+
+def passenger_spend_summary(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.passenger_spend_summary(t.tickets, t.ticket_flights, t.flights)
+
+
+def route_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.route_revenue_monthly(t.flights, t.ticket_flights)
+
+
+def fare_mix_by_route(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.fare_mix_by_route(t.ticket_flights, t.flights)
+
+
+def revenue_running_total_by_day(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.revenue_running_total_by_day(t.flights, t.ticket_flights)
+
+
+def top_routes_by_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.top_routes_by_revenue_monthly(t.flights, t.ticket_flights)
+
+
+def booking_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.booking_total_mismatch(t.bookings, t.tickets, t.ticket_flights)
+
+
+def sampled_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.sampled_revenue_by_month(t.flights, t.ticket_flights)
+
+
+def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    return revenue.approx_fare_quantiles(tables(spark, root).ticket_flights)
+
+
+def approx_distinct_passengers_by_route(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.approx_distinct_passengers_by_route(t.tickets, t.ticket_flights, t.flights)
+
+
+def approx_top_city_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import revenue
+
+    t = tables(spark, root)
+    return revenue.approx_top_city_pairs(t.ticket_flights, t.flights)
+
+
+def approx_delay_percentiles_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    return flight_ops.approx_delay_percentiles_by_airport(tables(spark, root).flights)
+
+
+def flight_duration_minutes(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    return flight_ops.flight_duration_minutes(tables(spark, root).flights)
+
+
+def delay_stats_by_airport_month(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    return flight_ops.delay_stats_by_airport_month(tables(spark, root).flights)
+
+
+def on_time_rate_by_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    t = tables(spark, root)
+    return flight_ops.on_time_rate_by_aircraft(t.flights, t.aircrafts)
+
+
+def daily_departures_by_city(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    return flight_ops.daily_departures_by_city(tables(spark, root).flights)
+
+
+def busiest_airports_daily_top3(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    return flight_ops.busiest_airports_daily_top3(tables(spark, root).flights)
+
+
+def aircraft_block_hours_daily(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    return flight_ops.aircraft_block_hours_daily(tables(spark, root).flights)
+
+
+def connection_times(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    t = tables(spark, root)
+    return flight_ops.connection_times(t.ticket_flights, t.flights)
+
+
+def booking_lead_time_histogram(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import flight_ops
+
+    t = tables(spark, root)
+    return flight_ops.booking_lead_time_histogram(t.bookings, t.tickets, t.ticket_flights, t.flights)
+
+
+def flight_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import boarding
+
+    t = tables(spark, root)
+    return boarding.flight_load_factor(t.flights, t.boarding_passes, t.seats)
+
+
+def no_show_by_route(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import boarding
+
+    t = tables(spark, root)
+    return boarding.no_show_by_route(t.flights, t.ticket_flights, t.boarding_passes)
+
+
+def duplicate_seat_assignments(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import boarding
+
+    return boarding.duplicate_seat_assignments(tables(spark, root).boarding_passes)
+
+
+def seat_fare_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import boarding
+
+    t = tables(spark, root)
+    return boarding.seat_fare_mismatch(t.boarding_passes, t.ticket_flights, t.flights, t.seats)
+
+
+def passenger_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import boarding
+
+    return boarding.passenger_name_variants(tables(spark, root).tickets)
+
+
+def repeat_travel_parties(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import boarding
+
+    return boarding.repeat_travel_parties(tables(spark, root).tickets)
+
+
+def co_travel_components(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.co_travel_components(tables(spark, root).tickets)
+
+
+# ---- route network -------------------------------------------------------------------------------
+
+def city_pairs_unconnected_both_ways(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return network.unconnected_city_pairs(t.airports, t.routes, either_direction=True).select("depart", "arrival")
+
+
+def route_degree_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return network.route_degree_by_city(tables(spark, root).routes)
+
+
+def reachable_cities_within_k(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import routes_graph
+
+    return routes_graph.reachable_cities_within_k(tables(spark, root).routes, MAIN_HUB, 3)
+
+
+def min_legs_all_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import routes_graph
+
+    return routes_graph.min_legs_all_pairs(tables(spark, root).routes)
+
+
+def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import routes_graph
+
+    return routes_graph.route_network_components(tables(spark, root).routes)
+
+
+def city_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import routes_graph
+
+    return routes_graph.city_pagerank(tables(spark, root).routes)
+
+
+def earliest_arrival_from_origin(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import routes_graph
+
+    return routes_graph.earliest_arrival_from_origin(tables(spark, root).flights, MAIN_HUB)

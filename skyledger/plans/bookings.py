@@ -168,3 +168,19 @@ def longest_flyers(flights: DataFrame, ticket_flights: DataFrame, tickets: DataF
         F.concat_ws("|", "passenger_id", "passenger_name", "contact_data", format_hours_minutes("total_minutes"))
         .alias("response"),
     ).distinct()
+
+
+def co_travel_components(tickets: DataFrame) -> DataFrame:
+    """Groups of passengers linked through shared bookings, directly or through chains.
+
+    Returns one row per passenger document: ``component``, the smallest
+    document of its group, and ``size``, the number of documents in it.
+    """
+    from skyledger.operators.graph import min_label_components
+
+    links = tickets.filter(F.col("passenger_id").isNotNull()).select(
+        F.col("passenger_id").alias("vertex"), F.col("book_ref").alias("group")
+    )
+    comp = min_label_components(links)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select(F.col("vertex").alias("passenger_id"), "component", "size")

@@ -68,3 +68,19 @@ def no_direct_route_from(airports: DataFrame, routes: DataFrame, origin: str = D
     cities = airport_cities(airports).filter(F.col("city") != origin)
     out = not_in_filter(cities, "city", reached, "arrival_city")
     return out.select("city", F.col("city").alias("response"))
+
+
+def route_degree_by_city(routes: DataFrame) -> DataFrame:
+    """Per city: distinct destinations, distinct origins and distinct flight numbers departing from it."""
+    out = routes.filter(F.col("departure_city").isNotNull()).groupBy(F.col("departure_city").alias("city")).agg(
+        F.count_distinct("arrival_city").alias("out_degree"), F.count_distinct("flight_no").alias("flight_numbers")
+    )
+    inc = routes.filter(F.col("arrival_city").isNotNull()).groupBy(F.col("arrival_city").alias("city")).agg(
+        F.count_distinct("departure_city").alias("in_degree")
+    )
+    both = out.join(inc, "city", "full_outer")
+    zero = F.lit(0).cast("long")
+    return both.select(
+        "city", F.coalesce("out_degree", zero).alias("out_degree"), F.coalesce("in_degree", zero).alias("in_degree"),
+        F.coalesce("flight_numbers", zero).alias("flight_numbers"),
+    )

@@ -57,8 +57,8 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by
 
 def replace_partitions(df: DataFrame, target: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite); others stay untouched."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if is_path(target):
-        writer.format(fmt).save(target)
+        writer.partitionBy(*partition_by).format(fmt).save(target)
     else:
-        writer.format(fmt).insertInto(target, overwrite=True)
+        writer.insertInto(target, overwrite=True)
