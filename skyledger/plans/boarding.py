@@ -12,8 +12,8 @@ FLOWN = ("Departed", "Arrived")
 
 
 def seat_counts(seats: DataFrame) -> DataFrame:
-    """(aircraft_code, seats): seat map size per aircraft type (a fixed table)."""
-    return seats.select("aircraft_code", "seat_no").distinct().groupBy("aircraft_code").agg(
+    """(aircraft_code, seats): seat map rows per aircraft type (a fixed table)."""
+    return seats.groupBy("aircraft_code").agg(
         F.count(F.lit(1)).alias("seats")
     )
 

@@ -158,3 +158,20 @@ WITH a AS (SELECT departure_city, avg({m}) AS avg_minutes FROM flights GROUP BY
 SELECT departure_city AS city, avg_minutes, departure_city AS response FROM a
 WHERE avg_minutes > 180 ORDER BY avg_minutes DESC, departure_city ASC NULLS LAST LIMIT 5
 """.replace("{m}", minutes_sql("actual_duration"))
+
+
+def report_sql(route_origin: str, date_origin: str, month_origin: str) -> str:
+    """The whole report as one statement: every question's responses tagged with its number."""
+    parts = [
+        MAX_PARTY_SIZE_SQL, BOOKINGS_ABOVE_MEAN_SQL, REPEATED_PARTIES_SQL, PARTY_MANIFEST_SQL,
+        MAX_SEGMENTS_BOOKING_SQL, MAX_SEGMENTS_BOOKING_PASSENGER_SQL, MAX_SEGMENTS_PASSENGER_SQL,
+        LOWEST_SPENDERS_SQL, LONGEST_FLYERS_SQL, MULTI_AIRPORT_CITIES_SQL, LEAST_CONNECTED_CITIES_SQL,
+        UNCONNECTED_CITY_PAIRS_SQL, NO_DIRECT_ROUTE_FROM_SQL.replace("{origin}", route_origin),
+        MODEL_MOST_FLIGHTS_SQL, MODEL_MOST_PASSENGERS_SQL, MINUTES_OVER_SCHEDULE_SQL,
+        DESTINATIONS_ON_DATE_SQL.replace("{origin}", date_origin), TOP_REVENUE_FLIGHT_SQL, QUIETEST_DAY_SQL,
+        DAILY_DEPARTURES_SQL.replace("{origin}", month_origin), LONG_HAUL_CITIES_SQL,
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT CAST({i} AS INTEGER) AS id, CAST(response AS VARCHAR) AS response FROM ({sql}) AS q{i}"
+        for i, sql in enumerate(parts, start=1)
+    )
