@@ -429,3 +429,81 @@ def earliest_arrival_from_origin(spark: SparkSession, root: str) -> DataFrame:
     from skyledger.plans import routes_graph
 
     return routes_graph.earliest_arrival_from_origin(tables(spark, root).flights, MAIN_HUB)
+
+
+# ---- streams -------------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    """(table folder, checkpoint folder) of a stream job; both keyed by source and table location."""
+    from skyledger.streaming.runtime import checkpoint_root, source_key
+
+    table = f"{output_root(spark)}/streams/{job}-{source_key(source)}"
+    return table, f"{checkpoint_root(spark)}/{job}-{source_key(source + '|' + table)}"
+
+
+def _feed(root: str) -> str:
+    # A glob matches the feed whether it is one file or a folder of files.
+    return f"{root.rstrip('/')}/flight_updates.parquet*"
+
+
+def stream_dedupe_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Drain the status feed into a clean table holding every update once; returns the table."""
+    from skyledger.streaming import feed
+
+    table, ckpt = _stream_paths(spark, "dedupe_updates", _feed(root))
+    feed.dedupe_updates(spark, _feed(root), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def stream_late_update_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.streaming import feed
+
+    table, ckpt = _stream_paths(spark, "late_update_alerts", _feed(root))
+    feed.late_update_alerts(spark, _feed(root), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.streaming import feed
+    from skyledger.streaming.runtime import BatchTable
+
+    table, ckpt = _stream_paths(spark, "delay_alerts", _feed(root))
+    feed.delay_alerts(spark, _feed(root), tables(spark, root).flights, table, ckpt)
+    return BatchTable(spark, table, feed.DELAY_ALERT_SCHEMA).rows()
+
+
+def stream_latest_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.streaming import feed
+
+    table, ckpt = _stream_paths(spark, "latest_status_counts", _feed(root))
+    feed.latest_status_counts(spark, _feed(root), tables(spark, root).flights, table, ckpt)
+    return spark.read.parquet(table)
+
+
+def stream_flight_updates_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.streaming import feed
+
+    table, ckpt = _stream_paths(spark, "flight_updates_upsert", _feed(root))
+    feed.flight_updates_upsert(spark, _feed(root), tables(spark, root).flights, f"{table}/flights",
+                               f"{table}/quarantine", ckpt)
+    return spark.read.parquet(f"{table}/flights")
+
+
+def stream_departures_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.streaming import feed
+
+    table, ckpt = _stream_paths(spark, "departures_per_hour", _feed(root))
+    feed.departures_per_hour(spark, _feed(root), tables(spark, root).flights, table, ckpt)
+    return feed.current_windows(spark, table)
+
+
+def stream_ticket_flights_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the segment files with validation; returns the clean table."""
+    from skyledger.streaming import segments
+    from skyledger.streaming.runtime import BatchTable
+
+    source = f"{root.rstrip('/')}/ticket_flights.parquet*"
+    table, ckpt = _stream_paths(spark, "ticket_flights_ingest", source)
+    t = tables(spark, root)
+    segments.ingest_ticket_flights(spark, source, t.tickets, t.flights, f"{table}/clean", f"{table}/quarantine", ckpt)
+    return BatchTable(spark, f"{table}/clean", segments.SEGMENT_SCHEMA).rows()

@@ -8,26 +8,46 @@ Spark job runs, instead of deep inside an analyzer error.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-# Declared schema of every operational table, as DDL strings.
-TABLE_SCHEMAS: dict[str, str] = {
-    "airports": "airport_code STRING, airport_name STRING, city STRING, longitude DOUBLE, latitude DOUBLE, "
-    "timezone STRING",
-    "aircrafts": "aircraft_code STRING, model STRING, range INT",
-    "seats": "aircraft_code STRING, seat_no STRING, fare_conditions STRING",
-    "routes": "flight_no STRING, departure_airport STRING, departure_city STRING, arrival_airport STRING, "
-    "arrival_city STRING, aircraft_code STRING, duration STRING, days_of_week ARRAY<INT>",
-    "flights": "flight_id BIGINT, flight_no STRING, scheduled_departure TIMESTAMP, scheduled_arrival TIMESTAMP, "
-    "departure_airport STRING, arrival_airport STRING, departure_city STRING, arrival_city STRING, "
-    "status STRING, aircraft_code STRING, actual_departure TIMESTAMP, actual_arrival TIMESTAMP, "
-    "scheduled_duration STRING, actual_duration STRING",
-    "bookings": "book_ref STRING, book_date TIMESTAMP, total_amount DECIMAL(12,2)",
-    "tickets": "ticket_no STRING, book_ref STRING, passenger_id STRING, passenger_name STRING, contact_data STRING",
-    "ticket_flights": "ticket_no STRING, flight_id BIGINT, fare_conditions STRING, amount DECIMAL(10,2)",
-    "boarding_passes": "ticket_no STRING, flight_id BIGINT, boarding_no INT, seat_no STRING",
-    "flight_updates": "update_id BIGINT, flight_id BIGINT, status STRING, actual_departure TIMESTAMP, "
-    "actual_arrival TIMESTAMP, changed_at TIMESTAMP, received_at TIMESTAMP",
+from pyspark.sql.types import (
+    ArrayType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_S, _L, _I, _D, _T = StringType(), LongType(), IntegerType(), DoubleType(), TimestampType()
+
+
+def _struct(*fields) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+# Declared schema of every operational table.
+TABLE_SCHEMAS: dict[str, StructType] = {
+    "airports": _struct(("airport_code", _S), ("airport_name", _S), ("city", _S), ("longitude", _D),
+                        ("latitude", _D), ("timezone", _S)),
+    "aircrafts": _struct(("aircraft_code", _S), ("model", _S), ("range", _I)),
+    "seats": _struct(("aircraft_code", _S), ("seat_no", _S), ("fare_conditions", _S)),
+    "routes": _struct(("flight_no", _S), ("departure_airport", _S), ("departure_city", _S), ("arrival_airport", _S),
+                      ("arrival_city", _S), ("aircraft_code", _S), ("duration", _S),
+                      ("days_of_week", ArrayType(_I))),
+    "flights": _struct(("flight_id", _L), ("flight_no", _S), ("scheduled_departure", _T), ("scheduled_arrival", _T),
+                       ("departure_airport", _S), ("arrival_airport", _S), ("departure_city", _S),
+                       ("arrival_city", _S), ("status", _S), ("aircraft_code", _S), ("actual_departure", _T),
+                       ("actual_arrival", _T), ("scheduled_duration", _S), ("actual_duration", _S)),
+    "bookings": _struct(("book_ref", _S), ("book_date", _T), ("total_amount", DecimalType(12, 2))),
+    "tickets": _struct(("ticket_no", _S), ("book_ref", _S), ("passenger_id", _S), ("passenger_name", _S),
+                       ("contact_data", _S)),
+    "ticket_flights": _struct(("ticket_no", _S), ("flight_id", _L), ("fare_conditions", _S),
+                              ("amount", DecimalType(10, 2))),
+    "boarding_passes": _struct(("ticket_no", _S), ("flight_id", _L), ("boarding_no", _I), ("seat_no", _S)),
+    "flight_updates": _struct(("update_id", _L), ("flight_id", _L), ("status", _S), ("actual_departure", _T),
+                              ("actual_arrival", _T), ("changed_at", _T), ("received_at", _T)),
 }
 
 # Tables that describe the fixed network: their size does not grow with the data.
@@ -39,7 +59,7 @@ class SchemaError(ValueError):
 
 
 def declared_schema(table: str) -> StructType:
-    return StructType.fromDDL(TABLE_SCHEMAS[table])
+    return TABLE_SCHEMAS[table]
 
 
 def require_columns(df: DataFrame, table: str, columns) -> DataFrame:
