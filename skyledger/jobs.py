@@ -53,27 +53,27 @@ def party_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def max_segments_booking(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return bookings.max_segments_booking(t.tickets, t.ticket_flights)
+    return bookings.max_segments_booking(bookings.ticket_facts(t.tickets, t.ticket_flights))
 
 
 def max_segments_booking_passenger(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return bookings.max_segments_booking_passenger(t.tickets, t.ticket_flights)
+    return bookings.max_segments_booking_passenger(bookings.ticket_facts(t.tickets, t.ticket_flights))
 
 
 def max_segments_passenger(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return bookings.max_segments_passenger(t.tickets, t.ticket_flights)
+    return bookings.max_segments_passenger(bookings.ticket_facts(t.tickets, t.ticket_flights))
 
 
 def lowest_spenders(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return bookings.lowest_spenders(t.flights, t.ticket_flights, t.tickets)
+    return bookings.lowest_spenders(bookings.ticket_facts(t.tickets, t.ticket_flights, t.flights))
 
 
 def longest_flyers(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return bookings.longest_flyers(t.flights, t.ticket_flights, t.tickets)
+    return bookings.longest_flyers(bookings.ticket_facts(t.tickets, t.ticket_flights, t.flights))
 
 
 def multi_airport_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +101,7 @@ def model_most_flights(spark: SparkSession, root: str) -> DataFrame:
 
 def model_most_passengers(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return operations.model_most_passengers(t.flights, t.ticket_flights, t.aircrafts)
+    return operations.model_most_passengers(t.flights, operations.flight_totals(t.ticket_flights), t.aircrafts)
 
 
 def minutes_over_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def destinations_on_date(spark: SparkSession, root: str) -> DataFrame:
 
 def top_revenue_flight(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return operations.top_revenue_flight(t.flights, t.ticket_flights)
+    return operations.top_revenue_flight(t.flights, operations.flight_totals(t.ticket_flights))
 
 
 def quietest_day(spark: SparkSession, root: str) -> DataFrame:

@@ -18,43 +18,44 @@ from pyspark.sql import functions as F
 _FP = ["size", "h1", "h2"]
 
 
-def fingerprints(keys: DataFrame, members: DataFrame, key: str, item: str) -> DataFrame:
-    """(key, size, h1, h2) for every key of ``keys``; keys without members get the empty fingerprint."""
-    per_key = members.groupBy(key).agg(
-        F.count(F.lit(1)).alias("size"),
-        F.sum(F.xxhash64(item).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.xxhash64(item, F.lit("\u0001")).cast("decimal(38,0)")).alias("h2"),
-    )
-    return keys.select(key).join(per_key, key, "left").select(
-        key,
-        F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-        F.coalesce("h1", F.lit(0).cast("decimal(38,0)")).alias("h1"),
-        F.coalesce("h2", F.lit(0).cast("decimal(38,0)")).alias("h2"),
-    )
+def fingerprint_aggs(item: str) -> list:
+    """Aggregate expressions (size, h1, h2) summarising the multiset of non-NULL ``item`` values of a group.
+
+    They combine partially like any sum, so they can ride along in an
+    aggregate the caller computes anyway.
+    """
+    present = F.col(item).isNotNull()
+    return [
+        F.count(item).alias("size"),
+        F.coalesce(F.sum(F.when(present, F.xxhash64(item)).cast("decimal(38,0)")),
+                   F.lit(0).cast("decimal(38,0)")).alias("h1"),
+        F.coalesce(F.sum(F.when(present, F.xxhash64(item, F.lit("\u0001"))).cast("decimal(38,0)")),
+                   F.lit(0).cast("decimal(38,0)")).alias("h2"),
+    ]
 
 
-def repeated_multisets(keys: DataFrame, members: DataFrame, key: str, item: str) -> DataFrame:
+def repeated_multisets(fp: DataFrame, members: DataFrame, key: str, item: str) -> DataFrame:
     """One row per distinct multiset held by at least two keys: ``rep`` (smallest key) and ``keys`` (count).
 
-    ``keys`` lists the groups to compare (one row per key); ``members`` holds
-    their (key, item) rows with non-NULL items, repeats meaning multiplicity.
+    ``fp`` has one row per key to compare with its fingerprint columns from
+    ``fingerprint_aggs``; ``members`` holds those keys' (key, item) rows with
+    non-NULL items, repeats meaning multiplicity.
     """
-    fp = fingerprints(keys, members, key, item)
     groups = (
         fp.groupBy(*_FP)
         .agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("rep"))
         .filter(F.col("n") > 1)
     )
-    cand = fp.join(groups, _FP).select(key, "rep", *_FP)
-    mult = members.groupBy(key, item).agg(F.count(F.lit(1)).alias("k"))
+    cand = fp.select(key, *_FP).join(groups, _FP).select(key, "rep", *_FP)
+    mult = members.join(cand.select(key), key, "left_semi").groupBy(key, item).agg(F.count(F.lit(1)).alias("__mult"))
     cand_pairs = mult.join(cand.select(key, "rep"), key)
-    rep_pairs = mult.select(F.col(key).alias("rep"), F.col(item).alias("__ri"), F.col("k").alias("__rk"))
+    rep_pairs = mult.select(F.col(key).alias("rep"), F.col(item).alias("__ri"), F.col("__mult").alias("__rk"))
     checked = (
         cand_pairs.join(
             rep_pairs,
             (cand_pairs["rep"] == rep_pairs["rep"])
             & (cand_pairs[item] == rep_pairs["__ri"])
-            & (cand_pairs["k"] == rep_pairs["__rk"]),
+            & (cand_pairs["__mult"] == rep_pairs["__rk"]),
             "left",
         )
         .groupBy(cand_pairs[key])

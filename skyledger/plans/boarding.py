@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import canonical_fare, name_normal_form, normal_seat
-from skyledger.operators.multisets import repeated_multisets
+from skyledger.operators.multisets import fingerprint_aggs, repeated_multisets
 
 FLOWN = ("Departed", "Arrived")
 
@@ -102,8 +102,8 @@ def repeat_travel_parties(tickets: DataFrame) -> DataFrame:
     members = tickets.filter(F.col("book_ref").isNotNull() & F.col("passenger_id").isNotNull()).select(
         "book_ref", "passenger_id"
     )
-    keys = members.select("book_ref").distinct()
-    repeated = repeated_multisets(keys, members, "book_ref", "passenger_id")
+    fp = members.groupBy("book_ref").agg(*fingerprint_aggs("passenger_id"))
+    repeated = repeated_multisets(fp, members, "book_ref", "passenger_id")
     party = members.join(repeated.select(F.col("rep").alias("book_ref"), "keys"), "book_ref").groupBy(
         "book_ref", "keys"
     ).agg(F.sort_array(F.collect_list("passenger_id")).alias("party"))

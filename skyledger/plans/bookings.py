@@ -13,13 +13,50 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import duration_minutes, format_hours_minutes
 from skyledger.operators import rows_at_extreme
-from skyledger.operators.multisets import repeated_multisets
+from skyledger.operators.multisets import fingerprint_aggs, repeated_multisets
 
 
-def party_sizes(tickets: DataFrame) -> DataFrame:
-    """(book_ref, party_size, rows): tickets with a passenger document and all ticket rows per booking."""
-    return tickets.groupBy("book_ref").agg(
-        F.count("passenger_id").alias("party_size"), F.count(F.lit(1)).alias("rows")
+def ticket_facts(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFrame | None = None) -> DataFrame:
+    """Every tickets row with the figures of its segments, the shared input of questions 1 to 9.
+
+    Columns: the ticket's own columns plus ``segments`` (joined ticket_flights
+    rows, repeats counting), and when ``flights`` is given ``paid_segments`` and
+    ``paid_amount`` (segments on flights whose status is neither NULL nor
+    'Cancelled', and their non-NULL amounts summed) and ``flown_segments`` and
+    ``flown_minutes`` (segments on 'Arrived' flights and their actual minutes).
+
+    Segments are reduced per ticket before meeting the tickets table, so the
+    largest table is shuffled once, by ticket, after map-side combining.
+    Tickets without segments keep zero counts and NULL sums.
+    """
+    seg = ticket_flights.filter(F.col("ticket_no").isNotNull()).select("ticket_no", "flight_id", "amount")
+    aggs = [F.count(F.lit(1)).alias("segments")]
+    if flights is not None:
+        status = F.col("status")
+        fl = flights.select(
+            "flight_id",
+            (status.isNotNull() & (status != "Cancelled")).alias("__open"),
+            (status == "Arrived").alias("__arrived"),
+            F.when(status == "Arrived", duration_minutes("actual_duration")).alias("__minutes"),
+        )
+        seg = seg.join(fl, "flight_id", "left")
+        aggs += [
+            F.count_if(F.col("__open")).alias("paid_segments"),
+            F.sum(F.when(F.col("__open"), F.col("amount"))).alias("paid_amount"),
+            F.count_if(F.col("__arrived")).alias("flown_segments"),
+            F.sum("__minutes").alias("flown_minutes"),
+        ]
+    per_ticket = seg.groupBy("ticket_no").agg(*aggs)
+    counts = [c for c in ("segments", "paid_segments", "flown_segments") if c in per_ticket.columns]
+    return tickets.join(per_ticket, "ticket_no", "left").fillna(0, subset=counts)
+
+
+def party_sizes(facts: DataFrame) -> DataFrame:
+    """Per booking: party_size (tickets with a passenger document), rows (all its tickets rows) and the
+    party's fingerprint (size, h1, h2) for comparing passenger lists."""
+    return facts.groupBy("book_ref").agg(
+        F.count("passenger_id").alias("party_size"), F.count(F.lit(1)).alias("rows"),
+        *fingerprint_aggs("passenger_id"),
     )
 
 
@@ -48,23 +85,18 @@ def bookings_above_mean(tickets: DataFrame) -> DataFrame:
     return out.withColumn("response", F.col("bookings").cast("string"))
 
 
-def _largest_party_members(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parties = party_sizes(tickets)
-    largest = parties.agg(F.max("party_size")).scalar()
-    keys = parties.filter(F.col("book_ref").isNotNull() & (F.col("party_size") == largest)).select("book_ref")
-    members = tickets.filter(F.col("book_ref").isNotNull() & F.col("passenger_id").isNotNull()).join(
-        keys, "book_ref", "left_semi"
-    ).select("book_ref", "passenger_id")
-    return keys, members
-
-
 def repeated_parties(tickets: DataFrame) -> DataFrame:
     """Among bookings of the largest party size, the number of distinct passenger lists held by 2+ bookings.
 
     Lists compare as multisets of exact ``passenger_id`` text; ticket order never matters.
     """
-    keys, members = _largest_party_members(tickets)
-    repeated = repeated_multisets(keys, members, "book_ref", "passenger_id")
+    parties = party_sizes(tickets)
+    largest = parties.agg(F.max("party_size")).scalar()
+    fp = parties.filter(F.col("book_ref").isNotNull() & (F.col("party_size") == largest))
+    members = tickets.filter(F.col("book_ref").isNotNull() & F.col("passenger_id").isNotNull()).select(
+        "book_ref", "passenger_id"
+    )
+    repeated = repeated_multisets(fp, members, "book_ref", "passenger_id")
     out = repeated.agg(F.count(F.lit(1)).alias("repeated_parties"))
     return out.withColumn("response", F.col("repeated_parties").cast("string"))
 
@@ -82,63 +114,46 @@ def party_manifest(tickets: DataFrame, size: int = 3) -> DataFrame:
     )
 
 
-def segments_per_ticket(tickets: DataFrame, ticket_flights: DataFrame) -> DataFrame:
-    """(book_ref, passenger_id, segments) per tickets row, counting every joined ticket_flights row.
-
-    Segments are counted per ticket before the join, so the join moves one row
-    per ticket instead of one per segment, and a flight that holds many
-    segments never meets the join.
-    """
-    per_ticket = ticket_flights.filter(F.col("ticket_no").isNotNull()).groupBy("ticket_no").agg(
-        F.count(F.lit(1)).alias("segments")
-    )
-    return tickets.join(per_ticket, "ticket_no").select("book_ref", "passenger_id", "segments")
-
-
-def _max_segments(per_ticket: DataFrame, keys: list[str]) -> DataFrame:
+def _max_segments(facts: DataFrame, keys: list[str]) -> DataFrame:
     out = (
-        per_ticket.groupBy(*keys)
+        facts.filter(F.col("segments") > 0)
+        .groupBy(*keys)
         .agg(F.sum("segments").alias("segments"))
         .agg(F.max("segments").cast("long").alias("max_segments"))
     )
     return out.withColumn("response", F.col("max_segments").cast("string"))
 
 
-def max_segments_booking(tickets: DataFrame, ticket_flights: DataFrame) -> DataFrame:
-    """Most flight segments in one booking, cancelled flights included."""
-    return _max_segments(segments_per_ticket(tickets, ticket_flights), ["book_ref"])
+def max_segments_booking(facts: DataFrame) -> DataFrame:
+    """Most flight segments in one booking, cancelled flights included; ``facts`` from ``ticket_facts``."""
+    return _max_segments(facts, ["book_ref"])
 
 
-def max_segments_booking_passenger(tickets: DataFrame, ticket_flights: DataFrame) -> DataFrame:
+def max_segments_booking_passenger(facts: DataFrame) -> DataFrame:
     """Most flight segments for one passenger within one booking."""
-    return _max_segments(segments_per_ticket(tickets, ticket_flights), ["book_ref", "passenger_id"])
+    return _max_segments(facts, ["book_ref", "passenger_id"])
 
 
-def max_segments_passenger(tickets: DataFrame, ticket_flights: DataFrame) -> DataFrame:
+def max_segments_passenger(facts: DataFrame) -> DataFrame:
     """Most flight segments for one passenger document over all bookings."""
-    return _max_segments(segments_per_ticket(tickets, ticket_flights), ["passenger_id"])
+    return _max_segments(facts, ["passenger_id"])
 
 
-def lowest_spenders(flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
+def lowest_spenders(facts: DataFrame) -> DataFrame:
     """Passengers tied for the lowest total fare on non-cancelled flights, one row per paid segment.
 
-    Totals skip NULL amounts; a passenger with no non-NULL amount does not
-    compete.  Segments are summed per ticket first; each winning ticket is then
-    expanded back to one row per paid segment.
+    ``facts`` comes from ``ticket_facts`` with flights.  Totals skip NULL
+    amounts; a passenger with no non-NULL amount does not compete.  Each
+    winning ticket is expanded back to one row per paid segment.
     """
-    paid_flights = flights.filter(F.col("status").isNotNull() & (F.col("status") != "Cancelled")).select("flight_id")
-    paid = ticket_flights.join(paid_flights, "flight_id", "left_semi")
-    per_ticket = paid.groupBy("ticket_no").agg(
-        F.count(F.lit(1)).alias("segments"), F.sum("amount").alias("amount")
-    )
-    ticket_rows = tickets.join(per_ticket, "ticket_no")
-    totals = ticket_rows.groupBy("passenger_id").agg(F.sum("amount").alias("total"))
+    paid = facts.filter(F.col("paid_segments") > 0)
+    totals = paid.groupBy("passenger_id").agg(F.sum("paid_amount").alias("total"))
     winners = rows_at_extreme(totals, "total", "min")
     w = winners.select(F.col("passenger_id").alias("__p"), "total")
-    hits = ticket_rows.join(w, ticket_rows["passenger_id"].eqNullSafe(w["__p"]))
+    hits = paid.join(w, paid["passenger_id"].eqNullSafe(w["__p"]))
     expanded = hits.select(
         "passenger_id", "passenger_name", "contact_data", "total",
-        F.explode(F.array_repeat(F.lit(0), F.col("segments").cast("int"))).alias("__seg"),
+        F.explode(F.array_repeat(F.lit(0), F.col("paid_segments").cast("int"))).alias("__seg"),
     )
     return expanded.select(
         "passenger_id", "passenger_name", "contact_data", F.col("total").cast("decimal(20,2)").alias("total"),
@@ -147,22 +162,17 @@ def lowest_spenders(flights: DataFrame, ticket_flights: DataFrame, tickets: Data
     )
 
 
-def longest_flyers(flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
+def longest_flyers(facts: DataFrame) -> DataFrame:
     """Passengers tied for the most actual minutes on arrived flights, the total shown as ``H:M:00``.
 
     Output rows are distinct over (passenger, name, contact, total): one
     passenger with two contact values gives two rows.
     """
-    arrived = flights.filter(F.col("status") == "Arrived").select(
-        "flight_id", duration_minutes("actual_duration").alias("minutes")
-    )
-    flown = ticket_flights.select("ticket_no", "flight_id").join(arrived, "flight_id")
-    per_ticket = flown.groupBy("ticket_no").agg(F.sum("minutes").alias("minutes"))
-    ticket_rows = tickets.join(per_ticket, "ticket_no")
-    totals = ticket_rows.groupBy("passenger_id").agg(F.sum("minutes").alias("total_minutes"))
+    flown = facts.filter(F.col("flown_segments") > 0)
+    totals = flown.groupBy("passenger_id").agg(F.sum("flown_minutes").alias("total_minutes"))
     winners = rows_at_extreme(totals, "total_minutes", "max")
     w = winners.select(F.col("passenger_id").alias("__p"), "total_minutes")
-    hits = ticket_rows.join(w, ticket_rows["passenger_id"].eqNullSafe(w["__p"]))
+    hits = flown.join(w, flown["passenger_id"].eqNullSafe(w["__p"]))
     return hits.select(
         "passenger_id", "passenger_name", "contact_data", F.col("total_minutes").cast("long").alias("total_minutes"),
         F.concat_ws("|", "passenger_id", "passenger_name", "contact_data", format_hours_minutes("total_minutes"))

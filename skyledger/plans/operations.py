@@ -39,11 +39,24 @@ def model_most_flights(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     return _model_of_top_code(counts, aircrafts)
 
 
-def model_most_passengers(flights: DataFrame, ticket_flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
-    """Model of the aircraft code with the most segments on arrived flights (segments, not people)."""
-    per_flight = ticket_flights.groupBy("flight_id").agg(F.count("ticket_no").alias("n"))
+def flight_totals(ticket_flights: DataFrame) -> DataFrame:
+    """(flight_id, tickets, revenue): segments with a ticket number and summed amounts per flight.
+
+    Combined on every executor before the shuffle, so a flight holding a large
+    share of all segments costs one row per task, not one per segment.
+    """
+    return ticket_flights.groupBy("flight_id").agg(
+        F.count("ticket_no").alias("tickets"), F.sum("amount").alias("revenue")
+    )
+
+
+def model_most_passengers(flights: DataFrame, totals: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """Model of the aircraft code with the most segments on arrived flights (segments, not people).
+
+    ``totals`` comes from ``flight_totals``.
+    """
     arrived = flights.filter(F.col("status") == "Arrived").select("flight_id", "aircraft_code")
-    counts = per_flight.join(arrived, "flight_id").groupBy("aircraft_code").agg(F.sum("n").alias("n"))
+    counts = totals.join(arrived, "flight_id").groupBy("aircraft_code").agg(F.sum("tickets").alias("n"))
     return _model_of_top_code(counts, aircrafts)
 
 
@@ -68,9 +81,12 @@ def destinations_on_date(flights: DataFrame, origin: str = DEFAULT_DATE_ORIGIN,
     return left.select(F.col("arrival_city").alias("city")).distinct().withColumn("response", F.col("city"))
 
 
-def top_revenue_flight(flights: DataFrame, ticket_flights: DataFrame) -> DataFrame:
-    """The non-cancelled flight with the highest revenue; ties to the smallest flight_id, NULL revenue last."""
-    revenue = ticket_flights.groupBy("flight_id").agg(F.sum("amount").alias("revenue"))
+def top_revenue_flight(flights: DataFrame, totals: DataFrame) -> DataFrame:
+    """The non-cancelled flight with the highest revenue; ties to the smallest flight_id, NULL revenue last.
+
+    ``totals`` comes from ``flight_totals``.
+    """
+    revenue = totals.select("flight_id", "revenue")
     open_flights = flights.filter(F.col("status").isNotNull() & (F.col("status") != "Cancelled")).select("flight_id")
     joined = revenue.join(open_flights, "flight_id", "left_semi")
     best = top_one(joined, [F.col("revenue").desc_nulls_last(), F.col("flight_id").asc()])

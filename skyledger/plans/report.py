@@ -33,40 +33,85 @@ class ReportParams:
     k: int = 5
 
 
-def questions(tables, params: ReportParams = ReportParams()) -> dict[int, DataFrame]:
-    """Every question's typed answer keyed by its number; ``tables`` maps names to DataFrames."""
-    t = tables
+# Columns of flights the questions read.
+FLIGHT_COLUMNS = ["flight_id", "status", "aircraft_code", "departure_city", "arrival_city", "actual_departure",
+                  "scheduled_duration", "actual_duration"]
+
+
+@dataclass
+class ReportInputs:
+    """What the questions read, each derived from one scan of its source table.
+
+    ``facts`` is every ticket with its segment figures (from tickets,
+    ticket_flights and flights), ``totals`` the per-flight segment counts and
+    revenue, ``flights`` the flight columns the questions use.
+    """
+
+    facts: DataFrame
+    totals: DataFrame
+    flights: DataFrame
+    routes: DataFrame
+    airports: DataFrame
+    aircrafts: DataFrame
+
+    @classmethod
+    def from_tables(cls, tables) -> "ReportInputs":
+        t = tables
+        flights = t["flights"].select(*FLIGHT_COLUMNS)
+        return cls(
+            facts=bookings.ticket_facts(t["tickets"], t["ticket_flights"], flights),
+            totals=operations.flight_totals(t["ticket_flights"]),
+            flights=flights,
+            routes=t["routes"].select("departure_city", "arrival_city"),
+            airports=t["airports"].select("airport_name", "city"),
+            aircrafts=t["aircrafts"].select("aircraft_code", "model"),
+        )
+
+    def persist(self) -> "ReportInputs":
+        """Keep the shared inputs on the executors (memory, spilling to disk) while the questions run."""
+        for df in (self.facts, self.totals, self.flights):
+            df.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.facts, self.totals, self.flights):
+            df.unpersist()
+
+
+def questions(inputs: ReportInputs, params: ReportParams = ReportParams()) -> dict[int, DataFrame]:
+    """Every question's typed answer keyed by its number."""
+    i = inputs
     p = params
     return {
-        1: bookings.max_party_size(t["tickets"]),
-        2: bookings.bookings_above_mean(t["tickets"]),
-        3: bookings.repeated_parties(t["tickets"]),
-        4: bookings.party_manifest(t["tickets"], p.party_size),
-        5: bookings.max_segments_booking(t["tickets"], t["ticket_flights"]),
-        6: bookings.max_segments_booking_passenger(t["tickets"], t["ticket_flights"]),
-        7: bookings.max_segments_passenger(t["tickets"], t["ticket_flights"]),
-        8: bookings.lowest_spenders(t["flights"], t["ticket_flights"], t["tickets"]),
-        9: bookings.longest_flyers(t["flights"], t["ticket_flights"], t["tickets"]),
-        10: network.multi_airport_cities(t["airports"]),
-        11: network.least_connected_cities(t["routes"]),
-        12: network.unconnected_city_pairs(t["airports"], t["routes"]),
-        13: network.no_direct_route_from(t["airports"], t["routes"], p.route_origin),
-        14: operations.model_most_flights(t["flights"], t["aircrafts"]),
-        15: operations.model_most_passengers(t["flights"], t["ticket_flights"], t["aircrafts"]),
-        16: operations.minutes_over_schedule(t["flights"]),
-        17: operations.destinations_on_date(t["flights"], p.date_origin, p.day, p.offset),
-        18: operations.top_revenue_flight(t["flights"], t["ticket_flights"]),
-        19: operations.quietest_day(t["flights"], p.offset),
-        20: operations.daily_departures(t["flights"], p.month_origin, p.year, p.month, p.offset),
-        21: operations.long_haul_cities(t["flights"], p.min_minutes, p.k),
+        1: bookings.max_party_size(i.facts),
+        2: bookings.bookings_above_mean(i.facts),
+        3: bookings.repeated_parties(i.facts),
+        4: bookings.party_manifest(i.facts, p.party_size),
+        5: bookings.max_segments_booking(i.facts),
+        6: bookings.max_segments_booking_passenger(i.facts),
+        7: bookings.max_segments_passenger(i.facts),
+        8: bookings.lowest_spenders(i.facts),
+        9: bookings.longest_flyers(i.facts),
+        10: network.multi_airport_cities(i.airports),
+        11: network.least_connected_cities(i.routes),
+        12: network.unconnected_city_pairs(i.airports, i.routes),
+        13: network.no_direct_route_from(i.airports, i.routes, p.route_origin),
+        14: operations.model_most_flights(i.flights, i.aircrafts),
+        15: operations.model_most_passengers(i.flights, i.totals, i.aircrafts),
+        16: operations.minutes_over_schedule(i.flights),
+        17: operations.destinations_on_date(i.flights, p.date_origin, p.day, p.offset),
+        18: operations.top_revenue_flight(i.flights, i.totals),
+        19: operations.quietest_day(i.flights, p.offset),
+        20: operations.daily_departures(i.flights, p.month_origin, p.year, p.month, p.offset),
+        21: operations.long_haul_cities(i.flights, p.min_minutes, p.k),
     }
 
 
-def report_rows(tables, params: ReportParams = ReportParams()) -> DataFrame:
-    """All answers as ``(id INT, response STRING)`` rows, one per row each question returns."""
+def stack(answers: dict[int, DataFrame]) -> DataFrame:
+    """Tag each answer's ``response`` rows with the question number and union them."""
     parts = [
         df.select(F.lit(qid).cast("int").alias("id"), F.col("response").cast("string").alias("response"))
-        for qid, df in sorted(questions(tables, params).items())
+        for qid, df in sorted(answers.items())
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -74,11 +119,20 @@ def report_rows(tables, params: ReportParams = ReportParams()) -> DataFrame:
     return out
 
 
+def report_rows(tables, params: ReportParams = ReportParams()) -> DataFrame:
+    """All answers as ``(id INT, response STRING)`` rows, one per row each question returns."""
+    return stack(questions(ReportInputs.from_tables(tables), params))
+
+
 def build_report(tables, target: str, params: ReportParams = ReportParams(), fmt: str = "parquet") -> DataFrame:
     """Answer all questions, replace the results table ``target`` in one write and return it read back.
 
+    The shared inputs are persisted, so every source table is scanned once.
     If any question fails the results table is left unchanged.
     """
-    rows = report_rows(tables, params)
-    replace_table(rows, target, fmt=fmt)
-    return read_back(rows.sparkSession, target, fmt)
+    inputs = ReportInputs.from_tables(tables).persist()
+    try:
+        replace_table(stack(questions(inputs, params)), target, fmt=fmt)
+    finally:
+        inputs.unpersist()
+    return read_back(inputs.facts.sparkSession, target, fmt)

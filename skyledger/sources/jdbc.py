@@ -3,13 +3,14 @@
 A plain ``spark.read.jdbc(url, table)`` reads the whole relation in one task.
 ``read_jdbc`` splits the read into ``num_partitions`` range queries on a
 numeric, date or timestamp column, so each executor pulls a slice.  Bounds
-come from the caller or from one ``min``/``max`` query pushed to the database.
+come from the caller or from one ``min``/``max`` aggregate pushed to the database.
 Credentials travel only in the connection properties and are never logged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
@@ -26,9 +27,10 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     if not partition_column or not num_partitions or num_partitions <= 1:
         return spark.read.jdbc(url, table, properties=props)
     if lower_bound is None or upper_bound is None:
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
-            properties=props,
+        # MIN and MAX are pushed to the database, which quotes the column as its dialect needs.
+        whole = spark.read.format("jdbc").options(**props).option("url", url).option("dbtable", table)
+        bounds = whole.option("pushDownAggregate", "true").load().agg(
+            F.min(partition_column).alias("lo"), F.max(partition_column).alias("hi")
         ).first()
         if bounds is None or bounds["lo"] is None:
             return spark.read.jdbc(url, table, properties=props)
