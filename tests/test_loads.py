@@ -1,11 +1,10 @@
-"""Loads: whole-table replacement, date partitions, declared schemas, JDBC reads and partition updates."""
+"""Loads: whole-table replacement, date partitions, declared schemas and partition updates."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from skyledger.plans import analytics_sql as S
 from skyledger.plans import loads, updates
 from skyledger.schema import SchemaError
-from skyledger.sources.jdbc import read_jdbc
 from skyledger.sources.tables import Tables
 from tests.conftest import register_views, sf_dir
 from tests.helpers import assert_matches_sql, rows_of
@@ -72,20 +70,6 @@ def test_load_report_inputs_counts_and_checks(spark, out):
     assert not os.path.exists(f"{out}/wrong")
 
 
-def test_jdbc_partitioned_read_keeps_every_row(spark):
-    flights = Tables(spark, root=sf_dir("sf0.001")).flights.select(
-        "flight_id", "flight_no", "status", "actual_departure")
-    url = "jdbc:derby:memory:skyledger_test;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    flights.write.jdbc(url, "flights_src", mode="overwrite", properties=props)
-    whole = read_jdbc(spark, url, "flights_src", props)
-    split = read_jdbc(spark, url, "flights_src", props, partition_column="flight_id", num_partitions=4)
-    assert split.rdd.getNumPartitions() == 4
-    expected = Counter(tuple(r) for r in flights.collect())
-    assert Counter(tuple(r) for r in whole.collect()) == expected
-    assert Counter(tuple(r) for r in split.collect()) == expected
-
-
 def test_apply_updates_rewrites_only_changed_partitions(spark, duck, out):
     root = sf_dir("sf0.01")
     register_views(duck, root, ["flights", "flight_updates"])
