@@ -29,16 +29,14 @@ def duration_minutes(col: Column | str) -> Column:
 
 
 def format_hours_minutes(minutes: Column | str) -> Column:
-    """Render minutes as ``H:M:00`` with unpadded parts: 605 gives ``10:5:00``."""
+    """Render minutes as ``H:M:00`` with unpadded parts: 605 gives ``10:5:00``; NULL stays NULL."""
     m = _col(minutes)
-    return F.format_string("%d:%d:00", F.expr("0") + (m / 60).cast("long"), m % 60)
+    return F.when(m.isNotNull(), F.format_string("%d:%d:00", F.floor(m / 60), m - F.floor(m / 60) * 60))
 
 
 def format_hms(seconds: Column) -> Column:
     """Render whole seconds as ``HH:MM:SS``; each part has two digits, hours may pass 23."""
     sign = F.when(seconds < 0, F.lit("-")).otherwise(F.lit(""))
     s = F.abs(seconds).cast("long")
-    return F.concat(
-        sign,
-        F.format_string("%02d:%02d:%02d", (s / 3600).cast("long"), ((s % 3600) / 60).cast("long"), s % 60),
-    )
+    text = F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60)
+    return F.when(seconds.isNotNull(), F.concat(sign, text))
