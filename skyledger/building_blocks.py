@@ -66,8 +66,8 @@ def derive_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 DERIVE_COLUMNS_SQL = f"""
-SELECT flight_id, {minutes_sql('actual_duration')} AS actual_minutes, {local_date_sql('actual_departure')} AS local_day,
-       'flights' AS source FROM flights
+SELECT flight_id, {minutes_sql('actual_duration')} AS actual_minutes,
+       {local_date_sql('actual_departure')} AS local_day, 'flights' AS source FROM flights
 """
 
 
@@ -158,7 +158,8 @@ def join_three_way(spark: SparkSession, root: str) -> DataFrame:
 
 
 JOIN_THREE_WAY_SQL = "SELECT t.passenger_id, fl.flight_id, f.amount FROM flights fl " \
-                     "JOIN ticket_flights f ON f.flight_id = fl.flight_id JOIN tickets t ON t.ticket_no = f.ticket_no " \
+                     "JOIN ticket_flights f ON f.flight_id = fl.flight_id " \
+                     "JOIN tickets t ON t.ticket_no = f.ticket_no " \
                      "WHERE fl.status != 'Cancelled'"
 
 
@@ -339,7 +340,8 @@ def set_except(spark: SparkSession, root: str) -> DataFrame:
     return flown.subtract(t.routes.select("departure_city", "arrival_city"))
 
 
-SET_EXCEPT_SQL = "SELECT departure_city, arrival_city FROM flights EXCEPT SELECT departure_city, arrival_city FROM routes"
+SET_EXCEPT_SQL = ("SELECT departure_city, arrival_city FROM flights "
+                  "EXCEPT SELECT departure_city, arrival_city FROM routes")
 
 
 def fn_cast_string(spark: SparkSession, root: str) -> DataFrame:

@@ -142,7 +142,8 @@ FROM flights WHERE actual_departure IS NOT NULL AND actual_arrival IS NOT NULL G
 
 _CONN = "CAST(floor((epoch_us(b.scheduled_departure) - epoch_us(a.scheduled_arrival)) / 60000000.0) AS BIGINT)"
 CONNECTION_TIMES_SQL = f"""
-WITH legs AS (SELECT DISTINCT f.ticket_no, f.flight_id FROM ticket_flights f JOIN flights fl ON fl.flight_id = f.flight_id),
+WITH legs AS (SELECT DISTINCT f.ticket_no, f.flight_id FROM ticket_flights f
+              JOIN flights fl ON fl.flight_id = f.flight_id),
      l AS (SELECT legs.ticket_no, legs.flight_id, fl.scheduled_departure, fl.scheduled_arrival, fl.departure_city,
                   fl.arrival_city,
                   row_number() OVER (PARTITION BY legs.ticket_no ORDER BY fl.scheduled_departure, legs.flight_id) AS n

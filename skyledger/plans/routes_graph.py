@@ -102,7 +102,8 @@ def earliest_arrival_from_origin(flights: DataFrame, origin: str, start: dt.date
             F.when(F.col("arrival").isNull() | (F.col("cand") < F.col("arrival")), F.lit(legs))
             .otherwise(F.col("legs")).alias("legs"),
         )
-        improved = best.join(cand, "city", "right").filter(F.col("arrival").isNull() | (F.col("cand") < F.col("arrival")))
+        improved = best.join(cand, "city", "right").filter(
+            F.col("arrival").isNull() | (F.col("cand") < F.col("arrival")))
         has_improvement = not improved.isEmpty()
         best = materialize(merged)
         if not has_improvement:

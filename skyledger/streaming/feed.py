@@ -41,7 +41,8 @@ def distinct_feed(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("received_at", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(["update_id"])
 
 
-def dedupe_updates(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, **trigger) -> None:
+def dedupe_updates(spark: SparkSession, source: str, target: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None, **trigger) -> None:
     """Append every distinct update once to the Parquet table ``target`` (exactly-once file sink)."""
     clean = distinct_feed(feed_stream(spark, source, max_files_per_trigger)).select(*UPDATE_COLUMNS)
     writer = clean.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
@@ -157,7 +158,8 @@ def flight_updates_upsert(spark: SparkSession, source: str, flights: DataFrame,
     writer = winners.writeStream.outputMode("update").foreachBatch(per_batch).option(
         "checkpointLocation", f"{checkpoint}/upsert")
     run(start(writer, **trigger))
-    unknown = distinct_feed(feed_stream(spark, source, max_files_per_trigger)).join(flights.select("flight_id"), "flight_id", "left_anti")
+    unknown = distinct_feed(feed_stream(spark, source, max_files_per_trigger)).join(
+        flights.select("flight_id"), "flight_id", "left_anti")
     qwriter = unknown.select(*UPDATE_COLUMNS).writeStream.format("parquet").option("path", quarantine).option(
         "checkpointLocation", f"{checkpoint}/quarantine")
     run(start(qwriter.outputMode("append"), **trigger))

@@ -58,12 +58,20 @@ def test_approx_delay_percentiles(t):
         assert _within_rank(vals, 0.95, got[airport]["p95"])
 
 
+def test_approx_distinct_passengers_keeps_flights_without_documents(spark):
+    # Made-up rows: flight 2's only passenger has no document.
+    tickets = spark.createDataFrame([("t1", "P1"), ("t2", None), ("t3", "P1")], "ticket_no STRING, passenger_id STRING")
+    segs = spark.createDataFrame([("t1", 1), ("t2", 2), ("t3", 1)], "ticket_no STRING, flight_id BIGINT")
+    flights = spark.createDataFrame([(1, "A1"), (2, "B2")], "flight_id BIGINT, flight_no STRING")
+    got = dict(tuple(r) for r in revenue.approx_distinct_passengers_by_route(tickets, segs, flights).collect())
+    assert got == {"A1": 1, "B2": 0}
+
+
 def test_approx_distinct_passengers(t):
     got = {r["flight_no"]: r["passengers"] for r in
            revenue.approx_distinct_passengers_by_route(t.tickets, t.ticket_flights, t.flights).collect()}
     exact = {r[0]: r[1] for r in t.ticket_flights.join(t.tickets, "ticket_no").join(t.flights, "flight_id")
-             .filter(F.col("passenger_id").isNotNull()).groupBy("flight_no")
-             .agg(F.count_distinct("passenger_id")).collect()}
+             .groupBy("flight_no").agg(F.count_distinct("passenger_id")).collect()}
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= max(1, 0.05 * v), (k, got[k], v)

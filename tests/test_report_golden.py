@@ -25,23 +25,30 @@ def ts(s):
 
 
 FLIGHTS = [
-    (1, "PG1", "Arrived", "SU9", "Москва", "Санкт-Петербург", "2016-09-12 06:00:00", "00:50:00", "00:55:00"),
-    (2, "PG2", "Arrived", "SU9", "Санкт-Петербург", "Сочи", "2016-09-12 21:30:00", "03:00:00", "03:05:59"),
-    (3, "PG3", "Departed", "CN1", "Санкт-Петербург", "Москва", "2016-09-13 10:00:00", "00:50:00", None),
-    (4, "PG4", "Arrived", "SU9", "Санкт-Петербург", "Казань", "2016-09-13 21:30:00", "03:00:00", "02:55:00"),
-    (5, "PG5", "Arrived", "773", "Москва", "Новосибирск", "2016-09-14 05:00:00", "04:00:00", "04:10:00"),
+    (1, "PG1", "Arrived", "SU9", "Москва", "Санкт-Петербург", "2016-09-12 06:00:00",
+     "00:50:00", "00:55:00"),
+    (2, "PG2", "Arrived", "SU9", "Санкт-Петербург", "Сочи", "2016-09-12 21:30:00", "03:00:00",
+     "03:05:59"),
+    (3, "PG3", "Departed", "CN1", "Санкт-Петербург", "Москва", "2016-09-13 10:00:00", "00:50:00",
+     None),
+    (4, "PG4", "Arrived", "SU9", "Санкт-Петербург", "Казань", "2016-09-13 21:30:00", "03:00:00",
+     "02:55:00"),
+    (5, "PG5", "Arrived", "773", "Москва", "Новосибирск", "2016-09-14 05:00:00", "04:00:00",
+     "04:10:00"),
     (6, "PG6", "Cancelled", "773", "Москва", "Казань", None, "01:30:00", None),
     (7, "PG7", "Scheduled", "CN1", "Казань", "Москва", None, "01:30:00", None),
-    (8, "PG8", "Arrived", "773", "Новосибирск", "Москва", "2016-09-15 05:00:00", "04:00:00", "03:50:00"),
+    (8, "PG8", "Arrived", "773", "Новосибирск", "Москва", "2016-09-15 05:00:00", "04:00:00",
+     "03:50:00"),
 ]
-TICKETS = [("T1", "B1", "P1", "ANN", "c1"), ("T2", "B1", "P2", "BOB", None), ("T3", "B1", "P3", "CAT", "c3"),
-           ("T4", "B2", "P3", "CAT", "c3"), ("T5", "B2", "P1", "ANN", "c1"), ("T6", "B2", "P2", "BOB", None),
+TICKETS = [("T1", "B1", "P1", "ANN", "c1"), ("T2", "B1", "P2", "BOB", None),
+           ("T3", "B1", "P3", "CAT", "c3"), ("T4", "B2", "P3", "CAT", "c3"),
+           ("T5", "B2", "P1", "ANN", "c1"), ("T6", "B2", "P2", "BOB", None),
            ("T7", "B3", "P4", "DAN", "c4"), ("T8", "B4", "P5", "EVE", "c5")]
 SEGMENTS = [("T1", 5, "300.00"), ("T1", 8, "300.00"), ("T2", 5, "300.00"), ("T3", 5, "300.00"),
             ("T4", 1, "100.00"), ("T5", 2, "150.00"), ("T6", 8, "300.00"), ("T7", 3, "40.00"),
             ("T7", 7, "60.00"), ("T7", 6, "950.00"), ("T8", 4, "120.00")]
-AIRPORTS = [("SVO", "Москва"), ("DME", "Москва"), ("LED", "Санкт-Петербург"), ("KZN", "Казань"), ("AER", "Сочи"),
-            ("OVB", "Новосибирск")]
+AIRPORTS = [("SVO", "Москва"), ("DME", "Москва"), ("LED", "Санкт-Петербург"), ("KZN", "Казань"),
+            ("AER", "Сочи"), ("OVB", "Новосибирск")]
 AIRCRAFTS = [("773", "Wide"), ("SU9", "Regional"), ("CN1", "Light")]
 
 EXPECTED = """1,3
@@ -102,7 +109,8 @@ def golden(spark):
 
 
 def expected_rows():
-    return Counter(tuple([int(line.split(",", 1)[0]), line.split(",", 1)[1]]) for line in EXPECTED.splitlines())
+    pairs = (line.split(",", 1) for line in EXPECTED.splitlines())
+    return Counter((int(qid), response) for qid, response in pairs)
 
 
 def test_report_rows(golden):

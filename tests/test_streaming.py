@@ -71,14 +71,16 @@ def test_dedupe_updates(spark, views, landing, work):
     landing_dir = tempfile.mkdtemp(prefix="land-", dir=landing)
     staged = os.path.join(landing, "staged")
     os.symlink(staged, os.path.join(landing_dir, "staged"))
-    _drain(spark, landing_dir, lambda src: feed.dedupe_updates(spark, src, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
+    _drain(spark, landing_dir, lambda src: feed.dedupe_updates(
+        spark, src, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
     assert_matches_sql(spark.read.parquet(f"{work}/out"), views, streams_sql.STREAM_DEDUPE_UPDATES_SQL)
 
 
 def test_late_update_alerts(spark, views, landing, work):
     landing_dir = tempfile.mkdtemp(prefix="land-", dir=landing)
     os.symlink(os.path.join(landing, "staged"), os.path.join(landing_dir, "staged"))
-    _drain(spark, landing_dir, lambda src: feed.late_update_alerts(spark, src, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
+    _drain(spark, landing_dir, lambda src: feed.late_update_alerts(
+        spark, src, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
     assert_matches_sql(spark.read.parquet(f"{work}/out"), views, streams_sql.STREAM_LATE_UPDATE_ALERTS_SQL)
 
 
@@ -86,7 +88,8 @@ def test_delay_alerts(spark, views, landing, work):
     flights = Tables(spark, root=sf_dir("sf0.01")).flights
     landing_dir = tempfile.mkdtemp(prefix="land-", dir=landing)
     os.symlink(os.path.join(landing, "staged"), os.path.join(landing_dir, "staged"))
-    _drain(spark, landing_dir, lambda src: feed.delay_alerts(spark, src, flights, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
+    _drain(spark, landing_dir, lambda src: feed.delay_alerts(
+        spark, src, flights, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
     rows = BatchTable(spark, f"{work}/out", feed.DELAY_ALERT_SCHEMA).rows()
     assert_matches_sql(rows, views, streams_sql.STREAM_DELAY_ALERTS_SQL)
 
@@ -96,7 +99,8 @@ def test_latest_status_counts(spark, views, landing, work):
     landing_dir = tempfile.mkdtemp(prefix="land-", dir=landing)
     os.symlink(os.path.join(landing, "staged"), os.path.join(landing_dir, "staged"))
     _drain(spark, landing_dir,
-           lambda src: feed.latest_status_counts(spark, src, flights, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
+           lambda src: feed.latest_status_counts(
+        spark, src, flights, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
     assert_matches_sql(spark.read.parquet(f"{work}/out"), views, streams_sql.STREAM_LATEST_STATUS_COUNTS_SQL)
 
 
@@ -116,7 +120,8 @@ def test_departures_per_hour(spark, views, landing, work):
     landing_dir = tempfile.mkdtemp(prefix="land-", dir=landing)
     os.symlink(os.path.join(landing, "staged"), os.path.join(landing_dir, "staged"))
     _drain(spark, landing_dir,
-           lambda src: feed.departures_per_hour(spark, src, flights, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
+           lambda src: feed.departures_per_hour(
+        spark, src, flights, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
     got = feed.current_windows(spark, f"{work}/out")
     assert_matches_sql(got, views, streams_sql.STREAM_DEPARTURES_PER_HOUR_SQL)
 
