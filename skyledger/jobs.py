@@ -484,9 +484,9 @@ def stream_flight_updates_upsert(spark: SparkSession, root: str) -> DataFrame:
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "flight_updates_upsert", _feed(root))
-    feed.flight_updates_upsert(spark, _feed(root), tables(spark, root).flights, f"{table}/flights",
-                               f"{table}/quarantine", ckpt)
-    return spark.read.parquet(f"{table}/flights")
+    flights = tables(spark, root).flights
+    feed.flight_updates_upsert(spark, _feed(root), flights, f"{table}/changes", f"{table}/quarantine", ckpt)
+    return feed.current_flights(spark, flights, f"{table}/changes")
 
 
 def stream_departures_per_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,8 @@ a checkpoint, so a stopped job resumes after its last committed micro-batch.
 * ``late_update_alerts``: one alert per update received over an hour late.
 * ``delay_alerts``: one alert per flight that departed over an hour late.
 * ``latest_status_counts``: flights per latest status, kept current.
-* ``flight_updates_upsert``: the flights table kept equal to the batch merge.
+* ``flight_updates_upsert``: the flights table kept equal to the batch merge, as a change log
+  of per-flight winners applied to the snapshot.
 * ``departures_per_hour``: departures per city and hourly event-time window.
 """
 
@@ -17,12 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-from pyspark.sql.utils import AnalysisException
 
 from skyledger.functions.localtime import minutes_between
-from skyledger.plans.updates import UPDATE_COLUMNS, actual_duration
+from skyledger.plans.updates import UPDATE_COLUMNS, merge_flight_updates
 from skyledger.schema import declared_schema
-from skyledger.sources.sinks import materialize
 from skyledger.streaming.runtime import BatchTable, read_files, run, start
 
 FEED_SCHEMA = declared_schema("flight_updates")
@@ -123,37 +122,31 @@ def latest_status_counts(spark: SparkSession, source: str, flights: DataFrame, t
     run(start(writer, **trigger))
 
 
-def flight_updates_upsert(spark: SparkSession, source: str, flights: DataFrame, target: str, quarantine: str,
-                          checkpoint: str, max_files_per_trigger: int | None = None, **trigger) -> None:
-    """Keep the flights table at ``target`` equal to the batch merge of the feed read so far.
+WINNER_SCHEMA = StructType([
+    StructField("update_id", LongType()), StructField("flight_id", LongType()), StructField("status", StringType()),
+    StructField("actual_departure", TimestampType()), StructField("actual_arrival", TimestampType()),
+    StructField("changed_at", TimestampType()), StructField("received_at", TimestampType()),
+])
 
-    Winners per flight are a streaming aggregate in update mode, so each
-    micro-batch hands over only flights whose winning update changed; those
-    rows are applied to the table, which is rewritten from a checkpointed
-    copy.  Updates for unknown flights go once each to ``quarantine``.
+
+def flight_updates_upsert(spark: SparkSession, source: str, flights: DataFrame, changes: str, quarantine: str,
+                          checkpoint: str, max_files_per_trigger: int | None = None, **trigger) -> None:
+    """Keep the flights table current as the feed arrives; read it with ``current_flights``.
+
+    Each flight's winning update is a streaming aggregate in update mode, held
+    in Spark's state store, so each micro-batch hands over only the flights
+    whose winner changed.  Those winners are stored under the batch's id in
+    ``changes`` (a replayed batch rewrites its own rows), so the work and the
+    data written per batch grow with the changes, not with the fleet.  The
+    flights snapshot itself is never rewritten.  Updates for unknown flights
+    go once each to the ``quarantine`` file sink.
     """
     stream = feed_stream(spark, source, max_files_per_trigger)
-    if not _exists(spark, target):
-        flights.write.mode("overwrite").parquet(target)
     winners = _latest_per_flight(stream, flights)
-    columns = flights.columns
+    table = BatchTable(spark, changes, WINNER_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "flight_id", F.col("status").alias("__status"), F.col("actual_departure").alias("__dep"),
-            F.col("actual_arrival").alias("__arr"), F.lit(True).alias("__hit"),
-        )
-        current = spark.read.parquet(target)
-        merged = current.join(changed, "flight_id", "left")
-        hit = F.col("__hit").isNotNull()
-        updated = merged.withColumns({
-            "status": F.when(hit, F.col("__status")).otherwise(F.col("status")),
-            "actual_departure": F.when(hit, F.col("__dep")).otherwise(F.col("actual_departure")),
-            "actual_arrival": F.when(hit, F.col("__arr")).otherwise(F.col("actual_arrival")),
-        })
-        updated = updated.withColumn("actual_duration",
-                                     F.when(hit, actual_duration()).otherwise(F.col("actual_duration")))
-        materialize(updated.select(*columns)).write.mode("overwrite").parquet(target)
+        table.write(batch.withColumn("received_at", F.lit(None).cast("timestamp")), batch_id)
 
     writer = winners.writeStream.outputMode("update").foreachBatch(per_batch).option(
         "checkpointLocation", f"{checkpoint}/upsert")
@@ -165,12 +158,15 @@ def flight_updates_upsert(spark: SparkSession, source: str, flights: DataFrame,
     run(start(qwriter.outputMode("append"), **trigger))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+def current_flights(spark: SparkSession, flights: DataFrame, changes: str) -> DataFrame:
+    """The flights snapshot with every flight's latest stored winner applied, as the batch merge does it.
+
+    Winners of different micro-batches compete by ``changed_at`` then
+    ``update_id``, exactly like the updates they came from, so the result is
+    the batch merge of the feed read so far.
+    """
+    winners = BatchTable(spark, changes, WINNER_SCHEMA).rows()
+    return merge_flight_updates(flights, winners)[0]
 
 
 WINDOW_SCHEMA = StructType([

@@ -109,8 +109,9 @@ def test_flight_updates_upsert(spark, views, landing, work):
     landing_dir = tempfile.mkdtemp(prefix="land-", dir=landing)
     os.symlink(os.path.join(landing, "staged"), os.path.join(landing_dir, "staged"))
     _drain(spark, landing_dir, lambda src: feed.flight_updates_upsert(
-        spark, src, flights, f"{work}/flights", f"{work}/quarantine", f"{work}/ck", max_files_per_trigger=1))
-    assert_matches_sql(spark.read.parquet(f"{work}/flights"), views, streams_sql.STREAM_FLIGHT_UPDATES_UPSERT_SQL)
+        spark, src, flights, f"{work}/changes", f"{work}/quarantine", f"{work}/ck", max_files_per_trigger=1))
+    current = feed.current_flights(spark, flights, f"{work}/changes")
+    assert_matches_sql(current, views, streams_sql.STREAM_FLIGHT_UPDATES_UPSERT_SQL)
     quarantined = spark.read.parquet(f"{work}/quarantine")
     assert quarantined.count() == quarantined.select("update_id").distinct().count()
 
