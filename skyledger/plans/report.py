@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +69,12 @@ class ReportInputs:
         )
 
     def persist(self) -> "ReportInputs":
-        """Keep the shared inputs on the executors (memory, spilling to disk) while the questions run."""
+        """Keep the shared inputs on the executors, serialised in memory and spilling to disk.
+
+        A lost executor's blocks are recomputed from the source tables.
+        """
         for df in (self.facts, self.totals, self.flights):
-            df.persist()
+            df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
