@@ -57,11 +57,6 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return F.floor(micros / F.lit(60_000_000)).cast("long")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down."""
-    return (F.unix_seconds(_col(end)) - F.unix_seconds(_col(start))).cast("long")
-
-
 def local_day_range(day: dt.date | str, offset: str = DEFAULT_OFFSET) -> tuple[dt.datetime, dt.datetime]:
     """Instants bounding a local calendar day, as ``[start, end)`` aware datetimes."""
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day

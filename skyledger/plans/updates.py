@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.durations import format_hms
 from skyledger.functions.localtime import DEFAULT_OFFSET
 from skyledger.plans.loads import PARTITION_COLUMN, read_by_date, with_departure_date, write_by_date
-from skyledger.sources.sinks import materialize, read_back, replace_partitions, replace_table
+from skyledger.sources.sinks import materialize, read_back, replace_partitions
 
 # Instant of the flights snapshot: the feed carries every change after it.
 SNAPSHOT_AT = dt.datetime(2016, 10, 18, 12, 0, tzinfo=dt.timezone.utc)

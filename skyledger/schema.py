@@ -1,13 +1,13 @@
-"""Declared schemas of the airline tables and checks against them.
+"""Declared schemas of the airline tables.
 
-Jobs read only the columns they name; extra columns are allowed and dropped.
-``require_columns`` fails early with the table and column named, before any
-Spark job runs, instead of deep inside an analyzer error.
+Jobs read only the columns they name; extra columns are allowed.  Loads check
+their sources against these schemas (``plans.loads.conform``) and fail naming
+the table and column before anything is read; streams read landing files with
+them instead of inferring a schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     DecimalType,
@@ -50,9 +50,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
                               ("actual_arrival", _T), ("changed_at", _T), ("received_at", _T)),
 }
 
-# Tables that describe the fixed network: their size does not grow with the data.
-FIXED_TABLES = frozenset({"airports", "aircrafts", "seats", "routes"})
-
 
 class SchemaError(ValueError):
     """A source lacks a declared column or holds one of an unreadable type."""
@@ -60,12 +57,3 @@ class SchemaError(ValueError):
 
 def declared_schema(table: str) -> StructType:
     return TABLE_SCHEMAS[table]
-
-
-def require_columns(df: DataFrame, table: str, columns) -> DataFrame:
-    """Return ``df`` unchanged after checking that every column in ``columns`` exists."""
-    present = set(df.columns)
-    missing = [c for c in columns if c not in present]
-    if missing:
-        raise SchemaError(f"table {table!r} lacks column(s): {', '.join(missing)}")
-    return df
