@@ -43,11 +43,16 @@ SCALAR_AS_ROW_SQL = "SELECT 'arrived_flights' AS name, CAST(count(*) AS VARCHAR)
 
 
 def sink_default_table(spark: SparkSession, root: str) -> DataFrame:
-    """The report stored as a catalog table in the session's default format, read back."""
-    from skyledger.jobs import HUB_PARAMS
+    """The report stored as a catalog table in the default format, read back.
+
+    The table lives at a fixed location under the output folder, so a later
+    session replaces it even if its catalog does not know the table yet.
+    """
+    from skyledger.jobs import HUB_PARAMS, output_root
     from skyledger.plans.report import build_report
 
-    return build_report(_t(spark, root), "skyledger_report_results", HUB_PARAMS)
+    return build_report(_t(spark, root), "skyledger_report_results", HUB_PARAMS,
+                        location=f"{output_root(spark)}/tables/skyledger_report_results")
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -128,15 +128,17 @@ def report_rows(tables, params: ReportParams = ReportParams()) -> DataFrame:
     return stack(questions(ReportInputs.from_tables(tables), params))
 
 
-def build_report(tables, target: str, params: ReportParams = ReportParams(), fmt: str = "parquet") -> DataFrame:
+def build_report(tables, target: str, params: ReportParams = ReportParams(), fmt: str = "parquet",
+                 location: str | None = None) -> DataFrame:
     """Answer all questions, replace the results table ``target`` in one write and return it read back.
 
-    The shared inputs are persisted, so every source table is scanned once.
-    If any question fails the results table is left unchanged.
+    ``target`` is a path or a catalog table name (stored at ``location`` when
+    given).  The shared inputs are persisted, so every source table is scanned
+    once.  If any question fails the results table is left unchanged.
     """
     inputs = ReportInputs.from_tables(tables).persist()
     try:
-        replace_table(stack(questions(inputs, params)), target, fmt=fmt)
+        replace_table(stack(questions(inputs, params)), target, fmt=fmt, location=location)
     finally:
         inputs.unpersist()
     return read_back(inputs.facts.sparkSession, target, fmt)

@@ -39,11 +39,13 @@ def read_back(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFra
 
 
 def replace_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                  atomic: bool = True) -> None:
+                  atomic: bool = True, location: str | None = None) -> None:
     """Replace ``target`` with the rows of ``df``.
 
     With ``atomic`` the rows are computed and checkpointed before the old table
-    is touched, so a failure while computing leaves it as it was.
+    is touched, so a failure while computing leaves it as it was.  A catalog
+    table given a ``location`` is stored there as an external table, which a
+    later session can replace even when its catalog has forgotten the table.
     """
     data = materialize(df) if atomic else df
     writer = data.write.mode("overwrite")
@@ -52,6 +54,8 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by
     if is_path(target):
         writer.format(fmt).save(target)
     else:
+        if location:
+            writer = writer.option("path", location)
         writer.format(fmt).saveAsTable(target)
 
 
