@@ -5,9 +5,9 @@ lists are equal as multisets.  Lists are never gathered per group to compare
 them.  Each group gets an order-independent fingerprint (size plus two sums of
 64-bit hashes), computed with partial aggregation, so a booking of any size is
 summarised in parallel.  Groups sharing a fingerprint are then checked exactly
-against the group's representative by joining their (item, multiplicity) pairs.
-Only fingerprint groups where that check finds a collision, which needs a
-128-bit hash collision, fall back to comparing sorted lists.
+by counting, per (item, multiplicity) pair, how many of the group's keys hold
+it.  Only fingerprint groups where that check finds a collision, which needs
+a 128-bit hash collision, fall back to comparing sorted lists.
 """
 
 from __future__ import annotations
@@ -40,37 +40,32 @@ def repeated_multisets(fp: DataFrame, members: DataFrame, key: str, item: str) -
     ``fp`` has one row per key to compare with its fingerprint columns from
     ``fingerprint_aggs``; ``members`` holds those keys' (key, item) rows with
     non-NULL items, repeats meaning multiplicity.
+
+    Keys sharing a fingerprint form a candidate group of ``n`` keys.  The group
+    is one multiset exactly when each (item, multiplicity) pair found in it
+    occurs in all ``n`` of its keys; that is checked with one aggregate over
+    the candidates' pairs, never by gathering a key's items.  Groups failing
+    the check (a fingerprint collision) are split by comparing sorted lists.
     """
     groups = (
         fp.groupBy(*_FP)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("rep"))
-        .filter(F.col("n") > 1)
-    )
-    cand = fp.select(key, *_FP).join(groups, _FP).select(key, "rep", *_FP)
-    mult = members.join(cand.select(key), key, "left_semi").groupBy(key, item).agg(F.count(F.lit(1)).alias("__mult"))
-    cand_pairs = mult.join(cand.select(key, "rep"), key)
-    rep_pairs = mult.select(F.col(key).alias("rep"), F.col(item).alias("__ri"), F.col("__mult").alias("__rk"))
-    checked = (
-        cand_pairs.join(
-            rep_pairs,
-            (cand_pairs["rep"] == rep_pairs["rep"])
-            & (cand_pairs[item] == rep_pairs["__ri"])
-            & (cand_pairs["__mult"] == rep_pairs["__rk"]),
-            "left",
-        )
-        .groupBy(cand_pairs[key])
-        .agg(F.count(F.lit(1)).alias("pairs"), F.count("__ri").alias("matched"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(key).alias("rep"))
+        .filter(F.col("__n") > 1)
     )
-    # A key equals its representative when each of its (item, k) pairs occurs there;
-    # equal sizes then rule out extra items on the representative's side.
-    status = cand.join(checked, key, "left").select(
-        key, "rep", *_FP, F.coalesce(F.col("pairs") == F.col("matched"), F.lit(True)).alias("same")
+    cand = fp.select(key, *_FP).join(groups, _FP)
+    pairs = (
+        members.join(cand.select(key), key, "left_semi")
+        .groupBy(key, item)
+        .agg(F.count(F.lit(1)).alias("__mult"))
     )
-    per_group = status.groupBy(*_FP, "rep").agg(
-        F.count(F.lit(1)).alias("keys"), F.min(F.col("same").cast("int")).alias("clean")
+    spread = (
+        pairs.join(cand.select(key, *_FP, "__n"), key)
+        .groupBy(*_FP, item, "__mult")
+        .agg(F.count(F.lit(1)).alias("__holders"), F.max("__n").alias("__n"))
     )
-    clean = per_group.filter(F.col("clean") == 1).select("rep", "keys")
-    collided_keys = status.join(per_group.filter(F.col("clean") == 0).select(*_FP), _FP, "left_semi").select(key)
+    collided = spread.filter(F.col("__holders") < F.col("__n")).select(*_FP).distinct()
+    clean = groups.join(collided, _FP, "left_anti").select("rep", F.col("__n").alias("keys"))
+    collided_keys = cand.join(collided, _FP, "left_semi").select(key)
     fallback = (
         collided_keys.join(members, key, "left")
         .groupBy(key)
