@@ -507,3 +507,34 @@ def stream_ticket_flights_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     segments.ingest_ticket_flights(spark, source, t.tickets, t.flights, f"{table}/clean", f"{table}/quarantine", ckpt)
     return BatchTable(spark, f"{table}/clean", segments.SEGMENT_SCHEMA).rows()
+
+
+# ---- models --------------------------------------------------------------------------------------
+
+def predict_departure_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Train on flights scheduled before 1 Oct 2016, store the model, predict delays of later flights."""
+    from skyledger.plans import models
+
+    return models.predict_departure_delay(tables(spark, root).flights, f"{output_root(spark)}/models/delay")
+
+
+def predict_cancellation(spark: SparkSession, root: str) -> DataFrame:
+    """Train on flights scheduled before 1 Oct 2016, store the model, score later labelled flights."""
+    from skyledger.plans import models
+
+    return models.predict_cancellation(tables(spark, root).flights, f"{output_root(spark)}/models/cancellation")
+
+
+def passenger_value_segments(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import models
+
+    t = tables(spark, root)
+    return models.passenger_value_segments(t.tickets, t.ticket_flights, t.flights,
+                                           model_path=f"{output_root(spark)}/models/value_segments")
+
+
+def route_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from skyledger.plans import models
+
+    t = tables(spark, root)
+    return models.route_demand_forecast(t.ticket_flights, t.flights)
