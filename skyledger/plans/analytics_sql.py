@@ -353,3 +353,10 @@ WITH per_flight AS (SELECT flight_id, count(*) AS segments FROM ticket_flights G
      hz AS (SELECT DATE '2016-10-19' + CAST(i AS INTEGER) AS day FROM range(14) t(i))
 SELECT prof.flight_no, hz.day, prof.f AS forecast_segments FROM prof JOIN hz ON dayofweek(hz.day) = prof.wd
 """
+
+APPROX_TOP_CITY_PAIRS_SQL = """
+SELECT fl.departure_city, fl.arrival_city, count(*) AS segments
+FROM ticket_flights f JOIN flights fl ON fl.flight_id = f.flight_id
+WHERE fl.departure_city IS NOT NULL AND fl.arrival_city IS NOT NULL
+GROUP BY 1, 2 ORDER BY segments DESC, 1, 2 LIMIT 20
+"""
