@@ -393,6 +393,7 @@ def co_travel_components(spark: SparkSession, root: str) -> DataFrame:
 # ---- route network -------------------------------------------------------------------------------
 
 def city_pairs_unconnected_both_ways(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of airport cities with no direct route in either direction."""
     t = tables(spark, root)
     return network.unconnected_city_pairs(t.airports, t.routes, either_direction=True).select("depart", "arrival")
 
@@ -456,6 +457,7 @@ def stream_dedupe_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_update_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert once for every update received more than an hour after it happened; returns the alerts."""
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "late_update_alerts", _feed(root))
@@ -464,6 +466,7 @@ def stream_late_update_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert once per flight first reported departing over an hour late; returns the alerts."""
     from skyledger.streaming import feed
     from skyledger.streaming.runtime import BatchTable
 
@@ -473,6 +476,7 @@ def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the count of flights per latest status current from the feed; returns the counts."""
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "latest_status_counts", _feed(root))
@@ -481,6 +485,7 @@ def stream_latest_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_flight_updates_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the feed to flights as a stream; returns the current flights table."""
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "flight_updates_upsert", _feed(root))
@@ -490,6 +495,7 @@ def stream_flight_updates_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_departures_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per city in hourly event-time windows of the feed; returns each window's count."""
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "departures_per_hour", _feed(root))
