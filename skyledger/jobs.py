@@ -22,7 +22,7 @@ from skyledger.sources.tables import Tables
 MAIN_HUB = "Рябеянка"
 SECOND_HUB = "Севадар"
 
-# Report parameters used on the bundled network: the reference constants with hub origins.
+# Report parameters used on the bundled network: the original constants with hub origins.
 HUB_PARAMS = report.ReportParams(route_origin=MAIN_HUB, date_origin=SECOND_HUB, month_origin=MAIN_HUB)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import not_in_filter, rows_at_extreme
 
-# Default origin city of the reference report's route questions.
+# Default origin city of the booking report's route questions.
 DEFAULT_ORIGIN = "Москва"
 
 

@@ -16,7 +16,7 @@ from skyledger.functions import duration_minutes, local_date
 from skyledger.functions.localtime import DEFAULT_OFFSET, in_range, local_day_range, local_month_range
 from skyledger.operators import top_one
 
-# Default parameters of the reference report.
+# Default parameters of the booking report as first specified.
 DEFAULT_ORIGIN = "Москва"
 DEFAULT_DATE_ORIGIN = "Санкт-Петербург"
 DEFAULT_DAY = "2016-09-13"

@@ -20,7 +20,7 @@ from skyledger.sources.sinks import read_back, replace_table
 
 @dataclass(frozen=True)
 class ReportParams:
-    """Parameters of the report questions; defaults are the reference report's constants."""
+    """Parameters of the report questions; defaults are the booking report's original constants."""
 
     party_size: int = 3
     route_origin: str = network.DEFAULT_ORIGIN
