@@ -49,3 +49,17 @@ def test_report_ignores_shuffle_width(spark, base, expected, width):
 def test_segment_maxima_are_ordered(expected):
     value = {qid: int(resp) for qid, resp in expected if qid in (5, 6, 7)}
     assert value[6] <= value[5] and value[6] <= value[7]
+
+
+def test_building_the_report_starts_no_job(spark):
+    t = Tables(spark, root=sf_dir("sf0.01"))
+    tables = {n: t[n] for n in TABLES}
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan-only", "build plans without running them")
+    try:
+        rows = report.report_rows(tables, HUB_PARAMS)
+        rows.schema
+        ran = tracker.getJobIdsForGroup("plan-only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert ran == []
