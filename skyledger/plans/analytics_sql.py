@@ -303,7 +303,7 @@ WITH u AS (SELECT DISTINCT update_id, flight_id, status, changed_at FROM flight_
            UNION ALL SELECT flight_id, status, changed_at, update_id FROM u)
 SELECT flight_id, CAST(row_number() OVER w AS INTEGER) AS version, status, valid_from,
        lead(valid_from) OVER w AS valid_to
-FROM v WINDOW w AS (PARTITION BY flight_id ORDER BY valid_from, o)
+FROM v WINDOW w AS (PARTITION BY flight_id ORDER BY o >= 0, valid_from, o)
 """
 
 VALIDATE_FLIGHTS_SQL = """

@@ -94,7 +94,8 @@ def flight_status_history(flights: DataFrame, updates: DataFrame, snapshot_at: d
     changes = feed.select("flight_id", "status", F.col("changed_at").alias("valid_from"),
                           F.col("update_id").alias("__order"))
     versions = base.unionByName(changes)
-    w = Window.partitionBy("flight_id").orderBy(F.col("valid_from"), F.col("__order"))
+    # The snapshot row is always version 1, then updates by changed_at and update_id.
+    w = Window.partitionBy("flight_id").orderBy(F.col("__order") >= 0, F.col("valid_from"), F.col("__order"))
     return versions.select(
         "flight_id",
         F.row_number().over(w).cast("int").alias("version"),
