@@ -434,11 +434,16 @@ def earliest_arrival_from_origin(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streams -------------------------------------------------------------------------------------
 
+# Version of the stream jobs' state and table layout.  A change of a stream's query shape bumps it,
+# so a restart never resumes from a checkpoint written by a different query.
+STREAM_LAYOUT = 2
+
+
 def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(table folder, checkpoint folder) of a stream job; both keyed by source and table location."""
+    """(table folder, checkpoint folder) of a stream job; both keyed by source, table and layout version."""
     from skyledger.streaming.runtime import checkpoint_root, source_key
 
-    table = f"{output_root(spark)}/streams/{job}-{source_key(source)}"
+    table = f"{output_root(spark)}/streams/{job}-v{STREAM_LAYOUT}-{source_key(source)}"
     return table, f"{checkpoint_root(spark)}/{job}-{source_key(source + '|' + table)}"
 
 

@@ -7,7 +7,7 @@ a checkpoint, so a stopped job resumes after its last committed micro-batch.
 * ``dedupe_updates``: each update once in a clean table.
 * ``late_update_alerts``: one alert per update received over an hour late.
 * ``delay_alerts``: one alert per flight that departed over an hour late.
-* ``latest_status_counts``: flights per latest status, kept current.
+* ``latest_status_counts``: flights per latest status, kept current from per-flight state.
 * ``flight_updates_upsert``: the flights table kept equal to the batch merge, as a change log
   of per-flight winners applied to the snapshot.
 * ``departures_per_hour``: departures per city and hourly event-time window.
@@ -104,21 +104,60 @@ def _latest_per_flight(stream: DataFrame, flights: DataFrame) -> DataFrame:
     return known.groupBy("flight_id").agg(winner.alias("w")).select("flight_id", "w.*")
 
 
+# Per-flight state of the latest-status counts: the stored winner's order key and status.
+STATUS_STATE = "changed_micros LONG, update_id LONG, status STRING"
+STATUS_DELTAS = "status STRING, delta LONG"
+
+
+def _status_deltas(key, batches, state):
+    """Compare one flight's new updates with its stored winner; emit +1/-1 count changes of statuses.
+
+    Runs per flight and micro-batch on Arrow batches; duplicates of an update
+    carry the same order key and change nothing.
+    """
+    import pandas as pd
+
+    best = state.get if state.exists else None
+    old = best[2] if best else None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["changed_micros", "update_id"]).iloc[-1]
+        candidate = (int(top["changed_micros"]), int(top["update_id"]), top["status"])
+        if best is None or candidate[:2] > best[:2]:
+            best = candidate
+    if best is None:
+        return
+    state.update(best)
+    if best[2] != old:
+        rows = [(best[2], 1)] + ([(old, -1)] if old is not None else [])
+        yield pd.DataFrame(rows, columns=["status", "delta"])
+
+
 def latest_status_counts(spark: SparkSession, source: str, flights: DataFrame, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, **trigger) -> None:
     """Keep ``target`` equal to the number of flights per latest status in the feed so far.
 
-    The per-flight winner is a streaming aggregate held in Spark's state
-    store; after every micro-batch the counts are recomputed from the full
-    aggregate (complete output) and the counts table is replaced.
+    Each flight's latest update lives in Spark's state store, keyed by flight
+    (``applyInPandasWithState``).  A micro-batch only touches flights that
+    received updates, and emits -1 for a flight's old status and +1 for its new
+    one when the winner's status changes.  The deltas are summed per status (a
+    handful of rows), and after every micro-batch the counts table is replaced.
     """
-    latest = _latest_per_flight(feed_stream(spark, source, max_files_per_trigger), flights)
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    known = feed_stream(spark, source, max_files_per_trigger).join(flights.select("flight_id"), "flight_id")
+    updates = known.select("flight_id", "update_id", "status",
+                           F.unix_micros("changed_at").alias("changed_micros"))
+    deltas = updates.groupBy("flight_id").applyInPandasWithState(
+        _status_deltas, STATUS_DELTAS, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
+    counts = deltas.groupBy("status").agg(F.sum("delta").alias("flights"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("status").agg(F.count(F.lit(1)).alias("flights"))
-        counts.write.mode("overwrite").parquet(target)
+        batch.filter(F.col("flights") > 0).select("status", F.col("flights").cast("long").alias("flights")).write \
+            .mode("overwrite").parquet(target)
 
-    writer = latest.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     run(start(writer, **trigger))
 
 
