@@ -473,11 +473,10 @@ def stream_late_update_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert once per flight first reported departing over an hour late; returns the alerts."""
     from skyledger.streaming import feed
-    from skyledger.streaming.runtime import BatchTable
 
     table, ckpt = _stream_paths(spark, "delay_alerts", _feed(root))
     feed.delay_alerts(spark, _feed(root), tables(spark, root).flights, table, ckpt)
-    return BatchTable(spark, table, feed.DELAY_ALERT_SCHEMA).rows()
+    return spark.read.schema(feed.DELAY_ALERT_SCHEMA).parquet(table)
 
 
 def stream_latest_status_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -65,36 +65,50 @@ DELAY_ALERT_SCHEMA = StructType([
 ])
 
 
+def _first_alert(key, batches, state):
+    """Emit a flight's alert once: its smallest qualifying update of the first batch that has one."""
+    import pandas as pd
+
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        row = pdf.sort_values("update_id").iloc[[0]]
+        if first is None or int(row["update_id"].iloc[0]) < int(first["update_id"].iloc[0]):
+            first = row
+    if first is None:
+        return
+    state.update((True,))
+    yield pd.DataFrame(first[["flight_id", "flight_no", "update_id", "delay_minutes"]])
+
+
 def delay_alerts(spark: SparkSession, source: str, flights: DataFrame, target: str, checkpoint: str,
                  late_minutes: int = 60, max_files_per_trigger: int | None = None, **trigger) -> None:
     """One alert per flight whose feed first reports a departure over ``late_minutes`` behind schedule.
 
-    Each micro-batch picks, per flight, its smallest qualifying update_id and
-    keeps flights not alerted by an earlier batch; the batch is stored under its
-    own id, so a replayed batch rewrites its own alerts.
+    Whether a flight has alerted is kept in Spark's state store, keyed by
+    flight (``applyInPandasWithState``), so a micro-batch only looks at its own
+    qualifying updates.  Alerts go to an exactly-once Parquet file sink; the
+    feed arrives in update_id order, so a flight's first qualifying update
+    seen is its smallest.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     sched = flights.select("flight_id", "flight_no", "scheduled_departure")
     qualifying = feed_stream(spark, source, max_files_per_trigger).join(sched, "flight_id").filter(
         F.col("status").isin("Departed", "Arrived")
         & ((F.unix_micros("actual_departure") - F.unix_micros("scheduled_departure"))
            > F.lit(late_minutes * 60_000_000))
-    )
-    table = BatchTable(spark, target, DELAY_ALERT_SCHEMA)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("flight_id").agg(
-            F.min_by(F.struct("update_id", "flight_no", "scheduled_departure", "actual_departure"), F.col("update_id"))
-            .alias("u")
-        ).select("flight_id", "u.*")
-        alerts = first.select(
-            "flight_id", "flight_no", "update_id",
-            minutes_between("scheduled_departure", "actual_departure").alias("delay_minutes"),
-        )
-        earlier = table.read(before=batch_id).select("flight_id")
-        table.write(alerts.join(earlier, "flight_id", "left_anti"), batch_id)
-
-    writer = qualifying.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    run(start(writer, **trigger))
+    ).select("flight_id", "flight_no", "update_id",
+             minutes_between("scheduled_departure", "actual_departure").alias("delay_minutes"))
+    alerts = qualifying.groupBy("flight_id").applyInPandasWithState(
+        _first_alert, DELAY_ALERT_SCHEMA, "alerted BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+    writer = alerts.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    run(start(writer.outputMode("append"), **trigger))
 
 
 def _latest_per_flight(stream: DataFrame, flights: DataFrame) -> DataFrame:

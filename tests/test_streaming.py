@@ -90,7 +90,7 @@ def test_delay_alerts(spark, views, landing, work):
     os.symlink(os.path.join(landing, "staged"), os.path.join(landing_dir, "staged"))
     _drain(spark, landing_dir, lambda src: feed.delay_alerts(
         spark, src, flights, f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
-    rows = BatchTable(spark, f"{work}/out", feed.DELAY_ALERT_SCHEMA).rows()
+    rows = spark.read.parquet(f"{work}/out")
     assert_matches_sql(rows, views, streams_sql.STREAM_DELAY_ALERTS_SQL)
 
 
