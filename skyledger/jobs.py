@@ -510,13 +510,12 @@ def stream_departures_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def stream_ticket_flights_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the segment files with validation; returns the clean table."""
     from skyledger.streaming import segments
-    from skyledger.streaming.runtime import BatchTable
 
     source = f"{root.rstrip('/')}/ticket_flights.parquet*"
     table, ckpt = _stream_paths(spark, "ticket_flights_ingest", source)
     t = tables(spark, root)
     segments.ingest_ticket_flights(spark, source, t.tickets, t.flights, f"{table}/clean", f"{table}/quarantine", ckpt)
-    return BatchTable(spark, f"{table}/clean", segments.SEGMENT_SCHEMA).rows()
+    return spark.read.schema(segments.SEGMENT_SCHEMA).parquet(f"{table}/clean")
 
 
 # ---- models --------------------------------------------------------------------------------------

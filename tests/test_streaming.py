@@ -16,7 +16,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.streaming import feed, segments, streams_sql
-from skyledger.streaming.runtime import BatchTable
 from skyledger.sources.tables import Tables
 from tests.conftest import register_views, sf_dir
 from tests.helpers import assert_matches_sql
@@ -139,9 +138,9 @@ def test_ticket_flights_ingest(spark, views, work):
             os.link(f"{staged}/{f}", f"{src}/{f}")
         segments.ingest_ticket_flights(spark, src, t.tickets, t.flights, f"{work}/clean", f"{work}/quarantine",
                                        f"{work}/ck", max_files_per_trigger=1)
-    clean = BatchTable(spark, f"{work}/clean", segments.SEGMENT_SCHEMA).rows()
+    clean = spark.read.parquet(f"{work}/clean")
     assert_matches_sql(clean, views, streams_sql.STREAM_TICKET_FLIGHTS_INGEST_SQL)
-    quarantined = BatchTable(spark, f"{work}/quarantine", segments.QUARANTINE_SCHEMA).rows()
+    quarantined = spark.read.parquet(f"{work}/quarantine")
     invalid = views.execute(
         "SELECT count(*) FROM ticket_flights tf WHERE tf.ticket_no NOT IN (SELECT ticket_no FROM tickets) "
         "OR tf.ticket_no IS NULL OR tf.flight_id IS NULL OR tf.flight_id NOT IN (SELECT flight_id FROM flights) "
