@@ -98,19 +98,20 @@ def strongly_connected(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return members.groupBy("vertex").agg(F.min("other").alias("component"))
 
 
-def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_rounds: int | None = None, check_every: int = 5) -> DataFrame:
     """PageRank with dangling mass spread evenly, by power iteration.
 
     ``edges`` has distinct (src, dst); ``vertices`` has ``vertex``.  Each round
     is one join and one aggregate; the dangling mass enters as a scalar
-    subquery.  Every ``check_every`` rounds the largest change of any rank is
-    measured and the loop stops once it is below ``tol``; ``max_rounds``
-    defaults to the number of rounds after which the error bound
-    ``damping ** rounds`` alone is below ``tol``.  Returns (vertex, rank) with
-    ranks summing to 1.
+    subquery.  Every ``check_every`` rounds the largest relative change of any
+    rank is measured and the loop stops once it is below ``tol``; the distance
+    to the fixed point is then at most ``damping / (1 - damping)`` times that,
+    relative to each rank, whatever the graph size.  ``max_rounds`` defaults to
+    the number of rounds after which ``damping ** rounds`` alone is below
+    ``tol * 1e-4``.  Returns (vertex, rank) with ranks summing to 1.
     """
-    rounds = max_rounds or int(math.ceil(math.log(tol) / math.log(damping)))
+    rounds = max_rounds or int(math.ceil(math.log(tol * 1e-4) / math.log(damping)))
     v = materialize(vertices.select("vertex").distinct())
     n = v.agg(F.count(F.lit(1)).cast("double")).scalar()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("deg"))
@@ -129,7 +130,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
         ))
         if i % check_every == 0:
             change = new.join(ranks.withColumnRenamed("rank", "old"), "vertex").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")))
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
             ).first()[0]
             if change is None or change < tol:
                 return new
