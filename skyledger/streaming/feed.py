@@ -222,6 +222,17 @@ def current_flights(spark: SparkSession, flights: DataFrame, changes: str) -> Da
     return merge_flight_updates(flights, winners)[0]
 
 
+def compact_flights(spark: SparkSession, flights: DataFrame, changes: str, target: str) -> DataFrame:
+    """Write the current flights (snapshot plus stored winners) as a plain Parquet table at ``target``.
+
+    For readers that want a physical flights table, e.g. once a day; the
+    stream keeps appending winners meanwhile, and ``target`` must be a new
+    location or one that no reader is using.  Returns the written table.
+    """
+    current_flights(spark, flights, changes).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 WINDOW_SCHEMA = StructType([
     StructField("window_start", TimestampType()), StructField("departure_city", StringType()),
     StructField("departures", LongType()),

@@ -111,6 +111,8 @@ def test_flight_updates_upsert(spark, views, landing, work):
         spark, src, flights, f"{work}/changes", f"{work}/quarantine", f"{work}/ck", max_files_per_trigger=1))
     current = feed.current_flights(spark, flights, f"{work}/changes")
     assert_matches_sql(current, views, streams_sql.STREAM_FLIGHT_UPDATES_UPSERT_SQL)
+    compacted = feed.compact_flights(spark, flights, f"{work}/changes", f"{work}/flights_table")
+    assert_matches_sql(compacted, views, streams_sql.STREAM_FLIGHT_UPDATES_UPSERT_SQL)
     quarantined = spark.read.parquet(f"{work}/quarantine")
     assert quarantined.count() == quarantined.select("update_id").distinct().count()
 
