@@ -436,7 +436,7 @@ def earliest_arrival_from_origin(spark: SparkSession, root: str) -> DataFrame:
 
 # Version of the stream jobs' state and table layout.  A change of a stream's query shape bumps it,
 # so a restart never resumes from a checkpoint written by a different query.
-STREAM_LAYOUT = 2
+STREAM_LAYOUT = 3
 
 
 def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
@@ -503,8 +503,9 @@ def stream_departures_per_hour(spark: SparkSession, root: str) -> DataFrame:
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "departures_per_hour", _feed(root))
-    feed.departures_per_hour(spark, _feed(root), tables(spark, root).flights, table, ckpt)
-    return feed.current_windows(spark, table)
+    feed.departures_per_hour(spark, _feed(root), tables(spark, root).flights, f"{table}/current", ckpt,
+                             closed=f"{table}/closed")
+    return feed.current_windows(spark, f"{table}/current")
 
 
 def stream_ticket_flights_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -240,28 +240,39 @@ WINDOW_SCHEMA = StructType([
 
 
 def departures_per_hour(spark: SparkSession, source: str, flights: DataFrame, target: str, checkpoint: str,
-                        lateness: str = "4 days", max_files_per_trigger: int | None = None, **trigger) -> None:
+                        lateness: str = "4 days", closed: str | None = None,
+                        max_files_per_trigger: int | None = None, **trigger) -> None:
     """Departures per departure city in hourly event-time windows of ``changed_at``.
 
     Rows more than ``lateness`` behind the latest event time seen may be
     dropped; repeated update_ids count once.  Window counts are kept in the
-    state store; each micro-batch stores the windows it changed under its own
-    batch id, and the table's current answer for a window is its latest row.
+    state store.  Each micro-batch stores the windows it changed under its own
+    batch id in ``target``, whose latest row per window is that window's
+    current count (``current_windows``), open windows included.  With
+    ``closed``, a second query appends each window to that exactly-once file
+    sink once the watermark has passed it, never revised.
     """
-    cities = flights.select("flight_id", "departure_city")
-    events = (
-        feed_stream(spark, source, max_files_per_trigger)
-        .withWatermark("changed_at", lateness)
-        .dropDuplicatesWithinWatermark(["update_id"])
-        .filter(F.col("status") == "Departed")
-        .join(cities, "flight_id")
-    )
-    windows = events.groupBy(F.window("changed_at", "1 hour"), "departure_city").agg(
-        F.count(F.lit(1)).alias("departures")
-    ).select(F.col("window.start").alias("window_start"), "departure_city", "departures")
+    def windows() -> DataFrame:
+        cities = flights.select("flight_id", "departure_city")
+        events = (
+            feed_stream(spark, source, max_files_per_trigger)
+            .withWatermark("changed_at", lateness)
+            .dropDuplicatesWithinWatermark(["update_id"])
+            .filter(F.col("status") == "Departed")
+            .join(cities, "flight_id")
+        )
+        return events.groupBy(F.window("changed_at", "1 hour"), "departure_city").agg(
+            F.count(F.lit(1)).alias("departures")
+        ).select(F.col("window.start").alias("window_start"), "departure_city", "departures")
+
     table = BatchTable(spark, target, WINDOW_SCHEMA)
-    writer = windows.writeStream.outputMode("update").foreachBatch(table.write).option("checkpointLocation", checkpoint)
+    writer = windows().writeStream.outputMode("update").foreachBatch(table.write).option(
+        "checkpointLocation", checkpoint)
     run(start(writer, **trigger))
+    if closed:
+        final = windows().writeStream.format("parquet").option("path", closed).option(
+            "checkpointLocation", f"{checkpoint}-closed")
+        run(start(final.outputMode("append"), **trigger))
 
 
 def current_windows(spark: SparkSession, target: str) -> DataFrame:
