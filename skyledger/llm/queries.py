@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.encoding import encode_texts
+from skyledger.llm.quality import judge_documents
 from skyledger.llm.token_counts import count_tokens
+from skyledger.llm.warc import archive_pages
 from skyledger.sources.tables import read_table
 
 
@@ -20,3 +22,13 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
     encoded = encode_texts(read_table(spark, "documents", root=tables))
     return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as read back from the web archives it was written to."""
+    return archive_pages(read_table(spark, "pages", root=tables), payloads=False).drop("payload", "url")
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    return judge_documents(read_table(spark, "documents", root=tables), read_table(spark, "labels", root=tables))

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+LONG_RANGE = 2_048
 WORD_BYTES = np.ones(256, np.uint8)
 WORD_BYTES[[32, 9, 10, 11, 12, 13]] = 0
 LOWER = np.arange(256, dtype=np.uint8)
@@ -86,7 +88,15 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, read eight bytes at a time."""
+    """A 64-bit hash of each byte range, read eight bytes at a time, or by a digest where it is very long."""
+    if (far := np.flatnonzero(length > LONG_RANGE)).size:
+        out = np.empty(len(start), np.uint64)
+        near = np.flatnonzero(length <= LONG_RANGE)
+        out[near] = hash_ranges(data, start[near], length[near])
+        for i in far:
+            digest = blake2b(data[start[i]:start[i] + length[i]].tobytes(), digest_size=8).digest()
+            out[i] = int.from_bytes(digest, "little")
+        return out
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[:len(data)] = data
     loads = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
