@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.encoding import encode_texts
 from skyledger.llm.quality import judge_documents
+from skyledger.llm.scoring import score_texts
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.warc import archive_pages
 from skyledger.sources.tables import read_table
@@ -32,3 +33,9 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     return judge_documents(read_table(spark, "documents", root=tables), read_table(spark, "labels", root=tables))
+
+
+def model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model score of every document, learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(read_table(spark, "documents", root=tables), held_out)
