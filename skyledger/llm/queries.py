@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.chats import format_chats
 from skyledger.llm.encoding import encode_texts
 from skyledger.llm.quality import judge_documents
 from skyledger.llm.scoring import score_texts
+from skyledger.llm.secrets import KINDS, describe, find_secrets
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.warc import archive_pages
 from skyledger.sources.tables import read_table
@@ -39,3 +41,16 @@ def model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Language-model score of every document, learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(read_table(spark, "documents", root=tables), held_out)
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where secrets stand in every document, with digests of the certain ones."""
+    count = lambda kind: F.size(F.filter("sure", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    return find_secrets(read_table(spark, "documents", root=tables).select("doc_id", "text")).select(
+        "doc.doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        F.sha2(describe("sure"), 256).alias("base_sha256"), describe("spans").alias("spans"))
+
+
+def chat_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every maximal logged conversation as one text."""
+    return format_chats(read_table(spark, "conversations", root=tables))
