@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.chats import format_chats
 from skyledger.llm.encoding import encode_texts
+from skyledger.llm.leaks import find_leaks
 from skyledger.llm.quality import judge_documents
 from skyledger.llm.scoring import score_texts
 from skyledger.llm.secrets import KINDS, describe, find_secrets
+from skyledger.llm.similar import group_similar
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.warc import archive_pages
 from skyledger.sources.tables import read_table
@@ -54,3 +56,13 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def chat_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Every maximal logged conversation as one text."""
     return format_chats(read_table(spark, "conversations", root=tables))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark question, with the question and how much of it."""
+    return find_leaks(read_table(spark, "documents", root=tables), read_table(spark, "benchmark", root=tables))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return group_similar(read_table(spark, "documents", root=tables))

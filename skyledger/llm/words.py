@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 15
 LONG_RANGE = 2_048
 WORD_BYTES = np.ones(256, np.uint8)
 WORD_BYTES[[32, 9, 10, 11, 12, 13]] = 0
@@ -50,7 +51,7 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[in
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     i = 0
     while i < n:
-        j = min(n, max(i + 1, int(np.searchsorted(offs, offs[i] + budget, "right")) - 1))
+        j = min(n, i + SLICE_ROWS, max(i + 1, int(np.searchsorted(offs, offs[i] + budget, "right")) - 1))
         yield i, raw[offs[i]:offs[j]], offs[i:j + 1] - offs[i]
         i = j
 
@@ -128,12 +129,17 @@ def shingles(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, n
     if not n:
         return words.row, hashes, np.arange(0)
     last = words.first[1:][words.row]
+    first = words.first[:-1][words.row]
     where = np.arange(n)
-    whole = where + size <= last
-    short = (where == words.first[:-1][words.row]) & ~whole
-    at = np.flatnonzero(whole | short)
-    stop = last[at]
-    out = mix(hashes[at], size)
+    padded = np.concatenate((hashes, np.zeros(size, np.uint64)))
+    out = padded[:n].copy()
     for k in range(1, size):
-        out = mix(out ^ np.where(at + k < stop, hashes[np.minimum(at + k, n - 1)], np.uint64(0)), k)
-    return words.row[at], out, at
+        out *= _M2
+        out += padded[k:k + n]
+    short = np.flatnonzero((where == first) & (last - first < size))
+    for i in short:
+        out[i] = mix(np.bitwise_xor.accumulate(mix(hashes[i:last[i]] + np.arange(last[i] - i, dtype=np.uint64)))[-1:])[0]
+    keep = where + size <= last
+    keep[short] = True
+    at = np.flatnonzero(keep)
+    return words.row[at], mix(out[at], size), at
