@@ -9,6 +9,7 @@ from skyledger.llm.chats import format_chats
 from skyledger.llm.encoding import encode_texts
 from skyledger.llm.leaks import find_leaks
 from skyledger.llm.quality import judge_documents
+from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.scoring import score_texts
 from skyledger.llm.secrets import KINDS, describe, find_secrets
 from skyledger.llm.similar import group_similar
@@ -66,3 +67,9 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return group_similar(read_table(spark, "documents", root=tables))
+
+
+def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document also occurs elsewhere, and the digest of what remains without it."""
+    left = remove_repeats(read_table(spark, "documents", root=tables))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -207,6 +207,15 @@ def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prints, links.unionByName(more)
 
 
+def grouped_prints(docs: DataFrame) -> DataFrame:
+    """Fingerprints with the ``group`` of each text, null where it has no shingles."""
+    prints, links = link_similar(docs)
+    edges = links.select(F.explode(F.array("a", "b")).alias("vertex"), F.col("b").alias("group"))
+    labels = min_label_components(edges).withColumnRenamed("vertex", "node")
+    group = F.when(F.col("n") > 0, F.coalesce("component", "node"))
+    return prints.join(labels, "node", "left").select("doc_id", "key", "n", group.alias("group"))
+
+
 def group_similar(docs: DataFrame) -> DataFrame:
     """The group of every document: (doc_id, n_shingles, component_id), one row per input row.
 
@@ -218,12 +227,26 @@ def group_similar(docs: DataFrame) -> DataFrame:
     other; repeated rows are in one group; other columns are ignored; an empty
     table gives an empty result.
     """
-    prints, links = link_similar(docs)
-    edges = links.select(F.explode(F.array("a", "b")).alias("vertex"), F.col("b").alias("group"))
-    labels = min_label_components(edges).withColumnRenamed("vertex", "node")
-    group = F.coalesce("component", "node")
-    placed = prints.filter("n > 0").join(labels, "node", "left").select("doc_id", "n", group.alias("group"))
-    smallest = materialize(placed.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-    alone = prints.filter("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return placed.join(smallest, "group").select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(
-        alone)
+    placed = grouped_prints(docs)
+    smallest = materialize(placed.filter("group is not null").groupBy("group").agg(
+        F.min("doc_id").alias("component_id")))
+    return placed.join(smallest, "group", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` from each group, that with the smallest ``doc_id``, with all its columns.
+
+    Texts without words are in no group and all stay.
+    """
+    same = grouped_prints(docs).groupBy("group", "doc_id", "key").agg(F.count(F.lit(1)).alias("copies"))
+    first = same.filter("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "copies")).alias("f")).select("f.*")
+    others = same.filter("group is null").select("doc_id", "key", F.lit(1).cast("long").alias("copies"))
+    kept = materialize(first.select("doc_id", "key", "copies").unionByName(others))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("key"))
+    rows = rows.join(kept.withColumnRenamed("key", "kept"), (F.col("key") == F.col("kept")) & F.col("doc.doc_id")
+                     .eqNullSafe(F.col("doc_id")))
+    single = rows.filter("copies = 1").select("doc")
+    return single.unionByName(rows.filter("copies > 1").dropDuplicates(["doc_id", "kept"]).select("doc")).select("doc.*")
