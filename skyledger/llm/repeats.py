@@ -155,11 +155,13 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                 new |= (np.arange(len(starts)) - np.repeat(run, np.diff([*run, len(starts)]))) % PERIOD == 0
                 run = np.flatnonzero(new)
                 size = np.diff([*run, len(starts)])
-                order = np.argsort(least[run], kind="stable")
-                run, size = run[order], size[order]
+                # Smallest names are all small numbers; mixed again, they spread evenly.
+                place = mix(least[run], 26)
+                order = np.argsort(place)
+                run, size, place = run[order], size[order], place[order]
                 columns = [c.astype(t) for c, t in zip((keys[first + text[run]], starts[run] - offsets[text[run]], size),
                                                        types[1:], strict=True)]
-                buckets, blocks = to_buckets(bits, least[run], *columns)
+                buckets, blocks = to_buckets(bits, place, *columns)
                 length = size + LENGTH - 1
                 ends = np.cumsum(length)
                 where = np.arange(ends[-1]) - np.repeat(ends - length - starts[run], length)
