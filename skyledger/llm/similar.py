@@ -7,8 +7,9 @@ entries make cheapest: where they are frequent, a longer prefix that must share
 more entries leaves fewer candidates.  Candidates are then compared exactly.
 
 Large groups of near copies would give candidates growing with the square of
-their size.  So every node is first compared with one node for each prefix
-entry, and pairs that are linked through the same one are never compared.
+their size.  So every node is first compared with ``FIRST_PARTNERS`` others that
+it shares entries with, which connects most of such a group.  Of the remaining
+candidates, all are compared that are not connected yet.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ MOST_MATCHES = 8
 COMPARE_COST = 8.0
 #: Entries this frequent are known to occur in many texts, and need not be brought together to find that out.
 FREQUENT = 1_000
+#: Candidates that every node is compared with before groups are formed; all others that matter follow.
+FIRST_PARTNERS = 12
 ENTRY = ("u8", "u8", "u4", "u4", "u1", "u1")
 
 
@@ -182,38 +185,40 @@ def _may_link(x: str, y: str) -> F.Column:
     return (F.col(f"{x}.at") <= F.col(f"{x}.n") - need + least) & (F.col(f"{y}.at") <= F.col(f"{y}.n") - need + least)
 
 
-def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fingerprints of all documents, and links (a, b) between nodes that connect all similar ones."""
-    prints = materialize(fingerprints(docs))
-    entries = materialize(shared_entries(docs))
-    hubs = entries.groupBy("token").agg(F.min(F.struct("node", "n", "at", "matches")).alias("y"))
-    near = entries.select("token", F.struct("node", "n", "at", "matches").alias("x")).join(hubs, "token").filter(
-        (F.col("x.node") != F.col("y.node")) & _may_link("x", "y"))
-    tried = materialize(near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = similar_pairs(tried, docs, prints)
-
-    hub = materialize(links.groupBy("a").agg(F.min("b").alias("hub")).withColumnRenamed("a", "node"))
-    placed = entries.join(hub, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
-    split = placed.groupBy("token").agg(F.min("hub").alias("lo"), F.max("hub").alias("hi")).filter("lo < hi")
-    placed = materialize(placed.join(split.select("token"), "token", "left_semi"))
-    side = lambda name: placed.select("token", "hub", F.struct("node", "n", "at", "matches").alias(name))
-    x, y = side("x"), side("y").withColumnRenamed("hub", "other")
-    rest = x.join(y, "token").filter((F.col("hub") < F.col("other")) & _may_link("x", "y"))
-    rest = rest.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
-        F.count(F.lit(1)).alias("common"), F.min(F.least("x.matches", "y.matches")).alias("least")
-    ).filter("common >= least").select("a", "b")
-    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = similar_pairs(materialize(rest.join(known, ["a", "b"], "left_anti")), docs, prints)
-    return prints, links.unionByName(more)
+def _components(links: DataFrame) -> DataFrame:
+    """(node, component) for nodes in links (a, b)."""
+    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("group"))
+    return min_label_components(edges, vertex="node")
 
 
 def grouped_prints(docs: DataFrame) -> DataFrame:
     """Fingerprints with the ``group`` of each text, null where it has no shingles."""
-    prints, links = link_similar(docs)
-    edges = links.select(F.explode(F.array("a", "b")).alias("vertex"), F.col("b").alias("group"))
-    labels = min_label_components(edges).withColumnRenamed("vertex", "node")
-    group = F.when(F.col("n") > 0, F.coalesce("component", "node"))
-    return prints.join(labels, "node", "left").select("doc_id", "key", "n", group.alias("group"))
+    prints = materialize(fingerprints(docs))
+    entries = materialize(shared_entries(docs))
+    # A different partner for each entry; which one depends on both, so a group's members do not all meet the same.
+    partner = F.min(F.struct(F.xxhash64("token", "node").alias("order"), "node", "n", "at", "matches")).alias("y")
+    near = entries.select("token", F.struct("node", "n", "at", "matches").alias("x")).join(
+        entries.groupBy("token").agg(partner), "token").filter(
+        (F.col("x.node") != F.col("y.node")) & _may_link("x", "y"))
+    first = F.slice(F.array_sort(F.collect_set(F.struct("y.order", "y.node"))), 1, FIRST_PARTNERS)
+    tried = near.groupBy(F.col("x.node").alias("a")).agg(first.alias("b")).select("a", F.explode("b.node").alias("b"))
+    placed = _components(similar_pairs(materialize(tried.distinct()), docs, prints))
+
+    group = F.coalesce("component", "node")
+    sides = entries.join(placed, "node", "left").withColumn("group", group)
+    split = sides.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
+    sides = materialize(sides.join(split.select("token"), "token", "left_semi"))
+    side = lambda name: sides.select("token", F.struct("group", "node", "n", "at", "matches").alias(name))
+    rest = side("x").join(side("y"), "token").filter((F.col("x.group") < F.col("y.group")) & _may_link("x", "y"))
+    rest = rest.groupBy("x.node", "y.node", "x.group", "y.group").agg(
+        F.count(F.lit(1)).alias("common"), F.min(F.least("x.matches", "y.matches")).alias("least")
+    ).toDF("a", "b", "group_a", "group_b", "common", "least").filter("common >= least")
+    rest = materialize(rest.drop("common", "least"))
+    more = similar_pairs(rest.select("a", "b"), docs, prints).join(rest, ["a", "b"]).select(
+        F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+    joined = _components(more).select(F.col("node").alias("group"), F.col("component").alias("joined"))
+    found = prints.join(placed, "node", "left").withColumn("group", F.when(F.col("n") > 0, group))
+    return found.join(joined, "group", "left").select("doc_id", "key", "n", F.coalesce("joined", "group").alias("group"))
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
