@@ -49,25 +49,25 @@ def _names(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return hash_ranges(data, at, np.full(len(at), TUPLE))
 
 
-def _rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``TUPLE`` and the ``LENGTH`` bytes from every position, each joined from shorter ones."""
+def _rolling(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` bytes, ``TUPLE`` or ``LENGTH``, from every position, each joined from shorter ones."""
     padded = np.concatenate((data, np.zeros(LENGTH + 8, np.uint8)))
     eight = mix(np.ndarray((len(data) + LENGTH,), "<u8", padded, strides=(1,)).copy(), 21)
     known = {8: eight}
 
     def join(a: int, b: int) -> None:
-        """The first ``a`` bytes, then ``b`` more that end at the new length and may overlap them."""
+        """Hashes of ``a`` bytes and the ``b`` that follow them."""
         first, second = known[a], known[b]
         end = len(data) + LENGTH - (a + b)
         known[a + b] = mix(first[:max(end, 0)] * np.uint64(0x9E3779B97F4A7C15) + second[a:a + max(end, 0)], a + b)
 
-    for a in (8, 16, 32, 64):
+    for a in (8, 16, 32):
         join(a, a)
-    join(128, 64)
-    whole = mix(known[192][:len(data)] + mix(eight[192:192 + len(data)], 22), 23) if len(data) else eight[:0]
-    # The last eight bytes of a tuple overlap those before them.
-    short = mix(known[64][:len(data)] + mix(eight[TUPLE - 8:TUPLE - 8 + len(data)], 24), 25)
-    return short, whole
+    if size == LENGTH:
+        join(64, 64)
+        join(128, 64)
+    # The last eight bytes may overlap those before them.
+    return mix(known[192 if size == LENGTH else 64][:len(data)] + mix(eight[size - 8:size - 8 + len(data)], 22), 23)
 
 
 def repeated_names(texts: DataFrame, limit: int = FILTER_BYTES) -> NgramFilter:
@@ -142,7 +142,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                 starts = _in_reach(names.value, data, offsets)
                 if not len(starts):
                     continue
-                least, width = _rolling(data)[0], 1
+                least, width = _rolling(data, TUPLE), 1
                 while 2 * width <= PERIOD:
                     least = np.minimum(least, np.concatenate((least[width:], least[len(least) - width:])))[:len(data)]
                     width *= 2
@@ -181,7 +181,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         length = size + LENGTH - 1
         run = np.repeat(np.arange(len(size)), size)
         offset = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
-        suffix = _rolling(data)[1][(np.cumsum(length) - length)[run] + offset]
+        suffix = _rolling(data, LENGTH)[(np.cumsum(length) - length)[run] + offset]
         order = np.argsort(suffix)
         same = suffix[order][1:] == suffix[order][:-1]
         found = np.zeros(len(run), bool)
