@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as a duration: hours, minutes 00-59, optional seconds 00-59.
-DURATION_PATTERN = r"^([0-9]+):([0-5][0-9])(:[0-5][0-9])?$"
+DURATION_PATTERN = r"^([0-9]+):([0-5][0-9])(:[0-5][0-9])?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -18,8 +18,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(col), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind (spaces, tabs, newlines, wide spaces)."""
+    return F.regexp_replace(_col(col), r"(?U)^\s+|\s+\z", "")
 
 
 def canonical_fare(col: Column | str, other: str | None = "Other") -> Column:
@@ -42,7 +42,7 @@ def normal_seat(col: Column | str) -> Column:
 
 def name_normal_form(col: Column | str) -> Column:
     """Upper-cased NFC form of a name with runs of white space collapsed and ends trimmed."""
-    return F.upper(F.regexp_replace(strip_ws(_nfc(_col(col))), r"\s+", " "))
+    return F.upper(F.regexp_replace(strip_ws(_nfc(_col(col))), r"(?U)\s+", " "))
 
 
 def _nfc(c: Column) -> Column:

@@ -196,14 +196,14 @@ def flight_status_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_flights(spark: SparkSession, root: str) -> DataFrame:
-    """Flag every flight; invalid ones also go to ``<output_root>/flights_quarantine``."""
+    """Flag every flight; invalid ones also go, as whole rows with their reasons, to ``<output_root>/flights_quarantine``."""
     from skyledger.plans import quality
     from skyledger.sources.sinks import replace_table
 
     t = tables(spark, root)
-    checked = quality.validate_flights(t.flights, t.aircrafts)
-    replace_table(checked.filter(~checked["valid"]).drop("valid"), f"{output_root(spark)}/flights_quarantine")
-    return checked
+    checked = quality.check_flights(t.flights, t.aircrafts)
+    replace_table(quality.quarantine_rows(checked), f"{output_root(spark)}/flights_quarantine")
+    return checked.select("flight_id", "valid", "reasons")
 
 
 def validate_ticket_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -436,7 +436,7 @@ def earliest_arrival_from_origin(spark: SparkSession, root: str) -> DataFrame:
 
 # Version of the stream jobs' state and table layout.  A change of a stream's query shape bumps it,
 # so a restart never resumes from a checkpoint written by a different query.
-STREAM_LAYOUT = 3
+STREAM_LAYOUT = 4
 
 
 def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:

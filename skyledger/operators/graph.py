@@ -9,7 +9,7 @@ keep short plans and survive lost executors.
 
 from __future__ import annotations
 
-import math
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +99,7 @@ def strongly_connected(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             max_rounds: int | None = None, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """PageRank with dangling mass spread evenly, by power iteration.
 
     ``edges`` has distinct (src, dst); ``vertices`` has ``vertex``.  Each round
@@ -107,18 +107,17 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
     subquery.  Every ``check_every`` rounds the largest relative change of any
     rank is measured and the loop stops once it is below ``tol``; the distance
     to the fixed point is then at most ``damping / (1 - damping)`` times that,
-    relative to each rank, whatever the graph size.  ``max_rounds`` defaults to
-    the number of rounds after which ``damping ** rounds`` alone is below
-    ``tol * 1e-4``.  Returns (vertex, rank) with ranks summing to 1.
+    relative to each rank, whatever the graph size.  Each round shrinks the
+    distance by ``damping``, so the loop ends.  Returns (vertex, rank) with
+    ranks summing to 1.
     """
-    rounds = max_rounds or int(math.ceil(math.log(tol * 1e-4) / math.log(damping)))
     v = materialize(vertices.select("vertex").distinct())
     n = v.agg(F.count(F.lit(1)).cast("double")).scalar()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("deg"))
     weighted = materialize(edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
     dangling = materialize(v.join(out_deg, F.col("vertex") == F.col("src"), "left_anti").select("vertex"))
     ranks = materialize(v.withColumn("rank", F.lit(1.0) / n))
-    for i in range(1, rounds + 1):
+    for i in itertools.count(1):
         dangling_mass = ranks.join(dangling, "vertex", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         inflow = ranks.join(weighted, F.col("vertex") == F.col("src")).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("inflow")
@@ -135,4 +134,3 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tol:
             if change is None or change < tol:
                 return new
         ranks = new
-    return ranks

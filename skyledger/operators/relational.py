@@ -54,6 +54,6 @@ def not_in_filter(left: DataFrame, left_col: str, right: DataFrame, right_col: s
     stats = right.agg(F.count(F.lit(1)).alias("n"), F.count(right_col).alias("nn"))
     n_rows = stats.select("n").scalar()
     n_nonnull = stats.select("nn").scalar()
-    keys = right.filter(F.col(right_col).isNotNull()).select(F.col(right_col).alias("__k")).distinct()
+    keys = right.filter(F.col(right_col).isNotNull()).select(F.col(right_col).alias("__k"))
     anti = left.join(keys, F.col(left_col) == F.col("__k"), "left_anti")
     return anti.filter((n_rows == 0) | ((n_rows == n_nonnull) & F.col(left_col).isNotNull()))

@@ -348,7 +348,7 @@ WITH per_flight AS (SELECT flight_id, count(*) AS segments FROM ticket_flights G
      days AS (SELECT flight_id, flight_no, {local_date_sql('scheduled_departure')} AS day FROM flights),
      hist AS (SELECT d.flight_no, d.day, coalesce(sum(p.segments), 0) AS segments
               FROM days d LEFT JOIN per_flight p ON p.flight_id = d.flight_id
-              WHERE d.day >= DATE '2016-08-23' AND d.day <= DATE '2016-10-18' GROUP BY 1, 2),
+              WHERE d.day <= DATE '2016-10-18' GROUP BY 1, 2),
      prof AS (SELECT flight_no, dayofweek(day) AS wd, avg(segments) AS f FROM hist GROUP BY 1, 2),
      hz AS (SELECT DATE '2016-10-19' + CAST(i AS INTEGER) AS day FROM range(14) t(i))
 SELECT prof.flight_no, hz.day, prof.f AS forecast_segments FROM prof JOIN hz ON dayofweek(hz.day) = prof.wd

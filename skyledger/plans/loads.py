@@ -108,15 +108,27 @@ def conform(df: DataFrame, table: str, schema: StructType | None = None) -> Data
     return df.select(cols)
 
 
+def check_values(df: DataFrame, table: str) -> None:
+    """Raise ``SchemaError`` if a value of ``df`` does not fit its declared type; reads only columns of another type."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    for want in declared_schema(table).fields:
+        if have[want.name] != want.dataType:
+            lost = F.col(want.name).isNotNull() & F.col(want.name).try_cast(want.dataType).isNull()
+            if not df.filter(lost).isEmpty():
+                raise SchemaError(f"table {table!r} column {want.name!r} has values that are no {want.dataType.simpleString()}")
+
+
 def load_report_inputs(sources: dict[str, DataFrame], target_root: str, fmt: str = "parquet",
                        names=REPORT_INPUTS) -> DataFrame:
-    """Check every source against its declared schema, then replace each warehouse copy.
+    """Check every source's columns and values against its declared schema, then replace each warehouse copy.
 
     Returns one row per table: ``table_name`` and ``rows`` written, counted
     from the written tables (Parquet footers, not a second pass over the data).
     """
     conformed = {name: conform(sources[name], name) for name in names}
     spark = next(iter(conformed.values())).sparkSession
+    for name in names:
+        check_values(sources[name], name)
     for name, df in conformed.items():
         replace_table(df, f"{target_root.rstrip('/')}/{name}", fmt=fmt, atomic=False)
     counts = [

@@ -2,8 +2,9 @@
 
 Reasons are built as an array of check names in a fixed order (NULLs removed),
 all inside one projection, so checking stays in generated code.  Lookups of
-keys in other tables are joins against their distinct keys; a key held by a
-large share of rows is handled by adaptive execution's skew-join splitting.
+keys in other tables are joins against their unique keys as they are; with no
+aggregate on that side, adaptive execution can split a key that a large share
+of rows has.
 """
 
 from __future__ import annotations
@@ -25,15 +26,16 @@ def reasons(checks: list[tuple[str, Column]]) -> Column:
 
 
 def _exists(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    present = keys.select(F.col(key).alias(f"__{flag}_k")).filter(F.col(f"__{flag}_k").isNotNull()).distinct()
+    """``df`` with ``flag``: whether its ``key`` is in ``keys``, where no key may occur twice."""
+    present = keys.select(F.col(key).alias(f"__{flag}_k")).filter(F.col(f"__{flag}_k").isNotNull())
     joined = df.join(present, df[key] == present[f"__{flag}_k"], "left")
     return joined.withColumn(flag, F.col(f"__{flag}_k").isNotNull()).drop(f"__{flag}_k")
 
 
-def validate_flights(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
-    """Every flights row with ``valid`` and ``reasons`` (bad_status, bad_duration, unknown_aircraft,
+def check_flights(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """Every flights row, all its columns, with ``valid`` and ``reasons`` (bad_status, bad_duration, unknown_aircraft,
     missing_arrival, bad_schedule, in that order)."""
-    checked = _exists(flights, F.broadcast(aircrafts.select("aircraft_code")), "aircraft_code", "__known")
+    checked = _exists(flights, aircrafts, "aircraft_code", "__known")
     status = F.col("status")
     checks = [
         ("bad_status", status.isNull() | ~status.isin(*FLIGHT_STATUSES)),
@@ -44,7 +46,12 @@ def validate_flights(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
         ("bad_schedule", F.coalesce(~(F.col("scheduled_arrival") > F.col("scheduled_departure")), F.lit(True))),
     ]
     r = reasons([(n, F.coalesce(c, F.lit(False))) for n, c in checks])
-    return checked.select("flight_id", (F.size(r) == 0).alias("valid"), r.alias("reasons"))
+    return checked.select(*flights.columns, (F.size(r) == 0).alias("valid"), r.alias("reasons"))
+
+
+def validate_flights(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """(flight_id, valid, reasons) of every flights row."""
+    return check_flights(flights, aircrafts).select("flight_id", "valid", "reasons")
 
 
 def validate_ticket_flights(ticket_flights: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.durations import format_hms
 from skyledger.functions.localtime import DEFAULT_OFFSET
-from skyledger.plans.loads import PARTITION_COLUMN, read_by_date, with_departure_date, write_by_date
+from skyledger.plans.loads import PARTITION_COLUMN, read_by_date, with_departure_date
 from skyledger.sources.sinks import materialize, read_back, replace_partitions
 
 # Instant of the flights snapshot: the feed carries every change after it.
@@ -112,8 +112,8 @@ def apply_updates_to_date_partitions(target: str, updates: DataFrame, offset: st
     A partition is touched when it holds a flight whose row changes or gains
     or loses a flight.  Touched partitions are recomputed whole and written
     with dynamic partition overwrite, so every other partition keeps its files.
-    When a touched partition ends up with no flight at all, a partition
-    overwrite cannot empty it, so the whole table is rewritten instead.
+    A touched partition that ends up with no flight is overwritten with an
+    empty one, after the others, so a run that stopped can be repeated.
     Returns the table read back.
     """
     spark = updates.sparkSession
@@ -137,8 +137,10 @@ def apply_updates_to_date_partitions(target: str, updates: DataFrame, offset: st
     snapshot = materialize(rows.join(touched, rows[PARTITION_COLUMN].eqNullSafe(touched["d"]), "left_semi"))
     present = snapshot.select(F.col(PARTITION_COLUMN).alias("__present")).distinct()
     emptied = touched.join(present, touched["d"].eqNullSafe(present["__present"]), "left_anti")
-    if emptied.isEmpty():
-        replace_partitions(snapshot.hint("rebalance", PARTITION_COLUMN), target, [PARTITION_COLUMN], fmt)
-    else:
-        write_by_date(materialize(rows), target, fmt)
+    replace_partitions(snapshot.hint("rebalance", PARTITION_COLUMN), target, [PARTITION_COLUMN], fmt)
+    # At most as many as there are days in the calendar.
+    for (day,) in emptied.collect():
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        snapshot.select(*base_cols).limit(0).write.mode("overwrite").format(fmt).save(
+            f"{target.rstrip('/')}/{PARTITION_COLUMN}={name}")
     return read_by_date(spark, target, current.select(*base_cols).schema, fmt)

@@ -26,18 +26,17 @@ from skyledger.streaming.runtime import BatchTable, read_files, run, start
 
 FEED_SCHEMA = declared_schema("flight_updates")
 
-# Copies of an update share received_at and arrive next to each other in receipt
-# order, so state for duplicate detection only needs to cover a short horizon.
-DEDUPE_HORIZON = "1 day"
-
-
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_files(spark, source, FEED_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
 def distinct_feed(stream: DataFrame) -> DataFrame:
-    """The feed with repeated update_ids dropped, across micro-batches and restarts."""
-    return stream.withWatermark("received_at", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(["update_id"])
+    """Updates with repeated update_ids dropped, across micro-batches and restarts, in whatever order they land.
+
+    The ids seen stay in state, as a watermark would drop updates that land long
+    after others; filter the stream first where only some updates matter.
+    """
+    return stream.dropDuplicates(["update_id"])
 
 
 def dedupe_updates(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -52,9 +51,9 @@ def late_update_alerts(spark: SparkSession, source: str, target: str, checkpoint
                        max_files_per_trigger: int | None = None, **trigger) -> None:
     """Append one alert per distinct update received more than ``late_minutes`` after it happened."""
     lateness = minutes_between("changed_at", "received_at")
-    alerts = distinct_feed(feed_stream(spark, source, max_files_per_trigger)).filter(
-        (F.unix_micros("received_at") - F.unix_micros("changed_at")) > F.lit(late_minutes * 60_000_000)
-    ).select("update_id", "flight_id", "status", lateness.alias("lateness_minutes"))
+    late = feed_stream(spark, source, max_files_per_trigger).filter(
+        (F.unix_micros("received_at") - F.unix_micros("changed_at")) > F.lit(late_minutes * 60_000_000))
+    alerts = distinct_feed(late).select("update_id", "flight_id", "status", lateness.alias("lateness_minutes"))
     writer = alerts.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     run(start(writer.outputMode("append"), **trigger))
 
