@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import block_rows, bucket_bits, to_buckets, unpack_all
@@ -39,6 +39,8 @@ COMPARE_COST = 8.0
 FREQUENT = 1_000
 #: Candidates that every node is compared with before groups are formed; all others that matter follow.
 FIRST_PARTNERS = 12
+#: Candidates between two groups that are compared before the others.
+FIRST_PAIRS = 64
 ENTRY = ("u8", "u8", "u4", "u4", "u1", "u1")
 
 
@@ -213,10 +215,23 @@ def grouped_prints(docs: DataFrame) -> DataFrame:
     rest = rest.groupBy("x.node", "y.node", "x.group", "y.group").agg(
         F.count(F.lit(1)).alias("common"), F.min(F.least("x.matches", "y.matches")).alias("least")
     ).toDF("a", "b", "group_a", "group_b", "common", "least").filter("common >= least")
-    rest = materialize(rest.drop("common", "least"))
-    more = similar_pairs(rest.select("a", "b"), docs, prints).join(rest, ["a", "b"]).select(
-        F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
-    joined = _components(more).select(F.col("node").alias("group"), F.col("component").alias("joined"))
+    # One link joins two groups, so some candidates of each two groups come first, and the others where none linked.
+    turn = F.row_number().over(Window.partitionBy("group_a", "group_b").orderBy(F.xxhash64("a", "b")))
+    rest = materialize(rest.drop("common", "least").withColumn("turn", turn))
+
+    def linked_groups(pairs: DataFrame) -> DataFrame:
+        return similar_pairs(pairs.select("a", "b"), docs, prints).join(pairs, ["a", "b"]).select(
+            F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+
+    between = linked_groups(rest.filter(F.col("turn") <= FIRST_PAIRS))
+    joined = _components(between)
+    name = lambda side: joined.select(F.col("node").alias(f"group_{side}"), F.col("component").alias(f"joined_{side}"))
+    apart = F.coalesce("joined_a", "group_a") != F.coalesce("joined_b", "group_b")
+    others = materialize(rest.filter(F.col("turn") > FIRST_PAIRS).join(name("a"), "group_a", "left").join(
+        name("b"), "group_b", "left").filter(apart).select("a", "b", "group_a", "group_b"))
+    if not others.isEmpty():
+        joined = _components(materialize(between.unionByName(linked_groups(others))))
+    joined = joined.select(F.col("node").alias("group"), F.col("component").alias("joined"))
     found = prints.join(placed, "node", "left").withColumn("group", F.when(F.col("n") > 0, group))
     return found.join(joined, "group", "left").select("doc_id", "key", "n", F.coalesce("joined", "group").alias("group"))
 
