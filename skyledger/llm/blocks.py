@@ -42,12 +42,16 @@ def unpack_all(blocks: Iterable[bytes], types: Iterable[str]) -> list[np.ndarray
     return [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.empty(0, t) for t in types]
 
 
-def to_buckets(bits: int, keys: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """Bucket numbers and their blocks for keys in ascending order, each with its row of the other columns."""
+def to_buckets(bits: int, keys: np.ndarray, *columns: np.ndarray, keep: bool = True) -> tuple[list[int], list[bytes]]:
+    """Bucket numbers and their blocks for keys in ascending order, each with its row of the other columns.
+
+    Without ``keep`` the blocks hold the other columns only.
+    """
+    held = (keys, *columns) if keep else columns
     edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
     edges = np.append(edges, len(keys))
     used = np.flatnonzero(np.diff(edges))
-    return used.tolist(), [pack(*(c[edges[b]:edges[b + 1]] for c in (keys, *columns))) for b in used]
+    return used.tolist(), [pack(*(c[edges[b]:edges[b + 1]] for c in held)) for b in used]
 
 
 def block_rows(buckets: list[int], blocks: list[bytes]) -> pa.RecordBatch:

@@ -7,8 +7,8 @@ entries make cheapest: where they are frequent, a longer prefix that must share
 more entries leaves fewer candidates.  Candidates are then compared exactly.
 
 Large groups of near copies would give candidates growing with the square of
-their size.  So every node is first compared with ``FIRST_PARTNERS`` others that
-it shares entries with, which connects most of such a group.  Of the remaining
+their size.  So every node is first compared with a few others that it shares
+entries with, some of them central to their group, which connects most of it.  Of the remaining
 candidates, all are compared that are not connected yet.
 """
 
@@ -39,6 +39,8 @@ COMPARE_COST = 8.0
 FREQUENT = 1_000
 #: Candidates that every node is compared with before groups are formed; all others that matter follow.
 FIRST_PARTNERS = 12
+#: As many more, chosen for having few edits of their own.
+FIRST_CENTRES = 4
 #: Candidates between two groups that are compared before the others.
 FIRST_PAIRS = 64
 ENTRY = ("u8", "u8", "u4", "u4", "u1", "u1")
@@ -126,10 +128,10 @@ def shared_entries(docs: DataFrame) -> DataFrame:
                 once[1:] = (bucket[order][1:] != bucket[order][:-1]) | (node[order][1:] != node[order][:-1])
                 order = order[once]
                 columns = [c[order].astype(t) for c, t in zip((token, node, *rest), ENTRY, strict=True)]
-                yield block_rows(*to_buckets(bits, bucket[order], *columns))
+                yield block_rows(*to_buckets(bits, bucket[order], *columns, keep=False))
 
     def shared(key: tuple, blocks: pa.Table) -> pa.Table:
-        _, token, node, n, at, matches, frequent = unpack_all(blocks.column("block").to_pylist(), ("u8", *ENTRY))
+        token, node, n, at, matches, frequent = unpack_all(blocks.column("block").to_pylist(), ENTRY)
         order = np.lexsort((node, token))
         token, node, frequent = token[order], node[order], frequent[order] > 0
         same = token[1:] == token[:-1]
@@ -187,6 +189,25 @@ def _may_link(x: str, y: str) -> F.Column:
     return (F.col(f"{x}.at") <= F.col(f"{x}.n") - need + least) & (F.col(f"{y}.at") <= F.col(f"{y}.n") - need + least)
 
 
+def _groups_may_link(sides: DataFrame) -> DataFrame:
+    """(token, group_a, group_b) for what groups have in common that may hold a link, each group met as a whole.
+
+    A group stands for all its texts by the best that any of them could do, so no link is lost.
+    """
+    share = SHARE[0] / sum(SHARE)
+    whole = sides.groupBy("token", "group").agg(
+        F.max((1 - share) * F.col("n") - F.col("at")).alias("reach"), F.min("n").alias("n"),
+        F.min("matches").alias("fewest"), F.max("matches").alias("most"))
+    side = lambda name: whole.select("token", F.struct("group", "reach", "n", "fewest", "most").alias(name))
+    reaches = lambda x, y: (F.col(f"{x}.reach") - share * F.col(f"{y}.n") + F.least("x.most", "y.most")) > -1e-3
+    met = materialize(side("x").join(side("y"), "token").filter(
+        (F.col("x.group") < F.col("y.group")) & reaches("x", "y") & reaches("y", "x")).select(
+        "token", F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b"),
+        F.least("x.fewest", "y.fewest").alias("fewest")))
+    enough = met.groupBy("group_a", "group_b").agg(F.count(F.lit(1)).alias("common"), F.min("fewest").alias("fewest"))
+    return met.drop("fewest").join(enough.filter("common >= fewest"), ["group_a", "group_b"], "left_semi")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """(node, component) for nodes in links (a, b)."""
     edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("group"))
@@ -199,21 +220,31 @@ def grouped_prints(docs: DataFrame) -> DataFrame:
     entries = materialize(shared_entries(docs))
     # A different partner for each entry; which one depends on both, so a group's members do not all meet the same.
     partner = F.min(F.struct(F.xxhash64("token", "node").alias("order"), "node", "n", "at", "matches")).alias("y")
+    # The text with the fewest rarer entries has the fewest edits of its own, and most of its group is similar to it.
+    centre = F.min(F.struct((F.col("at") / F.col("n")).alias("order"), "node", "n", "at", "matches")).alias("z")
     near = entries.select("token", F.struct("node", "n", "at", "matches").alias("x")).join(
-        entries.groupBy("token").agg(partner), "token").filter(
-        (F.col("x.node") != F.col("y.node")) & _may_link("x", "y"))
-    first = F.slice(F.array_sort(F.collect_set(F.struct("y.order", "y.node"))), 1, FIRST_PARTNERS)
-    tried = near.groupBy(F.col("x.node").alias("a")).agg(first.alias("b")).select("a", F.explode("b.node").alias("b"))
+        entries.groupBy("token").agg(partner, centre), "token")
+    first = lambda y, most, rising: F.slice(F.array_distinct(F.sort_array(F.collect_set(F.when(
+        (F.col("x.node") != F.col(f"{y}.node")) & _may_link("x", y), F.struct(f"{y}.order", f"{y}.node"))), rising)["node"]),
+        1, most)
+    # The last entries of a prefix are those that most of a group has, so their centres come first.
+    tried = near.groupBy(F.col("x.node").alias("node")).agg(
+        F.concat(first("y", FIRST_PARTNERS, True), first("z", FIRST_CENTRES, False)).alias("others"))
+    tried = tried.select("node", F.explode("others").alias("other")).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
     placed = _components(similar_pairs(materialize(tried.distinct()), docs, prints))
 
     group = F.coalesce("component", "node")
     sides = entries.join(placed, "node", "left").withColumn("group", group)
     split = sides.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
     sides = materialize(sides.join(split.select("token"), "token", "left_semi"))
-    side = lambda name: sides.select("token", F.struct("group", "node", "n", "at", "matches").alias(name))
-    rest = side("x").join(side("y"), "token").filter((F.col("x.group") < F.col("y.group")) & _may_link("x", "y"))
-    rest = rest.groupBy("x.node", "y.node", "x.group", "y.group").agg(
-        F.count(F.lit(1)).alias("common"), F.min(F.least("x.matches", "y.matches")).alias("least")
+    side = lambda name: sides.select("token", F.col("group").alias(f"group_{name}"),
+                                     F.struct("node", "n", "at", "matches").alias(name))
+    # A group is named by its smallest node, so ``b`` is mostly the smaller one; its texts come first to keep rows few.
+    rest = _groups_may_link(sides).join(side("b"), ["token", "group_b"]).join(
+        side("a"), ["token", "group_a"]).filter(_may_link("a", "b"))
+    rest = rest.groupBy("a.node", "b.node", "group_a", "group_b").agg(
+        F.count(F.lit(1)).alias("common"), F.min(F.least("a.matches", "b.matches")).alias("least")
     ).toDF("a", "b", "group_a", "group_b", "common", "least").filter("common >= least")
     # One link joins two groups, so some candidates of each two groups come first, and the others where none linked.
     turn = F.row_number().over(Window.partitionBy("group_a", "group_b").orderBy(F.xxhash64("a", "b")))
