@@ -7,8 +7,8 @@ probes level after level until one is missing, which gives the count to within a
 factor of two in little memory, and never less than its level.  Pairs seen once
 are left out; the words alone stand for them.  Filters are limited to
 ``FILTER_BYTES``, so that every worker can hold one: where a corpus has more
-n-grams than fit, the least frequent counts are left out of the filter, by a
-threshold taken from the counts of the whole corpus.
+n-grams than fit, the filter keeps the frequent ones, by a threshold taken from
+the counts of the whole corpus, and the counts of all others are joined.
 """
 
 from __future__ import annotations
@@ -106,6 +106,8 @@ class NgramFilter:
     words: np.ndarray
     edges: np.ndarray
     bits: int
+    #: Keys with no more levels than this were not entered.
+    least: int = 0
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """Levels entered for each key: 0 where it is unknown, k + 1 for counts from 2**k."""
@@ -119,6 +121,7 @@ class NgramFilter:
             if not len(live):
                 break
             out[live] = level + 1
+        out[out <= self.least] = 0
         return out
 
 
@@ -151,7 +154,57 @@ def build_filter(counts: DataFrame, limit: int = FILTER_BYTES) -> NgramFilter:
     rows = counts.select("n", "bucket", "block").groupBy("bucket").applyInArrow(build, "bucket int, part binary")
     parts = {r["bucket"]: np.frombuffer(r["part"], np.uint64) for r in rows.toLocalIterator()}
     words = [parts.get(b, np.zeros(1, np.uint64)) for b in range(1 << bits)]
-    return NgramFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]), bits)
+    return NgramFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]), bits, least)
+
+
+def _levels_below(counts: DataFrame, n: int, least: int) -> DataFrame:
+    """The n-grams that a filter from level ``least`` on leaves out, as (key, level); levels are a filter's."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for block in b.column(0).to_pylist():
+                keys, seen = unpack(block, ("u8", "u8"))
+                top = np.log2(seen).astype(int)
+                keep = (top < least) & (top >= n - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(top[keep] + 1)],
+                                                 ["key", "level"])
+
+    return counts.filter(F.col("n") == n).select("block").mapInArrow(run, "key long, level long")
+
+
+def _gain(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int) -> np.ndarray:
+    """What having seen a pair adds to the log10 probability of its second word, from the levels of all three."""
+    # Counts from 2**k to 2**(k + 1) - 1 are taken as 1.4 * 2**k, about their mean; 1 is exact.
+    size = np.concatenate(([0.0, 1.0], 1.4 * 2.0 ** np.arange(1, LEVELS)))
+    pair, before, word = size[np.minimum(np.minimum(pair, before), word)], size[before], size[word]
+    return np.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * pair / np.maximum(before, 1) * total / (word + 1))
+
+
+def _gains_below(scored: DataFrame, counts: DataFrame, least: int, total: int) -> DataFrame:
+    """Per row, the gains from pairs that the filter leaves out, as (row, gain).
+
+    ``pairs`` holds hashes whose last 12 bits are the levels of both words;
+    ``loose`` those with a word that the filter leaves out, too, and whose level
+    is joined first.
+    """
+    rare = _levels_below(counts, 1, least)
+    loose = scored.select("row", F.inline("loose"))
+    for side in ("before", "word"):
+        loose = loose.join(rare.select(F.col("key").alias(side), F.col("level").alias(f"{side}_level")), side, "left")
+    level = lambda side: F.coalesce(f"{side}_level", F.lit(0))
+    loose = loose.select("row", F.col("pair").bitwiseOR(level("before") * 64).bitwiseOR(level("word")).alias("pair"))
+    pairs = scored.select("row", F.explode("pairs").alias("pair")).unionByName(loose)
+    seen = _levels_below(counts, 2, least).select(F.col("key").bitwiseAND(F.lit(-4096)).alias("key"), "level")
+
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            pair, level = (b.column(i).to_numpy() for i in (1, 2))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(_gain(level, pair >> 6 & 63, pair & 63, total))],
+                                             ["row", "gain"])
+
+    found = pairs.withColumn("key", F.col("pair").bitwiseAND(F.lit(-4096))).join(seen, "key")
+    return found.select("row", "pair", "level").mapInArrow(gain, "row long, gain double").groupBy("row").agg(
+        F.sum("gain").alias("gain"))
 
 
 def shared_words(counts: DataFrame, most: int = SHARED_WORDS) -> tuple[np.ndarray, np.ndarray, int]:
@@ -180,7 +233,7 @@ def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = FILTER_BY
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score).  A token is a lower-cased word or the end of a text.  ``base_score``
     is the log10 probability under exact word counts with one added to each,
-    ``score`` that under words and pairs read from the filter.  A null or empty
+    ``score`` that under words and the sizes of the counts of pairs.  A null or empty
     text is its end alone; a null ``doc_id`` stays null; repeated rows count and
     are scored each; other columns are ignored; an empty table gives an empty
     result.
@@ -190,36 +243,44 @@ def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = FILTER_BY
     counts = count_ngrams(texts.filter(~F.col("held_out")))
     total, distinct = counts.filter("n = 1").agg(F.sum("total"), F.sum("size")).first()
     total, distinct = total or 0, distinct or 0
-    ngrams = spark.sparkContext.broadcast(build_filter(counts, filter_bytes))
+    ngrams = build_filter(counts, filter_bytes)
+    lowest = ngrams.least
+    ngrams = spark.sparkContext.broadcast(ngrams)
     known_words, known_counts, least = shared_words(counts, shared)
     table = spark.sparkContext.broadcast((known_words, known_counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ngrams.value
         keys, seen = table.value
-        # Counts from 2**k to 2**(k + 1) - 1 are taken as 1.4 * 2**k, about their mean; 1 is exact.
-        size = np.concatenate(([0.0, 1.0], 1.4 * 2.0 ** np.arange(1, LEVELS)))
         for b in batches:
             for first, rows, tokens, pairs, row in _tokens(b.column(1)):
                 part = b.slice(first, rows)
                 distinct_tokens, where = np.unique(tokens, return_inverse=True)
                 at = np.minimum(np.searchsorted(keys, distinct_tokens), max(len(keys) - 1, 0))
                 exact = np.where(keys[at] == distinct_tokens, seen[at], 0)[where] if len(keys) else 0 * where
-                word = size[found.level(distinct_tokens)][where]
-                before = np.concatenate(([size[found.level(np.array([END]))[0]]], word[:-1]))
-                pair = np.minimum(size[found.level(pairs)], before)
-                alone = (word + 1) / (total + distinct + 1)
-                weight = np.where(before > 0, PAIR_WEIGHT, 0)
-                p = weight * pair / np.maximum(before, 1) + (1 - weight) * alone
+                word = found.level(distinct_tokens)[where]
+                before = np.concatenate((found.level(np.array([END])), word[:-1]))
+                pair = found.level(pairs)
+                gain = _gain(pair, before, word, total + distinct + 1)
+                lists = lambda chosen, values, row=row, rows=rows: pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(row[chosen], np.arange(rows + 1)), pa.int32()), values)
                 other = exact == 0
-                rest = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(row[other], np.arange(rows + 1)), pa.int32()),
-                    pa.array(tokens[other].view(np.int64)))
+                missing = (pair == 0) & (lowest > 0)
+                loose = missing & ((before == 0) | (word == 0))
+                whole = missing & ~loose
+                packed = pairs & ~np.uint64(4095) | (before << 6 | word).astype(np.uint64)
+                # Where a word's level is known, the hash of the pair stands for it, which spreads evenly and joins nothing.
+                ends = [packed, np.where(before > 0, pairs, np.concatenate(([END], tokens[:-1]))),
+                        np.where(word > 0, pairs, tokens)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(np.bincount(row, minlength=rows)),
                      pa.array(np.bincount(row, exact > 0, rows).astype(np.int64)),
-                     pa.array(np.bincount(row, np.log10(exact + 1), rows)), pa.array(np.bincount(row, np.log10(p), rows)),
-                     rest], ["doc_id", "held_out", "n_tokens", "n_known", "known", "score", "rest"])
+                     pa.array(np.bincount(row, np.log10(exact + 1), rows)), pa.array(np.bincount(row, gain, rows)),
+                     lists(other, pa.array(tokens[other].view(np.int64))),
+                     lists(whole, pa.array(packed[whole].view(np.int64))),
+                     lists(loose, pa.StructArray.from_arrays([pa.array(e[loose].view(np.int64)) for e in ends],
+                                                             ["pair", "before", "word"]))],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "known", "gain", "rest", "pairs", "loose"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -230,13 +291,21 @@ def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = FILTER_BY
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(texts.mapInArrow(
-        score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, known double, score double, "
-               "rest array<long>").withColumn("row", F.monotonically_increasing_id()))
+        score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, known double, gain double, "
+               "rest array<long>, pairs array<long>, loose array<struct<pair: long, before: long, word: long>>"
+    ).withColumn("row", F.monotonically_increasing_id()))
     rare_words = counts.filter("n = 1").select("block").mapInArrow(rare, "word long, seen long")
     more = scored.select("row", F.explode("rest").alias("word")).join(rare_words, "word").groupBy("row").agg(
         F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more"))
-    return scored.join(more, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("known") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1)))
-        .alias("base_score"), "score")
+    result = scored.drop("rest", "pairs", "loose").join(more, "row", "left")
+    if lowest:
+        gains = _gains_below(scored, counts, lowest, total + distinct + 1)
+        result = result.join(gains.withColumnRenamed("gain", "more_gain"), "row", "left").withColumn(
+            "gain", F.col("gain") + F.coalesce("more_gain", F.lit(0.0)))
+    # A text's words and end are also what stands before its words and end, so as many of those are known.
+    return result.withColumns({
+        "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0)),
+        "base_score": F.col("known") + F.coalesce("more", F.lit(0.0))
+        - F.col("n_tokens") * float(np.log10(total + distinct + 1)),
+    }).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
+              (F.col("base_score") + F.col("n_known") * float(np.log10(1 - PAIR_WEIGHT)) + F.col("gain")).alias("score"))
