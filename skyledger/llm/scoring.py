@@ -4,11 +4,11 @@ Words and word pairs of the training texts are counted exactly, over all of
 them.  The filter keeps only the size of each count: an n-gram seen between 2**k
 and 2**(k + 1) - 1 times is entered once for each level from 0 to k.  A reader
 probes level after level until one is missing, which gives the count to within a
-factor of two in little memory, and never less than its level.  Pairs seen once
-are left out; the words alone stand for them.  Filters are limited to
-``FILTER_BYTES``, so that every worker can hold one: where a corpus has more
-n-grams than fit, the filter keeps the frequent ones, by a threshold taken from
-the counts of the whole corpus, and the counts of all others are joined.
+factor of two in little memory, and never less than its level.  Filters are
+limited to ``FILTER_BYTES``, so that every worker can hold one: where a corpus
+has more n-grams than fit, the filter keeps the frequent ones, by a threshold
+taken from the counts of the whole corpus, and the counts of all others are
+joined.
 """
 
 from __future__ import annotations
@@ -131,18 +131,17 @@ def build_filter(counts: DataFrame, limit: int = FILTER_BYTES) -> NgramFilter:
     reach = np.zeros((3, LEVELS + 1))
     for r in sums:
         reach[r["n"], :LEVELS] = r[1:]
-    # Entries if the lowest level kept is k for words and at least 1 for pairs: all levels up to each count.
-    entries = [sum(reach[n, lo:].sum() + lo * reach[n, lo] for n, lo in ((1, k), (2, max(k, 1))))
-               for k in range(LEVELS)]
+    # Entries if the lowest level kept is k: all levels up to each count.
+    entries = [reach[:, k:].sum() + k * reach[:, k].sum() for k in range(LEVELS)]
     least = next(k for k in range(LEVELS) if entries[k] * BITS_PER_ENTRY / 8 <= limit or k == LEVELS - 1)
     bits = int(counts.agg(F.max("bucket")).first()[0] or 0).bit_length()
 
     def build(key: tuple, blocks: pa.Table) -> pa.Table:
         entered = []
-        for n, block in zip(blocks.column("n").to_pylist(), blocks.column("block").to_pylist(), strict=True):
+        for block in blocks.column("block").to_pylist():
             keys, seen = unpack(block, ("u8", "u8"))
             top = np.log2(seen).astype(int)
-            keep = top >= max(least, n - 1)
+            keep = top >= least
             keys, top = keys[keep], top[keep]
             entered += [_spot(keys[top >= k], k) for k in range(int(top.max(initial=-1)) + 1)]
         size = max(1, sum(len(at) for at, _ in entered) * BITS_PER_ENTRY // 64)
@@ -151,7 +150,7 @@ def build_filter(counts: DataFrame, limit: int = FILTER_BYTES) -> NgramFilter:
             np.bitwise_or.at(words, at * size >> 32, mask)
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([words.tobytes()])})
 
-    rows = counts.select("n", "bucket", "block").groupBy("bucket").applyInArrow(build, "bucket int, part binary")
+    rows = counts.select("bucket", "block").groupBy("bucket").applyInArrow(build, "bucket int, part binary")
     parts = {r["bucket"]: np.frombuffer(r["part"], np.uint64) for r in rows.toLocalIterator()}
     words = [parts.get(b, np.zeros(1, np.uint64)) for b in range(1 << bits)]
     return NgramFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]), bits, least)
@@ -165,7 +164,7 @@ def _levels_below(counts: DataFrame, n: int, least: int) -> DataFrame:
             for block in b.column(0).to_pylist():
                 keys, seen = unpack(block, ("u8", "u8"))
                 top = np.log2(seen).astype(int)
-                keep = (top < least) & (top >= n - 1)
+                keep = top < least
                 yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(top[keep] + 1)],
                                                  ["key", "level"])
 

@@ -215,7 +215,7 @@ def test_model_scores_use_exact_counts_and_beat_them(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def plain_scores(texts, trained, least_pair):
+def plain_scores(texts, trained):
     """Scores from the sizes of all counts, without a filter."""
     count = {i: Counter() for i in (1, 2)}
     for i in trained:
@@ -227,10 +227,9 @@ def plain_scores(texts, trained, least_pair):
     for i, t in texts.items():
         out[i] = 0
         for a, b in zip([b" end", *t], t):
-            pair = count[2][a, b] if count[2][a, b] >= least_pair else 0
             weight = 0.2 if count[1][a] else 0
             alone = (1 - weight) * (count[1][b] + 1) / total
-            rise = 0.25 * size(pair) / max(size(count[1][a]), 1) * total / (size(count[1][b]) + 1)
+            rise = 0.25 * size(count[2][a, b]) / max(size(count[1][a]), 1) * total / (size(count[1][b]) + 1)
             out[i] += math.log10(alone) + math.log10(1 + rise)
     return out
 
@@ -239,7 +238,7 @@ def plain_scores(texts, trained, least_pair):
 def test_model_scores_use_all_counts_whatever_fits_the_filter(spark, filter_bytes):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     texts = {r.doc_id: [*words(r.text), b" end"] for r in docs.collect()}
-    want = plain_scores(texts, [i for i in texts if i % 7 != 2], 2)
+    want = plain_scores(texts, [i for i in texts if i % 7 != 2])
     found = score_texts(docs, F.col("doc_id") % 7 == 2, filter_bytes, shared=500).collect()
     assert len(found) == len(texts)
     # A filter takes a few n-grams in a thousand for others.
