@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def bucket_bits(df: DataFrame) -> int:
-    """The binary logarithm of how many buckets to spread what ``df`` yields over: a few for each input partition."""
-    return max(8, int(np.ceil(np.log2(4 * df.rdd.getNumPartitions()))))
+def bucket_bits(df: DataFrame, each: int = 4) -> int:
+    """The binary logarithm of how many buckets to spread what ``df`` yields over: ``each`` for an input partition."""
+    return max(8, int(np.ceil(np.log2(max(1, each * df.rdd.getNumPartitions())))))
 
 
 def pack(*columns: np.ndarray) -> bytes:

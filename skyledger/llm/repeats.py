@@ -7,9 +7,9 @@ any two suffixes some offset below ``PERIOD`` takes both to sampled positions.
 
 1. Tasks sort the tuples of bytes at sampled positions and name them; a suffix
    without a repeated name in reach cannot share ``LENGTH`` bytes with another.
-2. The remaining suffixes are merged: each goes, with its text, to where the
-   smallest name in its first ``LENGTH`` bytes belongs, as do all equal ones, and
-   there they are sorted and neighbours compared over their whole length.
+2. The remaining suffixes are merged by the hash of their first ``LENGTH`` bytes.
+   A task finds the repeats among its own texts and sends each hash only once, so
+   no group grows with the copies of a string.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.blocks import block_rows, bucket_bits, to_buckets, unpack, unpack_all
+from skyledger.llm.blocks import block_rows, bucket_bits, to_buckets, unpack_all
 from skyledger.llm.scoring import BITS_PER_ENTRY, FILTER_BYTES, NgramFilter, _spot
 from skyledger.llm.sketches import key_map, on_map
 from skyledger.llm.words import hash_ranges, mix, text_slices
@@ -32,6 +32,8 @@ LENGTH = 200
 PERIOD = 133
 COVER = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109])
 TUPLE = LENGTH - PERIOD + 1
+#: Starts of strings that a task compares among themselves before it sends their hashes.
+HELD_STARTS = 1 << 21
 
 
 def _sampled(offsets: np.ndarray) -> np.ndarray:
@@ -49,8 +51,8 @@ def _names(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return hash_ranges(data, at, np.full(len(at), TUPLE))
 
 
-def _rolling(data: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the ``size`` bytes, ``TUPLE`` or ``LENGTH``, from every position, each joined from shorter ones."""
+def _rolling(data: np.ndarray) -> np.ndarray:
+    """Hashes of the ``LENGTH`` bytes from every position, each joined from shorter ones."""
     padded = np.concatenate((data, np.zeros(LENGTH + 8, np.uint8)))
     eight = mix(np.ndarray((len(data) + LENGTH,), "<u8", padded, strides=(1,)).copy(), 21)
     known = {8: eight}
@@ -63,11 +65,10 @@ def _rolling(data: np.ndarray, size: int) -> np.ndarray:
 
     for a in (8, 16, 32):
         join(a, a)
-    if size == LENGTH:
-        join(64, 64)
-        join(128, 64)
+    join(64, 64)
+    join(128, 64)
     # The last eight bytes may overlap those before them.
-    return mix(known[192 if size == LENGTH else 64][:len(data)] + mix(eight[size - 8:size - 8 + len(data)], 22), 23)
+    return mix(known[192][:len(data)] + mix(eight[LENGTH - 8:LENGTH - 8 + len(data)], 22), 23)
 
 
 def repeated_names(texts: DataFrame, limit: int = FILTER_BYTES) -> NgramFilter:
@@ -124,77 +125,84 @@ def _in_reach(names: NgramFilter, data: np.ndarray, offsets: np.ndarray) -> np.n
     return starts[starts + LENGTH <= offsets[np.searchsorted(offsets, starts, "right")]]
 
 
-def repeated_starts(texts: DataFrame) -> DataFrame:
-    """Where strings of ``LENGTH`` bytes that occur elsewhere start: (key, lo, hi), by the hash of a text.
+def _runs(keys: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> list[np.ndarray]:
+    """Runs of starts in ascending order of text and place, joined where the strings from them touch or overlap."""
+    order = np.lexsort((lo, keys))
+    keys, lo, hi = keys[order], lo[order].astype(np.int64), hi[order].astype(np.int64)
+    # A running maximum within each text: later texts lie higher than all before them.
+    base = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32
+    end = np.maximum.accumulate(hi + base)
+    new = np.ones(len(keys), bool)
+    new[1:] = (lo + base)[1:] > end[:-1] + LENGTH
+    edge = np.flatnonzero(new)
+    last = np.append(edge[1:], len(keys))[:len(edge)] - 1
+    return [keys[edge], lo[edge].astype("u4"), (end - base)[last].astype("u4")]
 
-    ``texts`` has (key, text).  Between ``lo`` and ``hi`` lie less than
-    ``LENGTH`` bytes, so the strings that start there cover everything from
-    ``lo`` to the end of the one at ``hi``.
+
+def repeated_starts(texts: DataFrame, held_starts: int = HELD_STARTS) -> DataFrame:
+    """Where strings of ``LENGTH`` bytes that occur elsewhere start: (key, lo, hi), one row for each text with any.
+
+    ``texts`` has (key, text), where ``key`` is the hash of the text.  Between a
+    ``lo`` and its ``hi`` the strings that start there cover everything, up to
+    the end of the one at ``hi``.
     """
-    bits = bucket_bits(texts)
+    # A start takes many more bytes here than in its text, so there are more buckets than for other hashes.
+    bits = bucket_bits(texts, 16)
     names = texts.sparkSession.sparkContext.broadcast(repeated_names(texts.select("text")))
-    types = ("u8", "u8", "u4", "u4")
+    types, run_types = ("u8", "u8", "u4", "u1"), ("u8", "u4", "u4")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            strings, keys, starts = (np.concatenate(c) for c in zip(*held, strict=True))
+            held.clear()
+            order = np.argsort(strings)
+            strings, keys, starts = strings[order], keys[order], starts[order]
+            new = np.ones(len(strings), bool)
+            new[1:] = strings[1:] != strings[:-1]
+            again = ~new
+            again[:-1] |= ~new[1:]
+            for found, (buckets, blocks) in (
+                    (False, to_buckets(bits, strings[new], keys[new], starts[new], again[new].astype("u1"))),
+                    (True, to_buckets(bits, *_runs(keys[again], starts[again], starts[again])))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(buckets, pa.int32()), pa.array([found] * len(blocks), pa.bool_()),
+                     pa.array(blocks, pa.binary())], ["bucket", "found", "block"])
+
         for b in batches:
-            keys = b.column(0).to_numpy().view("u8")
+            of = b.column(0).to_numpy().view("u8")
             for first, data, offsets in text_slices(b.column(1)):
                 starts = _in_reach(names.value, data, offsets)
-                if not len(starts):
-                    continue
-                least, width = _rolling(data, TUPLE), 1
-                while 2 * width <= PERIOD:
-                    least = np.minimum(least, np.concatenate((least[width:], least[len(least) - width:])))[:len(data)]
-                    width *= 2
-                least = np.minimum(least[starts], least[starts + PERIOD - width])
-                text = np.searchsorted(offsets, starts, "right") - 1
-                new = np.ones(len(starts), bool)
-                new[1:] = (np.diff(starts) != 1) | (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-                # A run of suffixes that belong together is cut where it grows longer than the period.
-                run = np.flatnonzero(new)
-                new |= (np.arange(len(starts)) - np.repeat(run, np.diff([*run, len(starts)]))) % PERIOD == 0
-                run = np.flatnonzero(new)
-                size = np.diff([*run, len(starts)])
-                # Smallest names are all small numbers; mixed again, they spread evenly.
-                place = mix(least[run], 26)
-                order = np.argsort(place)
-                run, size, place = run[order], size[order], place[order]
-                columns = [c.astype(t) for c, t in zip((keys[first + text[run]], starts[run] - offsets[text[run]], size),
-                                                       types[1:], strict=True)]
-                buckets, blocks = to_buckets(bits, place, *columns)
-                length = size + LENGTH - 1
-                ends = np.cumsum(length)
-                where = np.arange(ends[-1]) - np.repeat(ends - length - starts[run], length)
-                strings = data[where]
-                upto = np.cumsum([len(k) // 24 for k in blocks])
-                cuts = [0, *ends[upto - 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(buckets, pa.int32()), pa.array(blocks, pa.binary()),
-                     pa.array([strings[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())],
-                    ["bucket", "block", "strings"])
+                if len(starts):
+                    text = np.searchsorted(offsets, starts, "right") - 1
+                    held.append((_rolling(data)[starts], of[first + text], (starts - offsets[text]).astype("u4")))
+                if sum(len(h[0]) for h in held) >= held_starts:
+                    yield from flush()
+        if held:
+            yield from flush()
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        parts = [unpack(b, types) for b in rows.column("block").to_pylist()]
-        _, keys, start, size = (np.concatenate(c) for c in zip(*parts, strict=True))
-        size, start = size.astype(int), start.astype(int)
-        data = np.frombuffer(b"".join(rows.column("strings").to_pylist()), np.uint8)
-        length = size + LENGTH - 1
-        run = np.repeat(np.arange(len(size)), size)
-        offset = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
-        suffix = _rolling(data, LENGTH)[(np.cumsum(length) - length)[run] + offset]
-        order = np.argsort(suffix)
-        same = suffix[order][1:] == suffix[order][:-1]
-        found = np.zeros(len(run), bool)
-        found[order[1:][same]] = found[order[:-1][same]] = True
-        run, offset = run[found], offset[found]
-        edge = np.flatnonzero(np.diff(run, prepend=-1))
-        last = np.append(edge[1:], len(run)) - 1
-        run_start, of = start[run[edge]], keys[run[edge]] if len(edge) else keys[:0]
-        return pa.table({"key": of.view("i8"), "lo": (run_start + offset[edge]).astype("i4"),
-                         "hi": (run_start + offset[last]).astype("i4") if len(edge) else np.empty(0, "i4")})
-
-    return texts.mapInArrow(send, "bucket int, block binary, strings binary").groupBy("bucket").applyInArrow(
-        merge, "key long, lo int, hi int")
+        found = rows.column("found").to_numpy()
+        blocks = rows.column("block").to_pylist()
+        strings, keys, starts, again = unpack_all((b for b, f in zip(blocks, found, strict=True) if not f), types)
+        order = np.argsort(strings)
+        same = strings[order][1:] == strings[order][:-1]
+        again = again > 0
+        again[order[1:][same]] = again[order[:-1][same]] = True
+        buckets, sent = to_buckets(bits, *_runs(keys[again], starts[again], starts[again]))
+        ready = [b for b, f in zip(blocks, found, strict=True) if f]
+        return pa.table({"bucket": pa.array(buckets + [key[0].as_py()] * len(ready), pa.int32()),
+                         "block": pa.array(sent + ready, pa.binary())})
+
+    def gather(key: tuple, rows: pa.Table) -> pa.Table:
+        keys, lo, hi = _runs(*unpack_all(rows.column("block").to_pylist(), run_types))
+        edges = np.append(np.flatnonzero(np.diff(keys, prepend=~keys[:1])), len(keys))
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(c.astype("i4"))) for c in (lo, hi)]
+        return pa.table({"key": keys[edges[:-1]].view("i8"), "lo": lists[0], "hi": lists[1]})
+
+    return texts.mapInArrow(send, "bucket int, found boolean, block binary").groupBy("bucket").applyInArrow(
+        merge, "bucket int, block binary").groupBy("bucket").applyInArrow(gather, "key long, lo array<int>, hi array<int>")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -210,9 +218,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
-    spans = materialize(repeated_starts(keyed.select("key", "text")).distinct())
-    spans = materialize(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("spans"))
-                        .select("key", "spans.lo", "spans.hi"))
+    spans = materialize(repeated_starts(keyed.select("key", "text")))
     marked = docs.sparkSession.sparkContext.broadcast(key_map(spans.select("key")))
 
     def side(wanted: bool):

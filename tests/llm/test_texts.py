@@ -194,6 +194,22 @@ def test_repeated_strings_go_wherever_they_occur(spark):
         assert (found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == (len(t) - len(kept), runs, kept)
 
 
+def test_no_group_grows_with_the_copies_of_a_passage(spark, monkeypatch):
+    pick = random.Random(8)
+    noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    passage = noise(600)
+    docs, grouped = table(spark, [noise(100) + passage + noise(100) for _ in range(3_000)]), []
+    group_by = type(docs).groupBy
+    monkeypatch.setattr(type(docs), "groupBy", lambda df, *by: grouped.append((df, by)) or group_by(df, *by))
+    found = repeats.repeated_starts(docs.select(F.xxhash64("text").alias("key"), "text"))
+    monkeypatch.undo()
+    assert found.select("key").distinct().count() == 3_000
+    for df, by in grouped:
+        size = sum(F.octet_length(c) for c, kind in df.dtypes if kind == "binary")
+        largest, total = df.groupBy(*by).agg(F.sum(size).alias("size")).agg(F.max("size"), F.sum("size")).first()
+        assert largest < max(total / 20, 10_000)
+
+
 def test_every_distance_is_in_the_difference_cover():
     assert {int(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
