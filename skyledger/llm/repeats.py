@@ -1,11 +1,12 @@
-"""Removing long strings that occur elsewhere, by a distributed suffix sort on a difference cover.
+"""Removing long strings that occur elsewhere, by hashes and a difference cover.
 
-A suffix array puts equal beginnings of suffixes next to each other.  Only
-suffixes that share ``LENGTH`` bytes with another matter here, which bounds how
-deep any comparison goes.  The positions of a difference cover are sampled: for
-any two suffixes some offset below ``PERIOD`` takes both to sampled positions.
+Only whether suffixes share their first ``LENGTH`` bytes matters here, not their
+order, so they are grouped by 64-bit hashes instead of sorted: hashes are small
+and spread evenly.  Two different strings with the same hash would count as
+equal.  The positions of a difference cover are sampled: for any two suffixes
+some offset below ``PERIOD`` takes both to sampled positions.
 
-1. Tasks sort the tuples of bytes at sampled positions and name them; a suffix
+1. Tasks name the tuples of bytes at sampled positions by their hashes; a suffix
    without a repeated name in reach cannot share ``LENGTH`` bytes with another.
 2. The remaining suffixes are merged by the hash of their first ``LENGTH`` bytes.
    A task finds the repeats among its own texts and sends each hash only once, so
