@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into placeholders, case
 and punctuation go.  Windows of templates are joined by hash.  What stood in the
 placeholders must then map one to one between question and document, as it does
 when a question was copied or given new parameters, but not when two texts only
-have the same frame.
+have the same frame.  Questions with too few windows for that, as they are short
+or mostly numbers and names, are found by one hash of all their words.
 """
 
 from __future__ import annotations
@@ -102,16 +103,62 @@ def _windows(texts: DataFrame, id_type: str, wanted: np.ndarray | None) -> DataF
     return numbered.mapInArrow(run, f"id {id_type}, row long, window long, at long, n_words long, slots array<long>")
 
 
+def _sequences(value: np.ndarray, firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and hashes of all runs of ``length`` words within a text."""
+    # Sums of words times falling powers: the difference of two, times a power, depends on the words between alone.
+    base = 0x9E3779B97F4A7C15
+    up, down = (np.cumprod(np.full(len(value), b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(value, 31) * down)))
+    row = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    at = np.flatnonzero(np.arange(len(value)) + length <= firsts[1:][row])
+    return row[at], mix((sums[at + length] - sums[at]) * up[at], length)
+
+
+def _find_short(docs: DataFrame, items: DataFrame, types: list[str]) -> DataFrame | None:
+    """Whole copies of the questions with too few windows, as ``find_leaks`` returns them; None without such questions."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for first, row, _, _, _, value, firsts in templates(b.column(1)):
+                size = np.diff(firsts)
+                few = np.flatnonzero((np.bincount(row, minlength=len(size)) + WINDOW - 1 < LEAST_WORDS) & (size > 0))
+                whole = [_sequences(value[firsts[i]:firsts[i + 1]], np.array([0, size[i]]), size[i])[1][0] for i in few]
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).take(pa.array(first + few)), pa.array(size[few]),
+                     pa.array(np.array(whole, np.uint64).view(np.int64))], ["item_id", "item_words", "whole"])
+
+    asked = items.mapInArrow(ask, f"item_id {types[1]}, item_words long, whole long")
+    lengths = [r[0] for r in asked.select("item_words").distinct().collect()]
+    if not lengths:
+        return None
+    wanted = docs.sparkSession.sparkContext.broadcast(key_map(asked.select("whole")))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for first, _, _, _, _, value, firsts in templates(b.column(1)):
+                for length in lengths:
+                    row, whole = _sequences(value, firsts, length)
+                    hit = on_map(wanted.value, whole)
+                    row, whole = np.unique(np.stack((row[hit].astype(np.uint64), whole[hit])), axis=1)
+                    yield pa.RecordBatch.from_arrays(
+                        [b.column(0).take(pa.array(first + row.astype(np.int64))), pa.array(whole.view(np.int64))],
+                        ["doc_id", "whole"])
+
+    return docs.mapInArrow(find, f"doc_id {types[0]}, whole long").join(asked, "whole").select(
+        "doc_id", "item_id", F.col("item_words").alias("words"), "item_words", F.lit(False).alias("changed"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question: (doc_id, item_id, words, item_words, changed).
 
     One row for each row of ``docs`` and question found in it: ``words`` is the
     longest part of the question that the document has in one piece, of
     ``item_words``, and ``changed`` whether its numbers, names or units differ.
-    Of equal questions the smallest ``item_id`` stands for all.  Null and empty
-    texts hold and match nothing, as do questions of fewer than ``LEAST_WORDS``
-    words; a null ``doc_id`` stays null; repeated rows are reported each; other
-    columns are ignored; with either table empty the result is.
+    Of equal questions the smallest ``item_id`` stands for all.  Questions of
+    fewer than ``LEAST_WORDS`` words, or mostly of numbers and names, are found
+    only whole and unchanged.  Null and empty texts hold and match nothing; a
+    null ``doc_id`` stays null; repeated rows are reported each; other columns
+    are ignored; with either table empty the result is.
     """
     types = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("id")).select("id", "text")
@@ -129,10 +176,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))) & (
         F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
     words = F.col("windows") + WINDOW - 1
-    return copy.filter(one_to_one & (words >= LEAST_WORDS)).groupBy("row", "item_id").agg(
+    leaks = copy.filter(one_to_one & (words >= LEAST_WORDS)).groupBy("row", "item_id").agg(
         F.first("doc_id").alias("doc_id"), F.max(words).alias("words"), F.first("item_words").alias("item_words"),
         F.min(F.exists("pairs", lambda p: p["item_slots"] != p["slots"])).alias("changed")
     ).select("doc_id", "item_id", "words", "item_words", "changed")
+    short = _find_short(docs.select("doc_id", "text"), items, types)
+    return leaks if short is None else leaks.unionByName(short)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

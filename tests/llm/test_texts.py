@@ -297,6 +297,15 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert kept.columns == docs.columns and 1 not in {r.doc_id for r in kept.collect()}
 
 
+def test_short_questions_and_those_of_numbers_are_found_whole(spark):
+    asks = ["What is 7 times 8?", "Add 1 2 3 4 5 6 7 8 9 10 11 12", "Who wrote Faust?"]
+    benchmark = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
+    docs = table(spark, [f"Quiz. {asks[0]} And: {asks[0]}", f"{asks[1]}, please", "so who wrote faust", "What is 7 times 9?",
+                         "Who wrote", "Add 1 2 3 4 5 6 7 8 9 10 12 11", *ODD])
+    found = sorted((r.doc_id, r.item_id, r.words, r.changed) for r in find_leaks(docs, benchmark).collect())
+    assert found == [(0, 0, 5, False), (1, 1, 13, False), (2, 2, 3, False)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
