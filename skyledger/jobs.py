@@ -6,9 +6,8 @@ return its result as a DataFrame.  Jobs that write tables put them under
 ``output_root(spark)``, the warehouse folder of the session, and return the
 written table read back.
 
-Route questions take an origin city.  On the bundled network the busiest hub
-is ``MAIN_HUB`` and the second hub ``SECOND_HUB``; they stand in for the
-report's original origins, which this network does not contain.
+Questions about one city take an origin.  On the bundled network the busiest
+hub is ``MAIN_HUB``; ``FAR_CITY`` is a small city with few direct routes.
 """
 
 from __future__ import annotations
@@ -22,8 +21,11 @@ from skyledger.sources.tables import Tables
 MAIN_HUB = "Рябеянка"
 SECOND_HUB = "Севадар"
 
-# Report parameters used on the bundled network: the original constants with hub origins.
-HUB_PARAMS = report.ReportParams(route_origin=MAIN_HUB, date_origin=SECOND_HUB, month_origin=MAIN_HUB)
+# A city with few direct routes: asking what the busiest hub does not reach would give nothing.
+FAR_CITY = "Зародар"
+
+# Report parameters used on the bundled network.
+HUB_PARAMS = report.ReportParams(route_origin=FAR_CITY, date_origin=MAIN_HUB, month_origin=MAIN_HUB)
 
 
 def output_root(spark: SparkSession) -> str:

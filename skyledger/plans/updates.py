@@ -110,36 +110,37 @@ def apply_updates_to_date_partitions(target: str, updates: DataFrame, offset: st
     """Bring the date-partitioned flights table at path ``target`` up to date with the feed.
 
     A partition is touched when it holds a flight whose row changes or gains
-    or loses a flight.  Touched partitions are recomputed whole and written
-    with dynamic partition overwrite, so every other partition keeps its files.
-    A touched partition that ends up with no flight is overwritten with an
-    empty one, after the others, so a run that stopped can be repeated.
+    or loses a flight.  Only flights in the feed can change, so they alone are
+    compared, and only the partitions that they leave or enter are read whole,
+    recomputed and written with dynamic partition overwrite; every other
+    partition keeps its files.  A touched partition that ends up with no flight
+    is overwritten with an empty one, after the others.  A run that stopped in
+    between leaves a flight both in its old and its new partition; running
+    again with the same feed finds it out of place and leaves it once.
     Returns the table read back.
     """
     spark = updates.sparkSession
-    current = read_back(spark, target, fmt)
-    base_cols = [c for c in current.columns if c != PARTITION_COLUMN]
-    old = current.select(*base_cols, F.col(PARTITION_COLUMN).alias("__old_date"))
-    merged, _ = merge_flight_updates(old.drop("__old_date"), updates)
-    new = with_departure_date(merged, offset)
-    both = new.join(old.select("flight_id", *[F.col(c).alias(f"__o_{c}") for c in base_cols], "__old_date"),
-                    "flight_id")
-    same = F.col(PARTITION_COLUMN).eqNullSafe(F.col("__old_date"))
-    for c in base_cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
-    changed = both.filter(~same)
-    touched = materialize(
-        changed.select(F.col(PARTITION_COLUMN).alias("d"))
-        .unionByName(changed.select(F.col("__old_date").alias("d")))
-        .distinct()
-    )
-    rows = new.select(*base_cols, PARTITION_COLUMN)
-    snapshot = materialize(rows.join(touched, rows[PARTITION_COLUMN].eqNullSafe(touched["d"]), "left_semi"))
-    present = snapshot.select(F.col(PARTITION_COLUMN).alias("__present")).distinct()
-    emptied = touched.join(present, touched["d"].eqNullSafe(present["__present"]), "left_anti")
-    replace_partitions(snapshot.hint("rebalance", PARTITION_COLUMN), target, [PARTITION_COLUMN], fmt)
+    stored = read_back(spark, target, fmt)
+    base_cols = [c for c in stored.columns if c != PARTITION_COLUMN]
+    current = read_by_date(spark, target, stored.select(*base_cols).schema, fmt)
+    old = F.struct(*base_cols, PARTITION_COLUMN)
+    in_feed = current.join(updates.select("flight_id").distinct(), "flight_id", "left_semi")
+    merged, _ = merge_flight_updates(in_feed.withColumn("__old", old), updates)
+    changed = with_departure_date(merged, offset).withColumn("__new", old).filter(
+        ~F.col("__new").eqNullSafe(F.col("__old")))
     # At most as many as there are days in the calendar.
-    for (day,) in emptied.collect():
+    days = [d for (d,) in changed.select(F.explode(F.array(f"__new.{PARTITION_COLUMN}", f"__old.{PARTITION_COLUMN}")))
+            .distinct().collect()]
+    touched = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | F.col(PARTITION_COLUMN).isNull()
+    once = current.filter(touched).groupBy("flight_id").agg(
+        F.max_by(F.struct(*base_cols), F.coalesce(F.unix_date(PARTITION_COLUMN), F.lit(-1))).alias("row")).select("row.*")
+    merged, _ = merge_flight_updates(once, updates)
+    snapshot = materialize(with_departure_date(merged, offset).select(*base_cols, PARTITION_COLUMN))
+    present = {d for (d,) in snapshot.select(PARTITION_COLUMN).distinct().collect()}
+    replace_partitions(snapshot.hint("rebalance", PARTITION_COLUMN), target, [PARTITION_COLUMN], fmt)
+    for day in set(days) - present:
         name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
         snapshot.select(*base_cols).limit(0).write.mode("overwrite").format(fmt).save(
             f"{target.rstrip('/')}/{PARTITION_COLUMN}={name}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from skyledger import jobs
 from skyledger.jobs import MAIN_HUB, SECOND_HUB
 from skyledger.plans import bookings, network, operations
 from skyledger.plans import report_sql as S
@@ -67,3 +68,8 @@ def test_question_matches_sql(spark, duck, name, folder):
     register_views(duck, root, TABLES)
     plan, sql = CASES[name]
     assert_matches_sql(plan(Tables(spark, root=root)), duck, sql)
+
+
+def test_questions_about_one_city_have_answers_on_the_bundled_network(spark):
+    assert jobs.no_direct_route_from(spark, sf_dir()).count() == 35
+    assert jobs.destinations_on_date(spark, sf_dir()).count() == 1

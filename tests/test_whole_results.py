@@ -60,6 +60,33 @@ def test_emptying_a_date_leaves_other_partitions_alone(spark, t, tmp_path):
     assert len([f for f in before if after.get(f) == before[f]]) == len(before) - 1
 
 
+def test_a_stop_between_the_two_writes_leaves_every_flight_once_after_a_rerun(spark, t, tmp_path, monkeypatch):
+    target = str(tmp_path / "by_date")
+    day = dt.datetime(2016, 9, 1, 12, tzinfo=dt.timezone.utc)
+    flights = t.flights.limit(21).withColumn("actual_departure", F.when(F.col("flight_id") % 2 == 0, F.lit(day)))
+    loads.load_flights_by_date(flights, target)
+    # Made-up updates that move every flight of that day to another one.
+    moved = flights.filter("actual_departure is not null").select(
+        F.col("flight_id").alias("update_id"), "flight_id", F.lit("Departed").alias("status"),
+        F.lit(day + dt.timedelta(days=3)).alias("actual_departure"), F.lit(None).cast("timestamp").alias("actual_arrival"),
+        F.lit(day).alias("changed_at"), F.lit(day).alias("received_at"))
+
+    def write_then_stop(*args):
+        replace(*args)
+        raise KeyboardInterrupt
+
+    replace = updates.replace_partitions
+    with monkeypatch.context() as m:
+        m.setattr(updates, "replace_partitions", write_then_stop)
+        with pytest.raises(KeyboardInterrupt):
+            updates.apply_updates_to_date_partitions(target, moved)
+    assert spark.read.parquet(target).count() > 21
+    result = updates.apply_updates_to_date_partitions(target, moved)
+    assert result.count() == result.select("flight_id").distinct().count() == 21
+    assert {r[0] for r in result.select("actual_departure").distinct().collect()} == {
+        None, (day + dt.timedelta(days=3)).replace(tzinfo=None)}
+
+
 def test_every_month_has_an_estimate_whatever_the_file_layout(spark, t):
     estimate = lambda tf: sorted(map(tuple, revenue.sampled_revenue_by_month(t.flights, tf).collect()))
     month = F.trunc(revenue.local_date("scheduled_departure"), "month")
