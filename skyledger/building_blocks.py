@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import duration_minutes, format_hours_minutes, local_date
+from skyledger.functions.durations import time_of_day
 from skyledger.functions.localtime import DEFAULT_OFFSET
 from skyledger.operators import not_in_filter
 from skyledger.plans.report_sql import local_date_sql, minutes_sql
@@ -381,6 +382,42 @@ def fn_join_array(spark: SparkSession, root: str) -> DataFrame:
 FN_JOIN_ARRAY_SQL = "SELECT flight_no, array_to_string(days_of_week, ';') AS days FROM routes"
 
 
+def agg_ordered_list(spark: SparkSession, root: str) -> DataFrame:
+    """The sorted passenger list of every booking, as a list and as one text."""
+    t = _t(spark, root).tickets
+    lists = t.groupBy("book_ref").agg(F.sort_array(F.collect_list("passenger_id")).alias("passengers"))
+    return lists.withColumn("pass_list", F.array_join("passengers", ";"))
+
+
+AGG_ORDERED_LIST_SQL = """
+SELECT book_ref, coalesce(list(passenger_id ORDER BY passenger_id) FILTER (passenger_id IS NOT NULL), []) AS passengers,
+       coalesce(string_agg(passenger_id, ';' ORDER BY passenger_id), '') AS pass_list
+FROM tickets GROUP BY book_ref
+"""
+
+
+def fn_parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Duration text read as a time of day, with its hour and minute, which the session time zone never moves."""
+    f = _t(spark, root).flights
+    out = ["flight_id"]
+    parts = []
+    for name in ("scheduled", "actual"):
+        time, hour, minute = time_of_day(f"{name}_duration")
+        out.append(time.alias(f"{name}_time"))
+        parts += [hour.alias(f"{name}_hour"), minute.alias(f"{name}_minute")]
+    return f.select(*out, *parts)
+
+
+_TIME_SQL = "regexp_full_match({c}, '([0-9]|[01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"
+_PART_SQL = "CASE WHEN {ok} THEN CAST(split_part({{c}}, ':', {{i}}) AS INT) END".format(ok=_TIME_SQL)
+
+FN_PARSE_TIMESTAMP_SQL = "SELECT flight_id, " + ", ".join(
+    [f"CASE WHEN {_TIME_SQL.format(c=c)} THEN (DATE '1970-01-01' + CAST(CASE WHEN length({c}) < 6 THEN {c} || ':00' ELSE {c} END "
+     f"AS TIME))::TIMESTAMPTZ END AS {c.split('_')[0]}_time" for c in ("scheduled_duration", "actual_duration")]
+    + [f"{_PART_SQL.format(c=c, i=i)} AS {c.split('_')[0]}_{part}" for c in ("scheduled_duration", "actual_duration")
+       for i, part in ((1, "hour"), (2, "minute"))]) + " FROM flights"
+
+
 def fn_local_date(spark: SparkSession, root: str) -> DataFrame:
     """Calendar date of an instant at the reporting offset, whatever the session time zone."""
     f = _t(spark, root).flights

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Text accepted as a duration: hours, minutes 00-59, optional seconds 00-59.
 DURATION_PATTERN = r"^([0-9]+):([0-5][0-9])(:[0-5][0-9])?\z"
 
+# Text accepted as a time of day: one or two hour digits up to 23, minutes and optional seconds 00-59.
+TIME_PATTERN = r"^([0-9]|[01][0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,3 +43,14 @@ def format_hms(seconds: Column) -> Column:
     s = F.abs(seconds).cast("long")
     text = F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60)
     return F.when(seconds.isNotNull(), F.concat(sign, text))
+
+
+def time_of_day(col: Column | str) -> tuple[Column, Column, Column]:
+    """Text as a time of day: a timestamp on 1 January 1970 in the session time zone, its hour and its minute.
+
+    Hour and minute come from the text, not from the timestamp, as a local time
+    may not exist on some date.  All are NULL for any other text, such as 25:10:00.
+    """
+    c = _col(col)
+    part = lambda i: F.when(c.rlike(TIME_PATTERN), F.coalesce(F.regexp_extract(c, TIME_PATTERN, i).try_cast("int"), F.lit(0)))
+    return F.make_timestamp(F.lit(1970), F.lit(1), F.lit(1), part(1), part(2), part(3)), part(1), part(2)

@@ -221,6 +221,53 @@ def validate_ticket_flights(spark: SparkSession, root: str) -> DataFrame:
     return checked
 
 
+def report_changes_after_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the status feed, store the new report and list the answers that changed."""
+    from skyledger.plans import report_changes
+
+    return report_changes.report_changes_after_updates(tables(spark, root), f"{output_root(spark)}/report_results", HUB_PARAMS)
+
+
+def build_segment_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Store one wide row per segment under ``<output_root>/segment_facts``, by departure date."""
+    from skyledger.plans import segment_facts
+
+    return segment_facts.build_segment_facts(tables(spark, root), f"{output_root(spark)}/segment_facts")
+
+
+# ---- passengers ----------------------------------------------------------------------------------
+
+def rebook_cancelled_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The next free seat for everyone on a cancelled flight."""
+    from skyledger.plans import rebooking
+
+    t = tables(spark, root)
+    return rebooking.rebook_cancelled_segments(t.flights, t.ticket_flights, t.seats)
+
+
+def conflicting_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of segments that one passenger cannot both fly."""
+    from skyledger.plans import journeys
+
+    t = tables(spark, root)
+    return journeys.conflicting_segments(t.tickets, t.ticket_flights, t.flights)
+
+
+def origin_destination_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys and revenue between true origins and destinations."""
+    from skyledger.plans import journeys
+
+    t = tables(spark, root)
+    return journeys.origin_destination_demand(t.ticket_flights, t.flights)
+
+
+def resolve_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """The person that every ticket belongs to."""
+    from skyledger.plans import identity
+
+    return identity.resolve_passengers(tables(spark, root).tickets)
+
+
 # ---- analytics -----------------------------------------------------------------------------------
 
 def passenger_spend_summary(spark: SparkSession, root: str) -> DataFrame:

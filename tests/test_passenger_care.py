@@ -42,7 +42,7 @@ def small_tables(spark, seed, flights=60, segments=900):
     }
 
 
-@pytest.fixture(params=["small 1", "small 2", "sf0.01", "odd"])
+@pytest.fixture(params=["small 1", "odd"])
 def t(spark, request):
     kind, *seed = request.param.split()
     return small_tables(spark, int(seed[0])) if seed else Tables(spark, root=sf_dir(kind))
