@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from skyledger.llm.chats import format_chats
 from skyledger.llm.encoding import encode_texts
 from skyledger.llm.leaks import find_leaks
+from skyledger.llm.manifest import prove_rows
+from skyledger.llm.packing import pack_texts
 from skyledger.llm.quality import judge_documents
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.scoring import score_texts
+from skyledger.llm.search import search_items
 from skyledger.llm.secrets import KINDS, describe, find_secrets
 from skyledger.llm.similar import group_similar
 from skyledger.llm.token_counts import count_tokens
@@ -73,3 +76,25 @@ def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document also occurs elsewhere, and the digest of what remains without it."""
     left = remove_repeats(read_table(spark, "documents", root=tables))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's proof in the dataset's Merkle tree, and whether it still holds when line breaks got lost in half of them."""
+    docs = read_table(spark, "documents", root=tables)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    siblings = F.array_join(F.transform("proof", lambda p: F.concat(p["left"], p["right"])), "")
+    return prove_rows(docs, {"text": text}).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens, with a checksum of every piece."""
+    return pack_texts(read_table(spark, "documents", root=tables)).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_items(read_table(spark, "documents", root=tables), read_table(spark, "benchmark", root=tables))
