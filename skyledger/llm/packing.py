@@ -11,50 +11,84 @@ shuffled and a lost task is packed again in the same way.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.token_counts import byte_alphabet
+
 #: Examples and tokens that may wait in a task before one is placed.
 WAITING = 256
 WAITING_TOKENS = 1 << 21
 
 
+#: Characters that the normalisation of a vocabulary leaves as they are but for their case, whatever stands beside them;
+#: anything else, and what may be a special token, is left to the library.
+UNCOMMON = re.compile("[^\\n -~\u00A1-\u024F\u0400-\u045F\u2010-\u2027\u20AC]|<\\|")
+
+
+class PieceIds(dict):
+    """The ids of pieces of text, found on first use; emptied when it holds ``room`` characters."""
+
+    def __init__(self, find: Callable[[str], list[int]], room: int = 1 << 23):
+        super().__init__()
+        self.find, self.room, self.held = find, room, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.held > self.room:
+            self.clear()
+            self.held = 0
+        self.held += len(piece)
+        ids = self[piece] = array("I", self.find(piece)).tobytes()
+        return ids
+
+
 class WordEncoder:
-    """Token ids of texts under a vocabulary that never looks across white space, found once for each frequent word."""
+    """Token ids of texts under a lower-case byte-level vocabulary that drops white space, as its library gives them.
 
-    #: Characters that remembered words may have together, and one of them alone.
-    ROOM, LONGEST = 1 << 23, 64
+    The library normalises and splits a text again each time it meets a word.
+    Here texts of common characters are split at once, and its model is asked
+    for each new piece only.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def look_up(self, words: list[str]) -> dict[str, bytes]:
-        found = self.library.encode_batch(words, add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found, strict=True)}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if self.held > self.ROOM:
-            self.known, self.held = {}, 0
-        new = sorted(set().union(*split) - self.known.keys()) if split else []
-        here = self.look_up(new)
-        frequent = {w: ids for w, ids in here.items() if len(w) <= self.LONGEST}
-        self.known |= frequent
-        self.held += sum(map(len, frequent))
-        known = self.known if len(frequent) == len(here) else self.known | here
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        library = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as f:
+            pattern = json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        model, shown = library.model, {b: c for c, b in byte_alphabet().items()}
+        self.split = regex.compile(pattern).findall
+        self.pieces = PieceIds(lambda p: [t.id for t in model.tokenize(p.encode().decode("latin-1").translate(shown))])
+        self.others = PieceIds(lambda p: library.encode(p, add_special_tokens=False).ids)
+
+    def parts(self, text: str) -> Iterator[bytes]:
+        """The ids of a text, in turn those of common characters and those of a word with others."""
+        at = 0
+        while found := UNCOMMON.search(text, at):
+            start = max(text.rfind(" ", at, found.start()) + 1, text.rfind("\n", at, found.start()) + 1, at)
+            end = min(e if e >= 0 else len(text) for e in (text.find(" ", found.end()), text.find("\n", found.end())))
+            yield self.common(text[at:start])
+            yield self.others[text[start:end]]
+            at = end
+        yield self.common(text[at:])
+
+    def common(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text.lower())))
+
+    def __call__(self, text: str | None) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        return b"".join(self.parts(text or ""))
 
 
 @lru_cache(maxsize=1)
@@ -141,8 +175,8 @@ def pack_texts(docs: DataFrame, prompt: str | None = None, tokens: int = 2048, s
     Sequences are full or have a power of two as length, so none needs padding.
 
     ``vocabulary`` is a file for the tokenizers library that is readable on
-    every executor and whose tokens never span white space; it defaults to
-    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names there.  A null
+    every executor and holds a lower-case byte-level BPE that drops white space,
+    as ``word_bpe_49k.json`` does, which is the default in the folder that TOKENIZER_DIR names there.  A null
     or empty text has its end only; repeated rows are packed each; a null
     ``doc_id`` stays null; an empty table gives an empty result.
     """
@@ -166,7 +200,7 @@ def pack_texts(docs: DataFrame, prompt: str | None = None, tokens: int = 2048, s
             id_type = b.schema.field(0).type
             for i in range(0, len(b), WAITING):
                 part = b.slice(i, WAITING)
-                prompts, texts = (encode([t or "" for t in c.to_pylist()]) for c in part.columns[1:])
+                prompts, texts = (map(encode, c.to_pylist()) for c in part.columns[1:])
                 packer.add([((doc, p + t + closing), 0, len(p + t) // 4 + 1, len(p) // 4)
                             for doc, p, t in zip(part.column(0).to_pylist(), prompts, texts, strict=True)])
                 while len(packer.waiting) > WAITING or packer.needs[:, 0].sum() > WAITING_TOKENS:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import search
 from skyledger.llm.manifest import prove_rows
-from skyledger.llm.packing import Packer, pack_texts
+from skyledger.llm.packing import Packer, WordEncoder, pack_texts
 from skyledger.llm.search import search_items
 
 ROWS = "doc_id long, text string, source string, lang string, n_chars long, node string, at long, tree string"
@@ -120,6 +120,17 @@ def test_packed_pieces_hold_every_id_once_and_need_no_padding(spark):
     assert max(map(len, sequences.values())) <= 8
 
 
+def test_ids_are_those_of_the_library_for_any_mix_of_characters():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encode, pick = Tokenizer.from_file(path), WordEncoder(path), random.Random(6)
+    characters = [chr(c) for first, last in ((9, 590), (0x3A0, 0x460), (0x2010, 0x2028)) for c in range(first, last)]
+    for _ in range(2_000):
+        text = "".join(pick.choices(characters + ["e\u0301", " ", "'s", "漢", "<|endoftext|>"], k=30))
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_instructions_bear_no_loss(spark):
     rows = [(i, "ask this now " * (i % 40), "answer " * (i % 90)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, prompt string, text string").repartition(2)
