@@ -485,7 +485,7 @@ def earliest_arrival_from_origin(spark: SparkSession, root: str) -> DataFrame:
 
 # Version of the stream jobs' state and table layout.  A change of a stream's query shape bumps it,
 # so a restart never resumes from a checkpoint written by a different query.
-STREAM_LAYOUT = 4
+STREAM_LAYOUT = 5
 
 
 def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
@@ -538,23 +538,22 @@ def stream_latest_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_flight_updates_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the feed to flights as a stream; returns the current flights table."""
+    """Apply the feed to flights as a stream, then write the current flights as a table; returns the table."""
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "flight_updates_upsert", _feed(root))
     flights = tables(spark, root).flights
     feed.flight_updates_upsert(spark, _feed(root), flights, f"{table}/changes", f"{table}/quarantine", ckpt)
-    return feed.current_flights(spark, flights, f"{table}/changes")
+    return feed.compact_flights(spark, flights, f"{table}/changes", f"{table}/flights")
 
 
 def stream_departures_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Departures per city in hourly event-time windows of the feed; returns each window's count."""
+    """Departures per city in hourly windows of the feed; returns the closed windows and those open at its end."""
     from skyledger.streaming import feed
 
     table, ckpt = _stream_paths(spark, "departures_per_hour", _feed(root))
-    feed.departures_per_hour(spark, _feed(root), tables(spark, root).flights, f"{table}/current", ckpt,
-                             closed=f"{table}/closed")
-    return feed.current_windows(spark, f"{table}/current")
+    feed.departures_per_hour(spark, _feed(root), tables(spark, root).flights, f"{table}/closed", ckpt)
+    return spark.read.schema(feed.WINDOW_SCHEMA).parquet(f"{table}/closed").unionByName(feed.open_windows(spark, ckpt))
 
 
 def stream_ticket_flights_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -28,9 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
     state = None
     while state != (state := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()):
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low"))
+        larger = links.join(lowest, "b", "left").select("a", F.coalesce("low", "b").alias("b")).distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = materialize(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct())

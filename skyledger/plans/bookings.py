@@ -101,13 +101,19 @@ def repeated_parties(tickets: DataFrame) -> DataFrame:
     return out.withColumn("response", F.col("repeated_parties").cast("string"))
 
 
-def party_manifest(tickets: DataFrame, size: int = 3) -> DataFrame:
+def with_texts(rows: DataFrame, texts: DataFrame | None) -> DataFrame:
+    """Ticket rows with their names and contacts, fetched from ``texts`` by ``ticket_no`` if they come without."""
+    return rows if texts is None else rows.join(texts, "ticket_no")
+
+
+def party_manifest(tickets: DataFrame, size: int = 3, texts: DataFrame | None = None) -> DataFrame:
     """Every ticket of bookings whose party size is exactly ``size``, as a ``|``-joined manifest line.
 
     NULL fields drop out together with their separator; nothing is escaped.
+    ``texts`` holds the tickets' names and contacts if ``tickets`` does not.
     """
     sized = party_sizes(tickets).filter(F.col("book_ref").isNotNull() & (F.col("party_size") == size))
-    rows = tickets.join(sized.select("book_ref"), "book_ref", "left_semi")
+    rows = with_texts(tickets.join(sized.select("book_ref"), "book_ref", "left_semi"), texts)
     return rows.select(
         "ticket_no", "book_ref", "passenger_id", "passenger_name", "contact_data",
         F.concat_ws("|", "book_ref", "passenger_id", "passenger_name", "contact_data").alias("response"),
@@ -139,7 +145,7 @@ def max_segments_passenger(facts: DataFrame) -> DataFrame:
     return _max_segments(facts, ["passenger_id"])
 
 
-def lowest_spenders(facts: DataFrame) -> DataFrame:
+def lowest_spenders(facts: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Passengers tied for the lowest total fare on non-cancelled flights, one row per paid segment.
 
     ``facts`` comes from ``ticket_facts`` with flights.  Totals skip NULL
@@ -150,7 +156,7 @@ def lowest_spenders(facts: DataFrame) -> DataFrame:
     totals = paid.groupBy("passenger_id").agg(F.sum("paid_amount").alias("total"))
     winners = rows_at_extreme(totals, "total", "min")
     w = winners.select(F.col("passenger_id").alias("__p"), "total")
-    hits = paid.join(w, paid["passenger_id"].eqNullSafe(w["__p"]))
+    hits = with_texts(paid.join(w, paid["passenger_id"].eqNullSafe(w["__p"])), texts)
     expanded = hits.select(
         "passenger_id", "passenger_name", "contact_data", "total",
         F.explode(F.array_repeat(F.lit(0), F.col("paid_segments").cast("int"))).alias("__seg"),
@@ -162,7 +168,7 @@ def lowest_spenders(facts: DataFrame) -> DataFrame:
     )
 
 
-def longest_flyers(facts: DataFrame) -> DataFrame:
+def longest_flyers(facts: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Passengers tied for the most actual minutes on arrived flights, the total shown as ``H:M:00``.
 
     Output rows are distinct over (passenger, name, contact, total): one
@@ -172,7 +178,7 @@ def longest_flyers(facts: DataFrame) -> DataFrame:
     totals = flown.groupBy("passenger_id").agg(F.sum("flown_minutes").alias("total_minutes"))
     winners = rows_at_extreme(totals, "total_minutes", "max")
     w = winners.select(F.col("passenger_id").alias("__p"), "total_minutes")
-    hits = flown.join(w, flown["passenger_id"].eqNullSafe(w["__p"]))
+    hits = with_texts(flown.join(w, flown["passenger_id"].eqNullSafe(w["__p"])), texts)
     return hits.select(
         "passenger_id", "passenger_name", "contact_data", F.col("total_minutes").cast("long").alias("total_minutes"),
         F.concat_ws("|", "passenger_id", "passenger_name", "contact_data", format_hours_minutes("total_minutes"))
@@ -186,11 +192,11 @@ def co_travel_components(tickets: DataFrame) -> DataFrame:
     Returns one row per passenger document: ``component``, the smallest
     document of its group, and ``size``, the number of documents in it.
     """
-    from skyledger.operators.graph import min_label_components
+    from skyledger.operators.linking import connected_components, link_rows
 
-    links = tickets.filter(F.col("passenger_id").isNotNull()).select(
-        F.col("passenger_id").alias("vertex"), F.col("book_ref").alias("group")
-    )
-    comp = min_label_components(links)
+    travellers = tickets.filter(F.col("passenger_id").isNotNull()).select("passenger_id", "book_ref").distinct()
+    linked = connected_components(link_rows(travellers, "passenger_id", "book_ref"))
+    comp = travellers.select("passenger_id").distinct().join(linked, F.col("passenger_id") == F.col("vertex"), "left").select(
+        "passenger_id", F.coalesce("component", "passenger_id").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(F.col("vertex").alias("passenger_id"), "component", "size")
+    return comp.join(sizes, "component").select("passenger_id", "component", "size")

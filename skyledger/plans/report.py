@@ -41,11 +41,12 @@ FLIGHT_COLUMNS = ["flight_id", "status", "aircraft_code", "departure_city", "arr
 
 @dataclass
 class ReportInputs:
-    """What the questions read, each derived from one scan of its source table.
+    """What the questions read, the first three worked out once for all of them.
 
     ``facts`` is every ticket with its segment figures (from tickets,
     ticket_flights and flights), ``totals`` the per-flight segment counts and
-    revenue, ``flights`` the flight columns the questions use.
+    revenue, ``flights`` the flight columns the questions use.  Names and
+    contacts stay in ``texts``, as few answers need them.
     """
 
     facts: DataFrame
@@ -54,18 +55,20 @@ class ReportInputs:
     routes: DataFrame
     airports: DataFrame
     aircrafts: DataFrame
+    texts: DataFrame
 
     @classmethod
     def from_tables(cls, tables) -> "ReportInputs":
         t = tables
         flights = t["flights"].select(*FLIGHT_COLUMNS)
         return cls(
-            facts=bookings.ticket_facts(t["tickets"], t["ticket_flights"], flights),
+            facts=bookings.ticket_facts(t["tickets"].select("ticket_no", "book_ref", "passenger_id"), t["ticket_flights"], flights),
             totals=operations.flight_totals(t["ticket_flights"]),
             flights=flights,
             routes=t["routes"].select("departure_city", "arrival_city"),
             airports=t["airports"].select("airport_name", "city"),
             aircrafts=t["aircrafts"].select("aircraft_code", "model"),
+            texts=t["tickets"].select("ticket_no", "passenger_name", "contact_data"),
         )
 
     def persist(self) -> "ReportInputs":
@@ -90,12 +93,12 @@ def questions(inputs: ReportInputs, params: ReportParams = ReportParams()) -> di
         1: bookings.max_party_size(i.facts),
         2: bookings.bookings_above_mean(i.facts),
         3: bookings.repeated_parties(i.facts),
-        4: bookings.party_manifest(i.facts, p.party_size),
+        4: bookings.party_manifest(i.facts, p.party_size, i.texts),
         5: bookings.max_segments_booking(i.facts),
         6: bookings.max_segments_booking_passenger(i.facts),
         7: bookings.max_segments_passenger(i.facts),
-        8: bookings.lowest_spenders(i.facts),
-        9: bookings.longest_flyers(i.facts),
+        8: bookings.lowest_spenders(i.facts, i.texts),
+        9: bookings.longest_flyers(i.facts, i.texts),
         10: network.multi_airport_cities(i.airports),
         11: network.least_connected_cities(i.routes),
         12: network.unconnected_city_pairs(i.airports, i.routes),

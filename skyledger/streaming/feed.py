@@ -232,52 +232,35 @@ def compact_flights(spark: SparkSession, flights: DataFrame, changes: str, targe
     return spark.read.parquet(target)
 
 
-WINDOW_SCHEMA = StructType([
-    StructField("window_start", TimestampType()), StructField("departure_city", StringType()),
-    StructField("departures", LongType()),
-])
+WINDOW_SCHEMA = "window_start TIMESTAMP, departure_city STRING, departures BIGINT"
 
 
-def departures_per_hour(spark: SparkSession, source: str, flights: DataFrame, target: str, checkpoint: str,
-                        lateness: str = "4 days", closed: str | None = None,
-                        max_files_per_trigger: int | None = None, **trigger) -> None:
+def departures_per_hour(spark: SparkSession, source: str, flights: DataFrame, closed: str, checkpoint: str,
+                        lateness: str = "4 days", max_files_per_trigger: int | None = None, **trigger) -> None:
     """Departures per departure city in hourly event-time windows of ``changed_at``.
 
     Rows more than ``lateness`` behind the latest event time seen may be
     dropped; repeated update_ids count once.  Window counts are kept in the
-    state store.  Each micro-batch stores the windows it changed under its own
-    batch id in ``target``, whose latest row per window is that window's
-    current count (``current_windows``), open windows included.  With
-    ``closed``, a second query appends each window to that exactly-once file
-    sink once the watermark has passed it, never revised.
+    state store.  A window is appended to the exactly-once file sink ``closed``
+    once the watermark has passed it, and never revised.
     """
-    def windows() -> DataFrame:
-        cities = flights.select("flight_id", "departure_city")
-        events = (
-            feed_stream(spark, source, max_files_per_trigger)
-            .withWatermark("changed_at", lateness)
-            .dropDuplicatesWithinWatermark(["update_id"])
-            .filter(F.col("status") == "Departed")
-            .join(cities, "flight_id")
-        )
-        return events.groupBy(F.window("changed_at", "1 hour"), "departure_city").agg(
-            F.count(F.lit(1)).alias("departures")
-        ).select(F.col("window.start").alias("window_start"), "departure_city", "departures")
-
-    table = BatchTable(spark, target, WINDOW_SCHEMA)
-    writer = windows().writeStream.outputMode("update").foreachBatch(table.write).option(
-        "checkpointLocation", checkpoint)
-    run(start(writer, **trigger))
-    if closed:
-        final = windows().writeStream.format("parquet").option("path", closed).option(
-            "checkpointLocation", f"{checkpoint}-closed")
-        run(start(final.outputMode("append"), **trigger))
+    cities = flights.select("flight_id", "departure_city")
+    events = (
+        feed_stream(spark, source, max_files_per_trigger)
+        .withWatermark("changed_at", lateness)
+        .dropDuplicatesWithinWatermark(["update_id"])
+        .filter(F.col("status") == "Departed")
+        .join(cities, "flight_id")
+    )
+    windows = events.groupBy(F.window("changed_at", "1 hour"), "departure_city").agg(F.count(F.lit(1)).alias("departures")).select(
+        F.col("window.start").alias("window_start"), "departure_city", "departures")
+    writer = windows.writeStream.format("parquet").option("path", closed).option("checkpointLocation", checkpoint)
+    run(start(writer.outputMode("append"), **trigger))
 
 
-def current_windows(spark: SparkSession, target: str) -> DataFrame:
-    """Each window's latest count from a ``departures_per_hour`` table."""
-    rows = BatchTable(spark, target, WINDOW_SCHEMA).read()
-    latest = rows.groupBy("window_start", "departure_city").agg(
-        F.max_by("departures", "batch_id").alias("departures")
-    )
-    return latest
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a stopped ``departures_per_hour`` has not closed yet, read from its state."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counts = operators.filter(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
+    state = spark.read.format("statestore").option("operatorId", counts).load(checkpoint)
+    return state.select(F.col("key.window.start").alias("window_start"), "key.departure_city", F.col("value.count").alias("departures"))

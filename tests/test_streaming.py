@@ -121,16 +121,12 @@ def test_departures_per_hour(spark, views, landing, work):
     flights = Tables(spark, root=sf_dir("sf0.01")).flights
     landing_dir = tempfile.mkdtemp(prefix="land-", dir=landing)
     os.symlink(os.path.join(landing, "staged"), os.path.join(landing_dir, "staged"))
-    _drain(spark, landing_dir,
-           lambda src: feed.departures_per_hour(
-        spark, src, flights, f"{work}/out", f"{work}/ck", closed=f"{work}/closed", max_files_per_trigger=1))
-    got = feed.current_windows(spark, f"{work}/out")
-    assert_matches_sql(got, views, streams_sql.STREAM_DEPARTURES_PER_HOUR_SQL)
-    # Closed windows were emitted once each, with their final counts.
+    _drain(spark, landing_dir, lambda src: feed.departures_per_hour(
+        spark, src, flights, f"{work}/closed", f"{work}/ck", max_files_per_trigger=1))
     closed = spark.read.parquet(f"{work}/closed")
-    keys = closed.select("window_start", "departure_city")
-    assert closed.count() > 0 and keys.distinct().count() == closed.count()
-    assert closed.join(got, ["window_start", "departure_city", "departures"], "left_anti").count() == 0
+    still_open = feed.open_windows(spark, f"{work}/ck")
+    assert closed.count() > 0 and still_open.count() > 0
+    assert_matches_sql(closed.unionByName(still_open), views, streams_sql.STREAM_DEPARTURES_PER_HOUR_SQL)
 
 
 def test_ticket_flights_ingest(spark, views, work):
