@@ -7,12 +7,24 @@ chats are the beginning of a longer one; only those that are not are rendered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.sinks import materialize
 
 
+def render_turn(role: str, text: str) -> Column:
+    """A turn as ``<|role|>``, a line break, its text and a line break.
+
+    A text that holds ``<|`` itself gets a backslash in between, one more than
+    it has there already, so no text can pass for the start of a turn; a role's
+    angle brackets and backslashes are written ``\\l``, ``\\g`` and ``\\\\``.
+    """
+    name = F.replace(role, F.lit("\\"), F.lit("\\\\"))
+    name = F.replace(F.replace(name, F.lit("<"), F.lit("\\l")), F.lit(">"), F.lit("\\g"))
+    return F.concat(F.lit("<|"), name, F.lit("|>\n"), F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|"), F.lit("\n"))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Render every maximal chat: (conv_id, n_turns, n_snapshots, chat).
 
@@ -39,7 +51,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_snapshots"))
     begun = prefixes.filter("at < n").select("prefix").distinct()
     kept = materialize(whole.join(begun, "prefix", "left_anti").select("conv_id", "n", "n_snapshots"))
-    turn = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n"))
+    turn = render_turn("role", "text")
     return place.join(kept, "conv_id").groupBy("conv_id").agg(
         F.first("n").cast("long").alias("n_turns"), F.first("n_snapshots").alias("n_snapshots"),
         F.sort_array(F.collect_list(F.struct("at", turn.alias("said")))).alias("said")

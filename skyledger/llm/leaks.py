@@ -1,10 +1,11 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into placeholders, case
-and punctuation go.  Windows of templates are joined by hash.  What stood in the
-placeholders must then map one to one between question and document, as it does
-when a question was copied or given new parameters, but not when two texts only
-have the same frame.  Questions with too few windows for that, as they are short
+and punctuation go.  Windows of templates are joined by hash.  The names and units
+in the placeholders must then map one to one between question and document, as
+they do when a question was copied or given new parameters, but not when two
+texts only have the same frame.  Numbers may differ freely, as two that were
+equal by chance need not stay so.  Questions with too few windows for that, as they are short
 or mostly numbers and names, are found by one hash of all their words.
 """
 
@@ -92,6 +93,8 @@ def _windows(texts: DataFrame, id_type: str, wanted: np.ndarray | None) -> DataF
                 if shared is not None:
                     hit = on_map(shared.value, window)
                     row, window, at = row[hit], window[hit], at[hit]
+                # The lowest bit tells numbers from names and units.
+                value = value & ~np.uint64(1) | (slot == NUMBER)
                 slots = [value[a:a + WINDOW][slot[a:a + WINDOW] > 0].view(np.int64) for a in at]
                 rows = pa.array(first + row)
                 yield pa.RecordBatch.from_arrays(
@@ -173,8 +176,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.first("id").alias("doc_id"), F.first("item_words").alias("item_words"),
         F.countDistinct("item_at").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))) & (
-        F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
+    named = F.filter("pairs", lambda p: p["item_slots"].bitwiseAND(1) == 0)
+    one_to_one = (F.size(named) == F.size(F.array_distinct(named["item_slots"]))) & (
+        F.size(named) == F.size(F.array_distinct(named["slots"])))
     words = F.col("windows") + WINDOW - 1
     leaks = copy.filter(one_to_one & (words >= LEAST_WORDS)).groupBy("row", "item_id").agg(
         F.first("doc_id").alias("doc_id"), F.max(words).alias("words"), F.first("item_words").alias("item_words"),

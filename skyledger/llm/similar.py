@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.blocks import block_rows, bucket_bits, to_buckets, unpack_all
 from skyledger.llm.sketches import key_map, on_map, summarise
 from skyledger.llm.words import LOWER, hash_words, mix, shingles, split_words, text_slices
-from skyledger.operators.graph import min_label_components
+from skyledger.operators.linking import connected_components
 from skyledger.sources.sinks import materialize
 
 SHINGLE = 5
@@ -210,8 +210,7 @@ def _groups_may_link(sides: DataFrame) -> DataFrame:
 
 def _components(links: DataFrame) -> DataFrame:
     """(node, component) for nodes in links (a, b)."""
-    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("group"))
-    return min_label_components(edges, vertex="node")
+    return connected_components(links).withColumnRenamed("vertex", "node")
 
 
 def grouped_prints(docs: DataFrame) -> DataFrame:

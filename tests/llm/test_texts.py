@@ -297,6 +297,21 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert kept.columns == docs.columns and 1 not in {r.doc_id for r in kept.collect()}
 
 
+def test_questions_with_new_parameters_are_found(spark):
+    # Made-up questions, each asked again with other numbers and names, some of them equal by chance.
+    pick = random.Random(8)
+    verbs, things = ["buys", "sells", "paints", "counts", "packs"], ["sacks", "boxes", "pencils", "melons", "shelves", "tickets"]
+    frames = {" ".join(["At noon {a} %s {x} %s and {b} %s {y} %s" % tuple(f(p) for p in (verbs, things) * 2 for f in (pick.choice,)),
+                        "for {z} coins, so how many %s does {a} still need" % pick.choice(things)]) for _ in range(60)}
+    names, value = ["Anna", "Bob", "Clara", "David"], lambda: pick.randint(1, 5)
+    fill = lambda f: f.format(**dict(zip("ab", pick.sample(names, 2))), x=value(), y=value(), z=value())
+    frames = sorted(frames)
+    benchmark = spark.createDataFrame([(i, fill(f)) for i, f in enumerate(frames)], "item_id long, text string")
+    docs = table(spark, [f"A riddle. {fill(f)}? Answer below." for f in frames])
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+    assert sum((i, i) in found for i in range(len(frames))) >= 0.9 * len(frames)
+
+
 def test_short_questions_and_those_of_numbers_are_found_whole(spark):
     asks = ["What is 7 times 8?", "Add 1 2 3 4 5 6 7 8 9 10 11 12", "Who wrote Faust?"]
     benchmark = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
