@@ -235,8 +235,38 @@ def build_segment_facts(spark: SparkSession, root: str) -> DataFrame:
     return segment_facts.build_segment_facts(tables(spark, root), f"{output_root(spark)}/segment_facts")
 
 
+def refresh_and_report(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh every warehouse table under ``<output_root>/nightly`` and answer the report from them."""
+    from skyledger.plans import nightly
+
+    return nightly.refresh_and_report(tables(spark, root), f"{output_root(spark)}/nightly", HUB_PARAMS)
+
+
+def mask_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the tickets without personal data into ``<output_root>/tickets_masked``.
+
+    The secret is read from the environment variable ``MASKING_SECRET``.  Without
+    it a new one is drawn and forgotten, so tokens differ from run to run.
+    """
+    import os
+    import secrets
+
+    from skyledger.plans import masking
+
+    secret = os.environ.get("MASKING_SECRET") or secrets.token_hex(32)
+    return masking.mask_personal_data(tables(spark, root).tickets, f"{output_root(spark)}/tickets_masked", secret)
+
+
 # ---- passengers ----------------------------------------------------------------------------------
 
+def cities_booked_together(spark: SparkSession, root: str) -> DataFrame:
+    """Rules from the cities that a traveller flies to, to the next one."""
+    from skyledger.plans import next_trips
+
+    t = tables(spark, root)
+    return next_trips.cities_booked_together(t.tickets, t.ticket_flights, t.flights)
+
+
 def rebook_cancelled_segments(spark: SparkSession, root: str) -> DataFrame:
     """The next free seat for everyone on a cancelled flight."""
     from skyledger.plans import rebooking
@@ -312,6 +342,14 @@ def booking_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return revenue.booking_total_mismatch(t.bookings, t.tickets, t.ticket_flights)
 
 
+def allocate_booking_totals(spark: SparkSession, root: str) -> DataFrame:
+    """What each booking was charged, divided among its segments."""
+    from skyledger.plans import allocation
+
+    t = tables(spark, root)
+    return allocation.allocate_booking_totals(t.bookings, t.tickets, t.ticket_flights)
+
+
 def sampled_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     from skyledger.plans import revenue
 
@@ -382,6 +420,13 @@ def aircraft_block_hours_daily(spark: SparkSession, root: str) -> DataFrame:
     return flight_ops.aircraft_block_hours_daily(tables(spark, root).flights)
 
 
+def fleet_needed(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft that must stand at each airport for the timetable to be flown."""
+    from skyledger.plans import fleet
+
+    return fleet.fleet_needed(tables(spark, root).flights)
+
+
 def connection_times(spark: SparkSession, root: str) -> DataFrame:
     from skyledger.plans import flight_ops
 
