@@ -9,6 +9,11 @@ limited to ``FILTER_BYTES``, so that every worker can hold one: where a corpus
 has more n-grams than fit, the filter keeps the frequent ones, by a threshold
 taken from the counts of the whole corpus, and the counts of all others are
 joined.
+
+A word's probability is a mixture of two.  One is its share of the counts of all
+pairs with the word before it, as sizes; the other its own share of the training
+tokens.  The more different words have followed the word before, the more the
+second one weighs (Witten and Bell's rule).  For each word before, the mixture adds up to 1.
 """
 
 from __future__ import annotations
@@ -31,8 +36,15 @@ BITS_PER_ENTRY = 16
 SHARED_WORDS = 1 << 20
 END = np.uint64(0x5EED0F7E27)
 LEVELS = 40
-#: Share of a word's probability that comes from the word before it, where that one is known.
-PAIR_WEIGHT = 0.2
+#: The size that stands for a count by its level: 1 is exact, 2**k to 2**(k + 1) - 1 count as about their mean.
+SIZES = np.concatenate(([0.0, 1.0], 1.4 * 2.0 ** np.arange(1, LEVELS)))
+#: The part of a pair's key that tells the word before.
+BEFORE = np.uint64(0xFFFFFFFF)
+
+
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """What stands for tokens in the keys of pairs that they begin."""
+    return mix(tokens, 7)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -42,7 +54,8 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         rows = len(offsets) - 1
         tokens = np.insert(hash_words(words), words.first[1:], END)
         # The first word of a text follows the end of another.
-        pairs = mix(mix(np.concatenate(([END], tokens[:-1])), 7) ^ tokens)
+        before = _before(np.concatenate(([END], tokens[:-1])))
+        pairs = mix(before ^ tokens) & ~BEFORE | before & BEFORE
         yield first, rows, tokens, pairs, np.repeat(np.arange(rows), words.count() + 1)
 
 
@@ -171,39 +184,61 @@ def _levels_below(counts: DataFrame, n: int, least: int) -> DataFrame:
     return counts.filter(F.col("n") == n).select("block").mapInArrow(run, "key long, level long")
 
 
-def _gain(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int) -> np.ndarray:
-    """What having seen a pair adds to the log10 probability of its second word, from the levels of all three."""
-    # Counts from 2**k to 2**(k + 1) - 1 are taken as 1.4 * 2**k, about their mean; 1 is exact.
-    size = np.concatenate(([0.0, 1.0], 1.4 * 2.0 ** np.arange(1, LEVELS)))
-    pair, before, word = size[np.minimum(np.minimum(pair, before), word)], size[before], size[word]
-    return np.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * pair / np.maximum(before, 1) * total / (word + 1))
+def count_followers(counts: DataFrame) -> DataFrame:
+    """For each word before others: (before, followers, mass), its distinct followers and the sum of their pairs' sizes."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for block in b.column(0).to_pylist():
+                keys, seen = unpack(block, ("u8", "u8"))
+                before, where = np.unique(keys & BEFORE, return_inverse=True)
+                size = SIZES[np.log2(seen).astype(int) + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before.view(np.int64)), pa.array(np.bincount(where)), pa.array(np.bincount(where, size))],
+                    ["before", "followers", "mass"])
 
-def _gains_below(scored: DataFrame, counts: DataFrame, least: int, total: int) -> DataFrame:
-    """Per row, the gains from pairs that the filter leaves out, as (row, gain).
+    return materialize(counts.filter("n = 2").select("block").mapInArrow(run, "before long, followers long, mass double")
+                       .groupBy("before").agg(F.sum("followers").alias("followers"), F.sum("mass").alias("mass")))
 
-    ``pairs`` holds hashes whose last 12 bits are the levels of both words;
-    ``loose`` those with a word that the filter leaves out, too, and whose level
-    is joined first.
-    """
-    rare = _levels_below(counts, 1, least)
-    loose = scored.select("row", F.inline("loose"))
-    for side in ("before", "word"):
-        loose = loose.join(rare.select(F.col("key").alias(side), F.col("level").alias(f"{side}_level")), side, "left")
-    level = lambda side: F.coalesce(f"{side}_level", F.lit(0))
-    loose = loose.select("row", F.col("pair").bitwiseOR(level("before") * 64).bitwiseOR(level("word")).alias("pair"))
-    pairs = scored.select("row", F.explode("pairs").alias("pair")).unionByName(loose)
-    seen = _levels_below(counts, 2, least).select(F.col("key").bitwiseAND(F.lit(-4096)).alias("key"), "level")
 
-    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _followers_of(words: np.ndarray, followers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Followers and mass of at most ``SHARED_WORDS`` words, brought to the driver."""
+    before = _before(words) & BEFORE
+    wanted = followers.sparkSession.sparkContext.broadcast(np.sort(before).view(np.int64))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            pair, level = (b.column(i).to_numpy() for i in (1, 2))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(_gain(level, pair >> 6 & 63, pair & 63, total))],
-                                             ["row", "gain"])
+            yield b.filter(pa.array(np.isin(b.column(0).to_numpy(), wanted.value)))
+
+    found = followers.mapInArrow(some, "before long, followers long, mass double").toArrow()
+    key, many, mass = (found.column(i).to_numpy() for i in range(3))
+    order = np.argsort(key)
+    at = order[np.searchsorted(key, before.view(np.int64), sorter=order)] if len(words) else order[:0]
+    return many[at], mass[at]
+
+
+def _rises(scored: DataFrame, counts: DataFrame, rare: DataFrame, lowest: int) -> DataFrame:
+    """Per row, what pairs add where the worker could not tell, as (row, more_rise).
 
-    found = pairs.withColumn("key", F.col("pair").bitwiseAND(F.lit(-4096))).join(seen, "key")
-    return found.select("row", "pair", "level").mapInArrow(gain, "row long, gain double").groupBy("row").agg(
-        F.sum("gain").alias("gain"))
+    ``loose`` holds pairs with a word that workers do not hold, whose followers or
+    count are joined; ``pairs`` those that only lack their own level.
+    """
+    loose = scored.select("row", F.inline("loose"))
+    for side in ("before", "word"):
+        loose = loose.join(rare.select(F.col("word").alias(side), F.col("followers" if side == "before" else "seen").alias(f"{side}_by")),
+                           side, "left")
+    # The level's upper bits tell which of the two words had to be joined.
+    first, second = (F.col("level").bitwiseAND(bit) > 0 for bit in (64, 128))
+    loose = loose.filter((~first | F.col("before_by").isNotNull()) & (~second | F.col("word_by").isNotNull())).select(
+        "row", "pair", F.col("level").bitwiseAND(63).alias("level"),
+        (F.col("rise") / F.when(first, F.col("before_by")).otherwise(1) / F.when(second, F.col("word_by") + 1).otherwise(1)).alias("rise"))
+    known = loose.filter("level > 0").select("row", "level", "rise")
+    if lowest:
+        open_pairs = scored.select("row", F.inline("pairs")).unionByName(loose.filter("level = 0").drop("level"))
+        below = _levels_below(counts, 2, lowest).withColumnRenamed("key", "pair")
+        known = known.unionByName(open_pairs.join(below, "pair").select("row", "level", "rise"))
+    size = F.when(F.col("level") == 1, F.lit(1.0)).otherwise(1.4 * F.pow(F.lit(2.0), F.col("level") - 1))
+    return known.groupBy("row").agg(F.sum(F.log10(1 + size * F.col("rise"))).alias("more_rise"))
 
 
 def shared_words(counts: DataFrame, most: int = SHARED_WORDS) -> tuple[np.ndarray, np.ndarray, int]:
@@ -232,7 +267,7 @@ def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = FILTER_BY
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score).  A token is a lower-cased word or the end of a text.  ``base_score``
     is the log10 probability under exact word counts with one added to each,
-    ``score`` that under words and the sizes of the counts of pairs.  A null or empty
+    ``score`` that under those and the sizes of the counts of pairs.  A null or empty
     text is its end alone; a null ``doc_id`` stays null; repeated rows count and
     are scored each; other columns are ignored; an empty table gives an empty
     result.
@@ -246,65 +281,79 @@ def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = FILTER_BY
     lowest = ngrams.least
     ngrams = spark.sparkContext.broadcast(ngrams)
     known_words, known_counts, least = shared_words(counts, shared)
-    table = spark.sparkContext.broadcast((known_words, known_counts))
+    followers = count_followers(counts)
+    table = spark.sparkContext.broadcast((known_words, known_counts, *_followers_of(known_words, followers)))
+    whole = total + distinct + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ngrams.value
-        keys, seen = table.value
+        keys, seen, many, mass = table.value
+        alone = np.log10(many / (many + mass))
         for b in batches:
             for first, rows, tokens, pairs, row in _tokens(b.column(1)):
                 part = b.slice(first, rows)
-                distinct_tokens, where = np.unique(tokens, return_inverse=True)
-                at = np.minimum(np.searchsorted(keys, distinct_tokens), max(len(keys) - 1, 0))
-                exact = np.where(keys[at] == distinct_tokens, seen[at], 0)[where] if len(keys) else 0 * where
+                distinct_tokens, where = np.unique(np.append(tokens, END), return_inverse=True)
+                held = np.zeros(len(where), bool)
+                exact, after, own = np.zeros((3, len(where)))
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, distinct_tokens), len(keys) - 1)
+                    held = (keys[at] == distinct_tokens)[where]
+                    exact, after, own = (np.where(held, c[at][where], 0) for c in (seen, many, alone))
+                # The end at the end stands before the first word.
+                shift = lambda c: np.concatenate((c[-1:], c[:-2]))
                 word = found.level(distinct_tokens)[where]
-                before = np.concatenate((found.level(np.array([END])), word[:-1]))
-                pair = found.level(pairs)
-                gain = _gain(pair, before, word, total + distinct + 1)
+                levels = found.level(pairs)
+                if lowest == 0:
+                    levels = np.minimum(np.minimum(levels, word[:-1]), shift(word))
+                has_word, has_before = held[:-1], shift(held)
+                held, exact, own, after = has_word & has_before, exact[:-1], own[:-1], shift(after)
+                rise = whole / np.where(has_before, after, 1) / np.where(has_word, exact + 1, 1)
+                gain = np.where(held, np.log10(1 + SIZES[levels] * rise), 0)
                 lists = lambda chosen, values, row=row, rows=rows: pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(row[chosen], np.arange(rows + 1)), pa.int32()), values)
-                other = exact == 0
-                missing = (pair == 0) & (lowest > 0)
-                loose = missing & ((before == 0) | (word == 0))
-                whole = missing & ~loose
-                packed = pairs & ~np.uint64(4095) | (before << 6 | word).astype(np.uint64)
-                # Where a word's level is known, the hash of the pair stands for it, which spreads evenly and joins nothing.
-                ends = [packed, np.where(before > 0, pairs, np.concatenate(([END], tokens[:-1]))),
-                        np.where(word > 0, pairs, tokens)]
+                # With no word left out of the table, those that it lacks are new.
+                other = ~has_word & (least > 1)
+                missing = held & (levels == 0) & (lowest > 0)
+                loose = ~held & ((levels > 0) | (lowest > 0)) & (least > 1)
+                before = np.concatenate(([END], tokens[:-1]))
+                # Where a word is held, the hash of the pair stands for it, which spreads evenly and joins nothing.
+                ends = {"pair": pairs, "level": (levels + 64 * ~has_before + 128 * ~has_word).astype("u8"),
+                        "before": np.where(has_before, pairs, before), "word": np.where(has_word, pairs, tokens)}
+                struct = lambda chosen, names: pa.StructArray.from_arrays(
+                    [*(pa.array(ends[n][chosen].view(np.int64)) for n in names), pa.array(rise[chosen])], [*names, "rise"])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(np.bincount(row, minlength=rows)),
-                     pa.array(np.bincount(row, exact > 0, rows).astype(np.int64)),
-                     pa.array(np.bincount(row, np.log10(exact + 1), rows)), pa.array(np.bincount(row, gain, rows)),
-                     lists(other, pa.array(tokens[other].view(np.int64))),
-                     lists(whole, pa.array(packed[whole].view(np.int64))),
-                     lists(loose, pa.StructArray.from_arrays([pa.array(e[loose].view(np.int64)) for e in ends],
-                                                             ["pair", "before", "word"]))],
+                     pa.array(np.bincount(row, has_word, rows).astype(np.int64)),
+                     pa.array(np.bincount(row, np.log10(exact + 1), rows)), pa.array(np.bincount(row, gain + own, rows)),
+                     lists(other, pa.array(tokens[other].view(np.int64))), lists(missing, struct(missing, ["pair"])),
+                     lists(loose, struct(loose, list(ends)))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "known", "gain", "rest", "pairs", "loose"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for block in b.column(0).to_pylist():
                 keys, seen = unpack(block, ("u8", "u8"))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[seen < least].view(np.int64)),
-                                                  pa.array(seen[seen < least].view(np.int64))], ["word", "seen"])
+                keys, seen = keys[seen < least], seen[seen < least]
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (keys, _before(keys) & BEFORE, seen)],
+                                                 ["word", "before", "seen"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(texts.mapInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, known double, gain double, "
-               "rest array<long>, pairs array<long>, loose array<struct<pair: long, before: long, word: long>>"
+               "rest array<long>, pairs array<struct<pair: long, rise: double>>, "
+               "loose array<struct<pair: long, level: long, before: long, word: long, rise: double>>"
     ).withColumn("row", F.monotonically_increasing_id()))
-    rare_words = counts.filter("n = 1").select("block").mapInArrow(rare, "word long, seen long")
+    rare_words = counts.filter("n = 1").select("block").mapInArrow(rare, "word long, before long, seen long")
+    rare_words = materialize(rare_words.join(followers, "before").drop("before"))
+    # A text's words and end are also what stands before its words and end, so they bring both their parts.
     more = scored.select("row", F.explode("rest").alias("word")).join(rare_words, "word").groupBy("row").agg(
-        F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more"))
-    result = scored.drop("rest", "pairs", "loose").join(more, "row", "left")
-    if lowest:
-        gains = _gains_below(scored, counts, lowest, total + distinct + 1)
-        result = result.join(gains.withColumnRenamed("gain", "more_gain"), "row", "left").withColumn(
-            "gain", F.col("gain") + F.coalesce("more_gain", F.lit(0.0)))
-    # A text's words and end are also what stands before its words and end, so as many of those are known.
+        F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more"),
+        F.sum(F.log10(F.col("followers") / (F.col("followers") + F.col("mass")))).alias("more_gain"))
+    result = scored.drop("rest", "pairs", "loose").join(more, "row", "left").join(
+        _rises(scored, counts, rare_words, lowest), "row", "left")
+    extra = lambda c: F.coalesce(c, F.lit(0.0))
     return result.withColumns({
         "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0)),
-        "base_score": F.col("known") + F.coalesce("more", F.lit(0.0))
-        - F.col("n_tokens") * float(np.log10(total + distinct + 1)),
+        "base_score": F.col("known") + extra("more") - F.col("n_tokens") * float(np.log10(whole)),
     }).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-              (F.col("base_score") + F.col("n_known") * float(np.log10(1 - PAIR_WEIGHT)) + F.col("gain")).alias("score"))
+              (F.col("base_score") + F.col("gain") + extra("more_gain") + extra("more_rise")).alias("score"))

@@ -231,30 +231,32 @@ def test_model_scores_use_exact_counts_and_beat_them(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def plain_scores(texts, trained):
-    """Scores from the sizes of all counts, without a filter."""
-    count = {i: Counter() for i in (1, 2)}
+def plain_model(texts, trained):
+    """The log10 probability of a word after another, from the sizes of all counts, without a filter."""
+    count, after = Counter(), defaultdict(Counter)
     for i in trained:
-        count[1].update(texts[i])
-        count[2].update(zip([b" end", *texts[i]], texts[i]))
-    total = sum(count[1].values()) + len(count[1]) + 1
+        count.update(texts[i])
+        for a, b in zip([b" end", *texts[i]], texts[i]):
+            after[a][b] += 1
+    total = sum(count.values()) + len(count) + 1
     size = lambda n: n if n < 2 else 1.4 * 2 ** int(math.log2(n))
-    out = {}
-    for i, t in texts.items():
-        out[i] = 0
-        for a, b in zip([b" end", *t], t):
-            weight = 0.2 if count[1][a] else 0
-            alone = (1 - weight) * (count[1][b] + 1) / total
-            rise = 0.25 * size(count[2][a, b]) / max(size(count[1][a]), 1) * total / (size(count[1][b]) + 1)
-            out[i] += math.log10(alone) + math.log10(1 + rise)
-    return out
+    mass = {a: sum(map(size, c.values())) for a, c in after.items()}
+
+    def score(a, b):
+        alone = (count[b] + 1) / total
+        return math.log10((len(after[a]) * alone + size(after[a][b])) / (len(after[a]) + mass[a]) if a in mass else alone)
+
+    return score, count
 
 
 @pytest.mark.parametrize("filter_bytes", [1 << 8, 1 << 14, 1 << 28])
 def test_model_scores_use_all_counts_whatever_fits_the_filter(spark, filter_bytes):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     texts = {r.doc_id: [*words(r.text), b" end"] for r in docs.collect()}
-    want = plain_scores(texts, [i for i in texts if i % 7 != 2])
+    model, words_seen = plain_model(texts, [i for i in texts if i % 7 != 2])
+    want = {i: sum(map(model, [b" end", *t], t)) for i, t in texts.items()}
+    for before in [b" end", b"unheard of", *list(words_seen)[:200]]:
+        assert sum(10 ** model(before, w) for w in [*words_seen, b"any other"]) == pytest.approx(1)
     found = score_texts(docs, F.col("doc_id") % 7 == 2, filter_bytes, shared=500).collect()
     assert len(found) == len(texts)
     # A filter takes a few n-grams in a thousand for others.
