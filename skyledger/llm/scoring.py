@@ -187,18 +187,32 @@ def _levels_below(counts: DataFrame, n: int, least: int) -> DataFrame:
 def count_followers(counts: DataFrame) -> DataFrame:
     """For each word before others: (before, followers, mass), its distinct followers and the sum of their pairs' sizes."""
 
+    bits = bucket_bits(counts)
+    types = ("u8", "u4", "f8")
+
+    def merged(before: np.ndarray, followers: np.ndarray, mass: np.ndarray) -> list[np.ndarray]:
+        before, where = np.unique(before, return_inverse=True)
+        return [before, np.bincount(where, followers).astype(np.uint32), np.bincount(where, mass).astype(np.float64)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
         for b in batches:
             for block in b.column(0).to_pylist():
                 keys, seen = unpack(block, ("u8", "u8"))
-                before, where = np.unique(keys & BEFORE, return_inverse=True)
-                size = SIZES[np.log2(seen).astype(int) + 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before.view(np.int64)), pa.array(np.bincount(where)), pa.array(np.bincount(where, size))],
-                    ["before", "followers", "mass"])
+                held.append(merged(keys << np.uint64(32), np.ones(len(keys)), SIZES[np.log2(seen).astype(int) + 1]))
+                if sum(len(h[0]) for h in held) >= 1 << 21:
+                    held = [merged(*map(np.concatenate, zip(*held, strict=True)))]
+                    if len(held[0][0]) >= 1 << 20:
+                        yield block_rows(*to_buckets(bits, *held.pop()))
+        if held:
+            yield block_rows(*to_buckets(bits, *merged(*map(np.concatenate, zip(*held, strict=True)))))
+
+    def add(blocks: pa.Table) -> pa.Table:
+        before, followers, mass = merged(*unpack_all(blocks.column("block").to_pylist(), types))
+        return pa.table({"before": (before >> np.uint64(32)).view(np.int64), "followers": followers.astype(np.int64), "mass": mass})
 
-    return materialize(counts.filter("n = 2").select("block").mapInArrow(run, "before long, followers long, mass double")
-                       .groupBy("before").agg(F.sum("followers").alias("followers"), F.sum("mass").alias("mass")))
+    blocks = counts.filter("n = 2").select("block").mapInArrow(run, "bucket int, block binary")
+    return materialize(blocks.groupBy("bucket").applyInArrow(add, "before long, followers long, mass double"))
 
 
 def _followers_of(words: np.ndarray, followers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
