@@ -53,26 +53,40 @@ def ticket_facts(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFra
 
 def party_sizes(facts: DataFrame) -> DataFrame:
     """Per booking: party_size (tickets with a passenger document), rows (all its tickets rows) and the
-    party's fingerprint (size, h1, h2) for comparing passenger lists."""
+    party's fingerprint (size, h1, h2) for comparing passenger lists; with ``ticket_facts`` also its segments.
+
+    Questions 1 to 4 take the result as ``parties``, so that a report groups the bookings once for all of them.
+    """
+    segments = [F.sum("segments").alias("segments")] if "segments" in facts.columns else []
     return facts.groupBy("book_ref").agg(
         F.count("passenger_id").alias("party_size"), F.count(F.lit(1)).alias("rows"),
-        *fingerprint_aggs("passenger_id"),
+        *fingerprint_aggs("passenger_id"), *segments,
     )
 
 
-def max_party_size(tickets: DataFrame) -> DataFrame:
+def passenger_totals(facts: DataFrame) -> DataFrame:
+    """The figures of ``ticket_facts`` summed per passenger document, NULL being one more group.
+
+    Questions 7 to 9 take the result, so that a report groups the passengers once for all of them.
+    """
+    figures = ("segments", "paid_segments", "paid_amount", "flown_segments", "flown_minutes")
+    return facts.groupBy("passenger_id").agg(*(F.sum(c).alias(c) for c in figures if c in facts.columns))
+
+
+def max_party_size(tickets: DataFrame, parties: DataFrame | None = None) -> DataFrame:
     """Largest party size over all bookings; one row, NULL on empty input."""
-    out = party_sizes(tickets).agg(F.max("party_size").alias("max_party_size"))
+    parties = party_sizes(tickets) if parties is None else parties
+    out = parties.agg(F.max("party_size").alias("max_party_size"))
     return out.withColumn("response", F.col("max_party_size").cast("string"))
 
 
-def bookings_above_mean(tickets: DataFrame) -> DataFrame:
+def bookings_above_mean(tickets: DataFrame, parties: DataFrame | None = None) -> DataFrame:
     """Number of bookings whose party is strictly larger than the mean party.
 
     The mean is all ticket rows over distinct ``book_ref`` values (NULL counting
     as one); the comparison ``size * bookings > rows`` is exact integer arithmetic.
     """
-    parties = party_sizes(tickets)
+    parties = party_sizes(tickets) if parties is None else parties
     stats = parties.agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("groups"))
     total_rows = stats.select("rows").scalar()
     groups = stats.select("groups").scalar()
@@ -85,12 +99,12 @@ def bookings_above_mean(tickets: DataFrame) -> DataFrame:
     return out.withColumn("response", F.col("bookings").cast("string"))
 
 
-def repeated_parties(tickets: DataFrame) -> DataFrame:
+def repeated_parties(tickets: DataFrame, parties: DataFrame | None = None) -> DataFrame:
     """Among bookings of the largest party size, the number of distinct passenger lists held by 2+ bookings.
 
     Lists compare as multisets of exact ``passenger_id`` text; ticket order never matters.
     """
-    parties = party_sizes(tickets)
+    parties = party_sizes(tickets) if parties is None else parties
     largest = parties.agg(F.max("party_size")).scalar()
     fp = parties.filter(F.col("book_ref").isNotNull() & (F.col("party_size") == largest))
     members = tickets.filter(F.col("book_ref").isNotNull() & F.col("passenger_id").isNotNull()).select(
@@ -106,13 +120,15 @@ def with_texts(rows: DataFrame, texts: DataFrame | None) -> DataFrame:
     return rows if texts is None else rows.join(texts, "ticket_no")
 
 
-def party_manifest(tickets: DataFrame, size: int = 3, texts: DataFrame | None = None) -> DataFrame:
+def party_manifest(tickets: DataFrame, size: int = 3, texts: DataFrame | None = None,
+                   parties: DataFrame | None = None) -> DataFrame:
     """Every ticket of bookings whose party size is exactly ``size``, as a ``|``-joined manifest line.
 
     NULL fields drop out together with their separator; nothing is escaped.
     ``texts`` holds the tickets' names and contacts if ``tickets`` does not.
     """
-    sized = party_sizes(tickets).filter(F.col("book_ref").isNotNull() & (F.col("party_size") == size))
+    parties = party_sizes(tickets) if parties is None else parties
+    sized = parties.filter(F.col("book_ref").isNotNull() & (F.col("party_size") == size))
     rows = with_texts(tickets.join(sized.select("book_ref"), "book_ref", "left_semi"), texts)
     return rows.select(
         "ticket_no", "book_ref", "passenger_id", "passenger_name", "contact_data",
@@ -145,7 +161,8 @@ def max_segments_passenger(facts: DataFrame) -> DataFrame:
     return _max_segments(facts, ["passenger_id"])
 
 
-def lowest_spenders(facts: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+def lowest_spenders(facts: DataFrame, texts: DataFrame | None = None,
+                    passengers: DataFrame | None = None) -> DataFrame:
     """Passengers tied for the lowest total fare on non-cancelled flights, one row per paid segment.
 
     ``facts`` comes from ``ticket_facts`` with flights.  Totals skip NULL
@@ -153,7 +170,8 @@ def lowest_spenders(facts: DataFrame, texts: DataFrame | None = None) -> DataFra
     winning ticket is expanded back to one row per paid segment.
     """
     paid = facts.filter(F.col("paid_segments") > 0)
-    totals = paid.groupBy("passenger_id").agg(F.sum("paid_amount").alias("total"))
+    passengers = passenger_totals(facts) if passengers is None else passengers
+    totals = passengers.filter(F.col("paid_segments") > 0).select("passenger_id", F.col("paid_amount").alias("total"))
     winners = rows_at_extreme(totals, "total", "min")
     w = winners.select(F.col("passenger_id").alias("__p"), "total")
     hits = with_texts(paid.join(w, paid["passenger_id"].eqNullSafe(w["__p"])), texts)
@@ -168,14 +186,17 @@ def lowest_spenders(facts: DataFrame, texts: DataFrame | None = None) -> DataFra
     )
 
 
-def longest_flyers(facts: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+def longest_flyers(facts: DataFrame, texts: DataFrame | None = None,
+                   passengers: DataFrame | None = None) -> DataFrame:
     """Passengers tied for the most actual minutes on arrived flights, the total shown as ``H:M:00``.
 
     Output rows are distinct over (passenger, name, contact, total): one
     passenger with two contact values gives two rows.
     """
     flown = facts.filter(F.col("flown_segments") > 0)
-    totals = flown.groupBy("passenger_id").agg(F.sum("flown_minutes").alias("total_minutes"))
+    passengers = passenger_totals(facts) if passengers is None else passengers
+    totals = passengers.filter(F.col("flown_segments") > 0).select(
+        "passenger_id", F.col("flown_minutes").alias("total_minutes"))
     winners = rows_at_extreme(totals, "total_minutes", "max")
     w = winners.select(F.col("passenger_id").alias("__p"), "total_minutes")
     hits = with_texts(flown.join(w, flown["passenger_id"].eqNullSafe(w["__p"])), texts)

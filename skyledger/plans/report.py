@@ -41,15 +41,18 @@ FLIGHT_COLUMNS = ["flight_id", "status", "aircraft_code", "departure_city", "arr
 
 @dataclass
 class ReportInputs:
-    """What the questions read, the first three worked out once for all of them.
+    """What the questions read, the first five worked out once for all of them.
 
     ``facts`` is every ticket with its segment figures (from tickets,
-    ticket_flights and flights), ``totals`` the per-flight segment counts and
+    ticket_flights and flights), ``parties`` and ``passengers`` are its figures
+    per booking and per passenger, ``totals`` the per-flight segment counts and
     revenue, ``flights`` the flight columns the questions use.  Names and
     contacts stay in ``texts``, as few answers need them.
     """
 
     facts: DataFrame
+    parties: DataFrame
+    passengers: DataFrame
     totals: DataFrame
     flights: DataFrame
     routes: DataFrame
@@ -61,8 +64,12 @@ class ReportInputs:
     def from_tables(cls, tables) -> "ReportInputs":
         t = tables
         flights = t["flights"].select(*FLIGHT_COLUMNS)
+        tickets = t["tickets"].select("ticket_no", "book_ref", "passenger_id")
+        facts = bookings.ticket_facts(tickets, t["ticket_flights"], flights)
         return cls(
-            facts=bookings.ticket_facts(t["tickets"].select("ticket_no", "book_ref", "passenger_id"), t["ticket_flights"], flights),
+            facts=facts,
+            parties=bookings.party_sizes(facts),
+            passengers=bookings.passenger_totals(facts),
             totals=operations.flight_totals(t["ticket_flights"]),
             flights=flights,
             routes=t["routes"].select("departure_city", "arrival_city"),
@@ -76,29 +83,32 @@ class ReportInputs:
 
         A lost executor's blocks are recomputed from the source tables.
         """
-        for df in (self.facts, self.totals, self.flights):
+        for df in self._shared():
             df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
-        for df in (self.facts, self.totals, self.flights):
+        for df in self._shared():
             df.unpersist()
 
+    def _shared(self) -> tuple[DataFrame, ...]:
+        return self.facts, self.parties, self.passengers, self.totals, self.flights
+
 
 def questions(inputs: ReportInputs, params: ReportParams = ReportParams()) -> dict[int, DataFrame]:
     """Every question's typed answer keyed by its number."""
     i = inputs
     p = params
     return {
-        1: bookings.max_party_size(i.facts),
-        2: bookings.bookings_above_mean(i.facts),
-        3: bookings.repeated_parties(i.facts),
-        4: bookings.party_manifest(i.facts, p.party_size, i.texts),
-        5: bookings.max_segments_booking(i.facts),
+        1: bookings.max_party_size(i.facts, i.parties),
+        2: bookings.bookings_above_mean(i.facts, i.parties),
+        3: bookings.repeated_parties(i.facts, i.parties),
+        4: bookings.party_manifest(i.facts, p.party_size, i.texts, i.parties),
+        5: bookings.max_segments_booking(i.parties),
         6: bookings.max_segments_booking_passenger(i.facts),
-        7: bookings.max_segments_passenger(i.facts),
-        8: bookings.lowest_spenders(i.facts, i.texts),
-        9: bookings.longest_flyers(i.facts, i.texts),
+        7: bookings.max_segments_passenger(i.passengers),
+        8: bookings.lowest_spenders(i.facts, i.texts, i.passengers),
+        9: bookings.longest_flyers(i.facts, i.texts, i.passengers),
         10: network.multi_airport_cities(i.airports),
         11: network.least_connected_cities(i.routes),
         12: network.unconnected_city_pairs(i.airports, i.routes),

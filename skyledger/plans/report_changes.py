@@ -24,8 +24,12 @@ def report_changes_after_updates(tables, target: str, params: ReportParams = Rep
     names = ("tickets", "ticket_flights", "routes", "airports", "aircrafts")
     current = {n: tables[n] for n in names} | {
         "flights": materialize(merge_flight_updates(tables["flights"], tables["flight_updates"])[0])}
-    before = questions(ReportInputs.from_tables(tables), params)
-    old = materialize(stack({q: before[q] for q in ABOUT_FLIGHTS}))
+    inputs = ReportInputs.from_tables(tables).persist()
+    try:
+        before = questions(inputs, params)
+        old = materialize(stack({q: before[q] for q in ABOUT_FLIGHTS}))
+    finally:
+        inputs.unpersist()
     new = build_report(current, target, params).filter(F.col("id").isin(*ABOUT_FLIGHTS))
     both = old.select("*", F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
         new.select("*", F.lit(0).alias("old"), F.lit(1).alias("new")))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 
 import pytest
 
@@ -95,3 +96,14 @@ def test_ties_go_to_the_smallest_key_for_any_partitioning(spark):
 def test_no_direct_route_from_null_rules(spark, routes, expected):
     airports = [("SVO", "Москва"), ("KZN", "Казань"), ("AER", "Сочи")]
     assert _answer(_tables(spark, routes=routes, airports=airports), 13) == expected
+
+
+def test_report_groups_bookings_and_passengers_once(spark):
+    """Questions read the kept figures per booking and per passenger instead of grouping all tickets again."""
+    inputs = ReportInputs.from_tables(_tables(spark)).persist()
+    try:
+        asked = report.questions(inputs)
+        plans = {q: asked[q]._jdf.queryExecution().optimizedPlan().toString() for q in (1, 2, 4, 8, 9)}
+    finally:
+        inputs.unpersist()
+    assert {q: p for q, p in plans.items() if re.search(r"Aggregate \[(book_ref|passenger_id)#\d+\]", p)} == {}
