@@ -9,13 +9,16 @@ some offset below ``PERIOD`` takes both to sampled positions.
 1. Tasks name the tuples of bytes at sampled positions by their hashes; a suffix
    without a repeated name in reach cannot share ``LENGTH`` bytes with another.
 2. The remaining suffixes are merged by the hash of their first ``LENGTH`` bytes.
-   A task finds the repeats among its own texts and sends each hash only once, so
-   no group grows with the copies of a string.
+   A task finds the repeats among its own texts and sends each string only once, so
+   no group grows with the copies of a string.  Strings that start side by side are
+   sent as one run of bytes, to a bucket that follows from what they have in common;
+   where that is too frequent for one bucket, they are sent as single hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import block_rows, bucket_bits, to_buckets, unpack_all
 from skyledger.llm.scoring import BITS_PER_ENTRY, FILTER_BYTES, NgramFilter, _spot
-from skyledger.llm.sketches import key_map, on_map
+from skyledger.llm.sketches import key_map, on_map, summarise
 from skyledger.llm.words import hash_ranges, mix, text_slices
 from skyledger.sources.sinks import materialize
 
@@ -34,7 +37,18 @@ PERIOD = 133
 COVER = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109])
 TUPLE = LENGTH - PERIOD + 1
 #: Starts of strings that a task compares among themselves before it sends their hashes.
-HELD_STARTS = 1 << 21
+HELD_STARTS = 1 << 20
+#: Bytes of texts that it holds for them at most, but for the last slice.
+HELD_BYTES = 1 << 24
+#: Bytes of texts hashed together; their hashes fit a processor's cache.
+CACHED_BYTES = 1 << 16
+#: One text in so many shows which homes are crowded; that only decides how evenly strings are dealt out.
+SHOWN = 16
+#: Slots of the table that counts runs by home, and runs among the texts shown that are never too many for one home.
+HOME_BITS = 20
+LEAST_CROWD = 6
+#: What a task sends: repeats that it found, single strings by their hashes, and runs of strings by their bytes.
+FOUND, STRINGS, RUNS = range(3)
 
 
 def _sampled(offsets: np.ndarray) -> np.ndarray:
@@ -52,8 +66,11 @@ def _names(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return hash_ranges(data, at, np.full(len(at), TUPLE))
 
 
-def _rolling(data: np.ndarray) -> np.ndarray:
-    """Hashes of the ``LENGTH`` bytes from every position, each joined from shorter ones."""
+def _rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``LENGTH`` bytes from every position, each joined from shorter ones, and their homes.
+
+    The home of a string is the smallest hash of 64 bytes in it: equal strings have the same, and mostly neighbours too.
+    """
     padded = np.concatenate((data, np.zeros(LENGTH + 8, np.uint8)))
     eight = mix(np.ndarray((len(data) + LENGTH,), "<u8", padded, strides=(1,)).copy(), 21)
     known = {8: eight}
@@ -68,8 +85,13 @@ def _rolling(data: np.ndarray) -> np.ndarray:
         join(a, a)
     join(64, 64)
     join(128, 64)
+    least, covered = known[64], 1
+    while covered < LENGTH - 63:
+        step = min(covered, LENGTH - 63 - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
     # The last eight bytes may overlap those before them.
-    return mix(known[192][:len(data)] + mix(eight[LENGTH - 8:LENGTH - 8 + len(data)], 22), 23)
+    strings = mix(known[192][:len(data)] + mix(eight[LENGTH - 8:LENGTH - 8 + len(data)], 22), 23)
+    return strings, mix(least[:len(data)], 24)
 
 
 def repeated_names(texts: DataFrame, limit: int = FILTER_BYTES) -> NgramFilter:
@@ -140,6 +162,64 @@ def _runs(keys: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> list[np.ndarray]:
     return [keys[edge], lo[edge].astype("u4"), (end - base)[last].astype("u4")]
 
 
+def _counted(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on for each length, one after another."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+@dataclass
+class _Held:
+    """Starts of strings that were searched together, in the order of the texts, and the bytes of these texts."""
+
+    data: np.ndarray
+    at: np.ndarray
+    strings: np.ndarray
+    homes: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    #: Starts whose string is repeated among them.
+    again: np.ndarray
+    #: First start of each run of neighbours with one home whose strings did not occur before, and the run's length.
+    first: np.ndarray
+    length: np.ndarray
+
+
+def _search(names: NgramFilter, batches: Iterable[pa.RecordBatch], held_starts: int) -> Iterator[_Held]:
+    """The strings in reach of a repeated name in batches of (key, text), some texts at a time."""
+    held: list[tuple[np.ndarray, ...]] = []
+    n_starts = n_bytes = 0
+
+    def search() -> _Held:
+        data, at, strings, homes, keys, starts = (np.concatenate(c) for c in zip(*held, strict=True))
+        held.clear()
+        order = np.argsort(strings)
+        new = np.ones(len(order), bool)
+        new[1:] = strings[order][1:] != strings[order][:-1]
+        again = ~new
+        again[:-1] |= ~new[1:]
+        once = np.sort(np.minimum.reduceat(order, np.flatnonzero(new)))
+        edge = np.flatnonzero(np.concatenate(
+            ([True], (np.diff(at[once]) != 1) | (homes[once][1:] != homes[once][:-1]))))
+        return _Held(data, at, strings, homes, keys, starts, order[again], once[edge],
+                     np.diff(np.append(edge, len(once))))
+
+    for b in batches:
+        of = b.column(0).to_numpy().view("u8")
+        for first, data, offsets in text_slices(b.column(1), CACHED_BYTES):
+            starts = _in_reach(names, data, offsets)
+            if len(starts):
+                text = np.searchsorted(offsets, starts, "right") - 1
+                strings, homes = _rolling(data)
+                held.append((data, n_bytes + starts, strings[starts], homes[starts], of[first + text],
+                             (starts - offsets[text]).astype("u4")))
+                n_starts, n_bytes = n_starts + len(starts), n_bytes + len(data)
+            if n_starts >= held_starts or n_bytes >= HELD_BYTES:
+                yield search()
+                n_starts = n_bytes = 0
+    if held:
+        yield search()
+
+
 def repeated_starts(texts: DataFrame, held_starts: int = HELD_STARTS) -> DataFrame:
     """Where strings of ``LENGTH`` bytes that occur elsewhere start: (key, lo, hi), one row for each text with any.
 
@@ -149,60 +229,70 @@ def repeated_starts(texts: DataFrame, held_starts: int = HELD_STARTS) -> DataFra
     """
     # A start takes many more bytes here than in its text, so there are more buckets than for other hashes.
     bits = bucket_bits(texts, 16)
-    names = texts.sparkSession.sparkContext.broadcast(repeated_names(texts.select("text")))
-    types, run_types = ("u8", "u8", "u4", "u1"), ("u8", "u4", "u4")
+    context = texts.sparkSession.sparkContext
+    names = context.broadcast(repeated_names(texts.select("text")))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+    def count(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        for h in _search(names.value, [batch], held_starts):
+            table += np.bincount(h.homes[h.first] >> np.uint64(64 - HOME_BITS), minlength=len(table)).astype("u4")
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            strings, keys, starts = (np.concatenate(c) for c in zip(*held, strict=True))
-            held.clear()
-            order = np.argsort(strings)
-            strings, keys, starts = strings[order], keys[order], starts[order]
-            new = np.ones(len(strings), bool)
-            new[1:] = strings[1:] != strings[:-1]
-            again = ~new
-            again[:-1] |= ~new[1:]
-            for found, (buckets, blocks) in (
-                    (False, to_buckets(bits, strings[new], keys[new], starts[new], again[new].astype("u1"))),
-                    (True, to_buckets(bits, *_runs(keys[again], starts[again], starts[again])))):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(buckets, pa.int32()), pa.array([found] * len(blocks), pa.bool_()),
-                     pa.array(blocks, pa.binary())], ["bucket", "found", "block"])
+    counts = summarise(texts.filter(F.pmod("key", F.lit(SHOWN)) == 0), count, 1 << HOME_BITS, "u4", np.add)
+    # A home that would fill a bucket by itself: its strings are dealt out one by one.
+    crowded = context.broadcast(counts > LEAST_CROWD + (int(counts.sum(dtype="i8")) >> bits))
+    string_types, run_types, found_types = ("u8", "u8", "u4"), ("u8", "u4", "u4"), ("u8", "u4", "u4")
 
-        for b in batches:
-            of = b.column(0).to_numpy().view("u8")
-            for first, data, offsets in text_slices(b.column(1)):
-                starts = _in_reach(names.value, data, offsets)
-                if len(starts):
-                    text = np.searchsorted(offsets, starts, "right") - 1
-                    held.append((_rolling(data)[starts], of[first + text], (starts - offsets[text]).astype("u4")))
-                if sum(len(h[0]) for h in held) >= held_starts:
-                    yield from flush()
-        if held:
-            yield from flush()
+    def rows(kind: int, buckets: list[int], blocks: list[bytes], data: list[bytes] | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(buckets, pa.int32()), pa.array([kind] * len(blocks), pa.int32()), pa.array(blocks, pa.binary()),
+             pa.array(data or [b""] * len(blocks), pa.binary())], ["bucket", "kind", "block", "data"])
 
-    def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        found = rows.column("found").to_numpy()
-        blocks = rows.column("block").to_pylist()
-        strings, keys, starts, again = unpack_all((b for b, f in zip(blocks, found, strict=True) if not f), types)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for h in _search(names.value, batches, held_starts):
+            yield rows(FOUND, *to_buckets(bits, *_runs(h.keys[h.again], h.starts[h.again], h.starts[h.again])))
+            apart = crowded.value[h.homes[h.first] >> np.uint64(64 - HOME_BITS)]
+            one = np.repeat(h.first[apart], h.length[apart]) + _counted(h.length[apart])
+            one = one[np.argsort(h.strings[one])]
+            yield rows(STRINGS, *to_buckets(bits, h.strings[one], h.keys[one], h.starts[one]))
+            first, length = h.first[~apart], h.length[~apart]
+            order = np.argsort(h.homes[first], kind="stable")
+            first, length = first[order], length[order]
+            buckets, blocks = to_buckets(bits, h.homes[first], h.keys[first], h.starts[first], length.astype("u4"),
+                                         keep=False)
+            whole, at = memoryview(h.data), h.at[first]
+            data = [whole[i:j] for i, j in zip(at.tolist(), (at + length + LENGTH - 1).tolist(), strict=True)]
+            ends = np.searchsorted(h.homes[first] >> np.uint64(64 - bits), np.array(buckets, np.uint64), "right")
+            yield rows(RUNS, buckets, blocks, [b"".join(data[i:j]) for i, j in zip([0, *ends[:-1]], ends, strict=False)])
+
+    def merge(key: tuple, sent: pa.Table) -> pa.Table:
+        kinds, blocks = sent.column("kind").to_numpy(), sent.column("block").to_pylist()
+        of = lambda kind: (b for b, k in zip(blocks, kinds, strict=True) if k == kind)
+        parts = [unpack_all(of(STRINGS), string_types)]
+        keys, lo, length = unpack_all(of(RUNS), run_types)
+        offsets = np.append(0, np.cumsum(length.astype("i8") + LENGTH - 1))
+        runs = pa.LargeStringArray.from_buffers(len(keys), pa.py_buffer(offsets), pa.py_buffer(
+            b"".join(sent.column("data").to_pylist())))
+        for i, data, offsets in text_slices(runs, CACHED_BYTES):
+            n = length[i:i + len(offsets) - 1].astype("i8")
+            nth = _counted(n)
+            parts.append([_rolling(data)[0][np.repeat(offsets[:-1], n) + nth], np.repeat(keys[i:i + len(n)], n),
+                          (np.repeat(lo[i:i + len(n)], n) + nth).astype("u4")])
+        strings, keys, starts = (np.concatenate(c) for c in zip(*parts, strict=True))
         order = np.argsort(strings)
         same = strings[order][1:] == strings[order][:-1]
-        again = again > 0
+        again = np.zeros(len(order), bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        buckets, sent = to_buckets(bits, *_runs(keys[again], starts[again], starts[again]))
-        ready = [b for b, f in zip(blocks, found, strict=True) if f]
+        buckets, found = to_buckets(bits, *_runs(keys[again], starts[again], starts[again]))
+        ready = list(of(FOUND))
         return pa.table({"bucket": pa.array(buckets + [key[0].as_py()] * len(ready), pa.int32()),
-                         "block": pa.array(sent + ready, pa.binary())})
+                         "block": pa.array(found + ready, pa.binary())})
 
     def gather(key: tuple, rows: pa.Table) -> pa.Table:
-        keys, lo, hi = _runs(*unpack_all(rows.column("block").to_pylist(), run_types))
+        keys, lo, hi = _runs(*unpack_all(rows.column("block").to_pylist(), found_types))
         edges = np.append(np.flatnonzero(np.diff(keys, prepend=~keys[:1])), len(keys))
         lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(c.astype("i4"))) for c in (lo, hi)]
         return pa.table({"key": keys[edges[:-1]].view("i8"), "lo": lists[0], "hi": lists[1]})
 
-    return texts.mapInArrow(send, "bucket int, found boolean, block binary").groupBy("bucket").applyInArrow(
+    return texts.mapInArrow(send, "bucket int, kind int, block binary, data binary").groupBy("bucket").applyInArrow(
         merge, "bucket int, block binary").groupBy("bucket").applyInArrow(gather, "key long, lo array<int>, hi array<int>")
 
 

@@ -9,11 +9,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import repeats, similar
+from skyledger.llm import repeats, similar, sketches
 from skyledger.llm.encoding import byte_encoder, encode_texts, stitches
 from skyledger.llm.leaks import drop_leaks, find_leaks
 from skyledger.llm.quality import judge_documents, keep_good, statistics
@@ -163,6 +164,17 @@ def test_similar_groups_are_those_of_all_pairs(spark):
     assert found == plain_groups(texts)
 
 
+def test_summaries_are_put_together_from_all_tasks(spark):
+    size = 3 * sketches.PIECE + 5
+
+    def add(array, batch):
+        array += np.bincount(batch.column(0).to_numpy() * 7 % size, minlength=size).astype(array.dtype)
+
+    found = sketches.summarise(spark.range(50_000, numPartitions=7), add, size, "u4", np.add)
+    assert (found == np.bincount(np.arange(50_000) * 7 % size, minlength=size)).all()
+    assert not sketches.summarise(spark.range(0), add, size, "u4", np.add).any()
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = near_copies(5)
     docs = table(spark, texts)
@@ -210,6 +222,22 @@ def test_no_group_grows_with_the_copies_of_a_passage(spark, monkeypatch):
         assert largest < max(total / 20, 10_000)
 
 
+def test_repeated_strings_are_sent_as_runs(spark, monkeypatch):
+    pick = random.Random(15)
+    noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    passages = [noise(1_000) for _ in range(100)]
+    docs, grouped = table(spark, [pick.choice(passages) + noise(50) for _ in range(400)]), []
+    group_by = type(docs).groupBy
+    monkeypatch.setattr(type(docs), "groupBy", lambda df, *by: grouped.append(df) or group_by(df, *by))
+    found = repeats.repeated_starts(docs.select(F.xxhash64("text").alias("key"), "text"))
+    monkeypatch.undo()
+    assert found.count() > 390
+    sent = next(df for df in grouped if "data" in df.columns or "found" in df.columns)
+    size = sum(F.octet_length(c) for c, kind in sent.dtypes if kind == "binary")
+    # Three tasks send up to 100 passages each, with 800 starts in every one.
+    assert sent.agg(F.sum(size)).first()[0] < 3 * 100 * 800 * 8
+
+
 def test_every_distance_is_in_the_difference_cover():
     assert {int(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
