@@ -10,6 +10,9 @@ Large groups of near copies would give candidates growing with the square of
 their size.  So every node is first compared with a few others that it shares
 entries with, some of them central to their group, which connects most of it.  Of the remaining
 candidates, all are compared that are not connected yet.
+
+Before any text is sent for a comparison, small sketches of both sets rule out
+most candidates that are not similar enough, and never one that is.
 """
 
 from __future__ import annotations
@@ -72,19 +75,42 @@ def _nodes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(np.diff(starts) > 0, mix(sums[1:] - sums[:-1], 12) | np.uint64(1), np.uint64(0))
 
 
+def _sketches(hashes: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its hashes falls on each bit; there are two to four bits for a hash."""
+    n = np.diff(starts)
+    bits = 1 << np.ceil(np.log2(np.maximum(2 * n, 64))).astype("i8")
+    ends = np.cumsum(bits)
+    row = np.repeat(np.arange(len(n)), n)
+    at = (ends - bits)[row] + (hashes & (bits[row] - 1).astype("u8")).astype("i8")
+    data = np.packbits(np.bincount(at, minlength=bits.sum()) & 1 > 0, bitorder="little").tobytes()
+    return [data[i:j] for i, j in zip(((ends - bits) // 8).tolist(), (ends // 8).tolist(), strict=True)]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many hashes are in only one of two sets, at least: each bit in which their sketches differ has one."""
+    x, y, width = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * max(len(a), len(b))
+    if len(a) < len(b):
+        x, y = y, x
+    while width > 8 * min(len(a), len(b)):
+        width //= 2
+        x = x >> width ^ x & (1 << width) - 1
+    return (x ^ y).bit_count()
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, node, n) of every text: a hash of the text, one of its set, and the set's size."""
+    """(doc_id, key, node, n, sketch) of every text: a hash of the text, and a hash, the size and a sketch of its set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [(_nodes(h, s), np.diff(s)) for _, h, s in shingle_sets(b.column(2))]
-            node, n = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0),) * 2
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(node.astype("u8").view("i8")),
-                                              pa.array(n.astype("i8"))], ["doc_id", "key", "node", "n"])
+            found = [(_nodes(h, s), np.diff(s), _sketches(h, s)) for _, h, s in shingle_sets(b.column(2))]
+            node, n = (np.concatenate([f[i] for f in found]) if found else np.empty(0) for i in range(2))
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(1), pa.array(node.astype("u8").view("i8")), pa.array(n.astype("i8")),
+                 pa.array([s for f in found for s in f[2]], pa.binary())], ["doc_id", "key", "node", "n", "sketch"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("key"), "text").mapInArrow(
-        run, f"doc_id {id_type}, key long, node long, n long")
+        run, f"doc_id {id_type}, key long, node long, n long, sketch binary")
 
 
 def shared_entries(docs: DataFrame) -> DataFrame:
@@ -147,8 +173,27 @@ def shared_entries(docs: DataFrame) -> DataFrame:
     return blocks.groupBy("bucket").applyInArrow(shared, "token long, node long, n int, at int, matches int")
 
 
+def likely_pairs(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes without those whose sketches differ too much for sets that are similar enough."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = prints.select("node", "n", "sketch").join(ends, "node", "left_semi").dropDuplicates(["node"])
+    side = lambda end: sets.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+            apart = np.array([least_difference(a.as_py(), b.as_py()) for a, b in zip(
+                batch.column("sketch_a"), batch.column("sketch_b"), strict=True)], "i8")
+            n, apart = n_a + n_b, np.maximum(apart, np.abs(n_a - n_b))
+            yield batch.select(["a", "b"]).filter(pa.array(SHARE[1] * (n - apart) >= SHARE[0] * (n + apart)))
+
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    return materialize(both.mapInArrow(likely, "a long, b long"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, prints: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of nodes whose sets are similar enough, compared whole."""
+    pairs = likely_pairs(pairs, prints)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = prints.groupBy("node").agg(F.min("key").alias("key")).join(ends, "node", "left_semi")
     texts = materialize(texts)

@@ -164,6 +164,21 @@ def test_similar_groups_are_those_of_all_pairs(spark):
     assert found == plain_groups(texts)
 
 
+def test_only_texts_that_may_be_similar_are_compared(spark):
+    pick = random.Random(14)
+    text = [f"w{i}" for i in range(900)]
+    copies = [" ".join(w if pick.random() > share else "other" for w in text) for share in (0, 0.002, 0.005, 0.02, 0.2, 1)]
+    prints = similar.fingerprints(table(spark, [*copies, " ".join(text[:800]), " ".join(text[:450])])).collect()
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in map(words, [*copies, " ".join(text[:800]), " ".join(text[:450])])]
+    rows = {r.doc_id: r for r in prints}
+    pairs = {(rows[i].node, rows[j].node): (sets[i], sets[j]) for i in rows for j in rows if i < j}
+    found = similar.likely_pairs(spark.createDataFrame([*pairs], "a long, b long"), spark.createDataFrame(prints))
+    found = {tuple(r) for r in found.collect()}
+    share = {p: len(a & b) / len(a | b) for p, (a, b) in pairs.items()}
+    assert {p for p in pairs if share[p] >= 0.8} <= found
+    assert found and not {p for p in found if share[p] < 0.5}
+
+
 def test_summaries_are_put_together_from_all_tasks(spark):
     size = 3 * sketches.PIECE + 5
 
