@@ -95,3 +95,8 @@ class PieceSplitter:
             return self.whole(text)
         first, *words = text.split(" ")
         return self.join((self.whole(first), self.join(map(self.by_word.__getitem__, words))))
+
+    def forget(self) -> None:
+        """Give back the memory of what is remembered; a worker lives on after its task."""
+        self.by_piece.clear()
+        self.by_word.clear()

@@ -106,6 +106,7 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None, chunk: int = CH
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(ids, pa.binary()), pa.array(map(enc.decode, ids), pa.binary())],
                     [*part.schema.names[:-1], "ids", "decoded"])
+        enc.encode.forget()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder()

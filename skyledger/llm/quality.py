@@ -21,6 +21,8 @@ from skyledger.llm.words import hash_ranges, hash_words, mix, shingles, split_wo
 #: Labelled documents that the trees are fitted on, at most; chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 WINDOW = 5
+#: Rows that a task hands back at a time, so that it holds few copies of long texts.
+PART_ROWS = 1_000
 
 FEATURES = {  # name: direction that the score may take as the feature grows, 0 for any
     "log_words": 0, "word_length": 0, "symbols": -1, "capitals": -1, "digits": 0, "bars": -1, "marks": -1,
@@ -159,6 +161,8 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.filter(pa.array(verdicts(statistics(b.column(at)), trees)[1]))
+            for i in range(0, len(b), PART_ROWS):
+                part = b.slice(i, PART_ROWS)
+                yield part.filter(pa.array(verdicts(statistics(part.column(at)), trees)[1]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.blocks import block_rows, bucket_bits, to_buckets, unpack_all
+from skyledger.llm.blocks import block_rows, bucket_bits, short_batches, to_buckets, unpack_all
 from skyledger.llm.sketches import key_map, on_map, summarise
 from skyledger.llm.words import LOWER, hash_words, mix, shingles, split_words, text_slices
 from skyledger.operators.graph import min_label_components
@@ -46,6 +46,8 @@ FIRST_PARTNERS = 12
 FIRST_CENTRES = 4
 #: Candidates between two groups that are compared before the others.
 FIRST_PAIRS = 64
+#: Prefix entries that a task gathers before it sends them.
+SENT_ENTRIES = 500_000
 ENTRY = ("u8", "u8", "u4", "u4", "u1", "u1")
 
 
@@ -128,8 +130,8 @@ def shared_entries(docs: DataFrame) -> DataFrame:
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequencies.value
+        held: list[tuple[np.ndarray, ...]] = []
         for b in batches:
-            held = []
             for _, hashes, starts in shingle_sets(b.column(0), table):
                 n, node = np.diff(starts), _nodes(hashes, starts)
                 need = -(-SHARE[0] * n // SHARE[1])
@@ -144,17 +146,25 @@ def shared_entries(docs: DataFrame) -> DataFrame:
                 at = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
                 token = hashes[starts[:-1][row] + at]
                 frequent = table[token >> np.uint64(64 - TABLE_BITS)] > FREQUENT + 2 * chance
-                held.append((token, node[row], n[row], at + 1, matches[row], frequent))
-            if held:
-                token, node, *rest = (np.concatenate(c) for c in zip(*held, strict=True))
-                # Frequent entries are dealt out by node, others by entry; a text's copies are sent once.
-                bucket = np.where(rest[-1], mix(token ^ node, 13), token)
-                order = np.lexsort((node, bucket))
-                once = np.ones(len(order), bool)
-                once[1:] = (bucket[order][1:] != bucket[order][:-1]) | (node[order][1:] != node[order][:-1])
-                order = order[once]
-                columns = [c[order].astype(t) for c, t in zip((token, node, *rest), ENTRY, strict=True)]
-                yield block_rows(*to_buckets(bits, bucket[order], *columns, keep=False))
+                held.append(tuple(c.astype(t) for c, t in zip(
+                    (token, node[row], n[row], at + 1, matches[row], frequent), ENTRY, strict=True)))
+                if sum(len(token) for token, *_ in held) >= SENT_ENTRIES:
+                    yield send(held)
+                    held = []
+        if held:
+            yield send(held)
+
+    def send(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+        token, node, *_, frequent = columns
+        # Frequent entries are dealt out by node, others by entry; a text's copies are sent once.
+        bucket = np.where(frequent > 0, mix(token ^ node, 13), token)
+        order = np.lexsort((node, bucket))
+        bucket, node = bucket[order], node[order]
+        once = np.ones(len(order), bool)
+        once[1:] = (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])
+        order = order[once]
+        return block_rows(*to_buckets(bits, bucket[once], *(c[order] for c in columns), keep=False))
 
     def shared(key: tuple, blocks: pa.Table) -> pa.Table:
         token, node, n, at, matches, frequent = unpack_all(blocks.column("block").to_pylist(), ENTRY)
@@ -261,6 +271,11 @@ def _components(links: DataFrame) -> DataFrame:
 
 def grouped_prints(docs: DataFrame) -> DataFrame:
     """Fingerprints with the ``group`` of each text, null where it has no shingles."""
+    with short_batches(docs.sparkSession):
+        return _grouped_prints(docs)
+
+
+def _grouped_prints(docs: DataFrame) -> DataFrame:
     prints = materialize(fingerprints(docs))
     entries = materialize(shared_entries(docs))
     # A different partner for each entry; which one depends on both, so a group's members do not all meet the same.

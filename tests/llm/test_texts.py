@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import repeats, similar, sketches
+from skyledger.llm.blocks import BATCH_ROWS, short_batches
 from skyledger.llm.encoding import byte_encoder, encode_texts, stitches
 from skyledger.llm.leaks import drop_leaks, find_leaks
 from skyledger.llm.quality import judge_documents, keep_good, statistics
@@ -72,6 +73,18 @@ def test_encoding_matches_the_ranks_library_also_across_chunks(spark):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_workers_hold_no_pieces_after_their_tasks(spark):
+    encode_texts(table(spark, ["some plain words"] * 50)).collect()
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+    def held(batches):
+        for _ in batches:
+            encode = byte_encoder(ranks).encode
+            yield pa.RecordBatch.from_arrays([pa.array([len(encode.by_word) + len(encode.by_piece)])], ["n"])
+
+    assert {r.n for r in spark.range(0, 8, 1, 8).mapInArrow(held, "n long").collect()} == {0}
+
+
 def test_a_piece_longer_than_the_overlap_is_not_cut():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoder, text = byte_encoder(path), "ab " + "x" * 50 + " cd ef"
@@ -190,6 +203,20 @@ def test_summaries_are_put_together_from_all_tasks(spark):
     assert not sketches.summarise(spark.range(0), add, size, "u4", np.add).any()
 
 
+def test_near_copies_are_found_with_few_texts_in_a_batch(spark, monkeypatch):
+    before, used, plain = spark.conf.get(BATCH_ROWS), [], similar.fingerprints
+    monkeypatch.setattr(similar, "fingerprints", lambda docs: used.append(int(spark.conf.get(BATCH_ROWS))) or plain(docs))
+    similar.group_similar(table(spark, ["a b c d e f g"] * 3)).collect()
+    assert used == [1_000] and spark.conf.get(BATCH_ROWS) == before
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(b)])], ["n"])
+
+    with short_batches(spark, 10):
+        assert {r.n for r in spark.range(0, 30, 1, 1).mapInArrow(sizes, "n long").collect()} == {10}
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = near_copies(5)
     docs = table(spark, texts)
