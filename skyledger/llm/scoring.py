@@ -20,9 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,10 @@ LEVELS = 40
 SIZES = np.concatenate(([0.0, 1.0], 1.4 * 2.0 ** np.arange(1, LEVELS)))
 #: The part of a pair's key that tells the word before.
 BEFORE = np.uint64(0xFFFFFFFF)
+#: Pairs that lack their own level, with what each unit of it adds.
+PAIRS = "array<struct<pair: bigint, rise: double>>"
+#: Lists that describe pairs with a word that workers do not hold.
+LOOSE = {"pair": "bigint", "level": "tinyint", "before": "int", "word": "int", "rise": "double"}
 
 
 def _before(tokens: np.ndarray) -> np.ndarray:
@@ -47,6 +54,15 @@ def _before(tokens: np.ndarray) -> np.ndarray:
     return mix(tokens, 7)
 
 
+def _lists(row: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:
+    """Values as one list for each row, given their rows in ascending order."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), values)
+
+
+def _structs(pair: np.ndarray, rise: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(pair.view(np.int64)), pa.array(rise)], ["pair", "rise"])
+
+
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each slice: first row, rows, token hashes with an end after each text, hashes of pairs, rows of tokens."""
     for first, data, offsets in text_slices(texts):
@@ -63,7 +79,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     """Exact counts of words and pairs in column ``text`` as (n, bucket, size, total, levels, block).
 
     ``block`` holds ``size`` hashes and their counts, ``total`` their sum and
-    ``levels`` how many reach each power of two.
+    ``levels`` how many reach each power of two.  A bucket's rows follow each other.
     """
     bits = bucket_bits(texts)
 
@@ -86,20 +102,23 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         if held:
             yield from flush()
 
+    schema = pa.schema([("n", pa.int32()), ("bucket", pa.int32()), ("size", pa.int64()), ("total", pa.int64()),
+                        ("levels", pa.list_(pa.int64())), ("block", pa.binary())])
+
     def add(key: tuple, blocks: pa.Table) -> pa.Table:
-        keys, counts = unpack_all(blocks.column("block").to_pylist(), ("u8", "u4"))
-        keys, where = np.unique(keys, return_inverse=True)
-        counts = np.bincount(where, counts).astype(np.uint64)
-        levels = np.bincount(np.log2(counts).astype(int), minlength=LEVELS)[::-1].cumsum()[::-1]
-        return pa.table({"n": [key[0].as_py()], "bucket": [key[1].as_py()], "size": [len(keys)],
-                         "total": [int(counts.sum())], "levels": [levels.tolist()],
-                         "block": [to_buckets(0, keys, counts)[1][0]]},
-                        schema=pa.schema([("n", pa.int32()), ("bucket", pa.int32()), ("size", pa.int64()),
-                                          ("total", pa.int64()), ("levels", pa.list_(pa.int64())),
-                                          ("block", pa.binary())]))
+        rows = []
+        for n in sorted(pc.unique(blocks.column("n")).to_pylist()):
+            same = blocks.filter(pc.equal(blocks.column("n"), n)).column("block")
+            keys, counts = unpack_all(same.to_pylist(), ("u8", "u4"))
+            keys, where = np.unique(keys, return_inverse=True)
+            counts = np.bincount(where, counts).astype(np.uint64)
+            levels = np.bincount(np.log2(counts).astype(int), minlength=LEVELS)[::-1].cumsum()[::-1]
+            rows.append({"n": n, "bucket": key[0].as_py(), "size": len(keys), "total": int(counts.sum()),
+                         "levels": levels.tolist(), "block": to_buckets(0, keys, counts)[1][0]})
+        return pa.Table.from_pylist(rows, schema)
 
     counted = texts.select("text").mapInArrow(count, "n int, bucket int, block binary")
-    return materialize(counted.groupBy("n", "bucket").applyInArrow(
+    return materialize(counted.groupBy("bucket").applyInArrow(
         add, "n int, bucket int, size long, total long, levels array<long>, block binary"))
 
 
@@ -149,21 +168,24 @@ def build_filter(counts: DataFrame, limit: int = FILTER_BYTES) -> NgramFilter:
     least = next(k for k in range(LEVELS) if entries[k] * BITS_PER_ENTRY / 8 <= limit or k == LEVELS - 1)
     bits = int(counts.agg(F.max("bucket")).first()[0] or 0).bit_length()
 
-    def build(key: tuple, blocks: pa.Table) -> pa.Table:
-        entered = []
-        for block in blocks.column("block").to_pylist():
-            keys, seen = unpack(block, ("u8", "u8"))
-            top = np.log2(seen).astype(int)
-            keep = top >= least
-            keys, top = keys[keep], top[keep]
-            entered += [_spot(keys[top >= k], k) for k in range(int(top.max(initial=-1)) + 1)]
-        size = max(1, sum(len(at) for at, _ in entered) * BITS_PER_ENTRY // 64)
-        words = np.zeros(size, np.uint64)
-        for at, mask in entered:
-            np.bitwise_or.at(words, at * size >> 32, mask)
-        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([words.tobytes()])})
-
-    rows = counts.select("bucket", "block").groupBy("bucket").applyInArrow(build, "bucket int, part binary")
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
+        for bucket, blocks in groupby(rows, itemgetter(0)):
+            entered = []
+            for _, block in blocks:
+                keys, seen = unpack(block, ("u8", "u8"))
+                top = np.log2(seen).astype(int)
+                keep = top >= least
+                keys, top = keys[keep], top[keep]
+                entered += [_spot(keys[top >= k], k) for k in range(int(top.max(initial=-1)) + 1)]
+            size = max(1, sum(len(at) for at, _ in entered) * BITS_PER_ENTRY // 64)
+            words = np.zeros(size, np.uint64)
+            for at, mask in entered:
+                np.bitwise_or.at(words, at * size >> 32, mask)
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([words.tobytes()])], ["bucket", "part"])
+
+    # The counts of a bucket already lie together, so they need not be sent again.
+    rows = counts.select("bucket", "block").mapInArrow(build, "bucket int, part binary")
     parts = {r["bucket"]: np.frombuffer(r["part"], np.uint64) for r in rows.toLocalIterator()}
     words = [parts.get(b, np.zeros(1, np.uint64)) for b in range(1 << bits)]
     return NgramFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]), bits, least)
@@ -218,11 +240,14 @@ def count_followers(counts: DataFrame) -> DataFrame:
 def _followers_of(words: np.ndarray, followers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Followers and mass of at most ``SHARED_WORDS`` words, brought to the driver."""
     before = _before(words) & BEFORE
-    wanted = followers.sparkSession.sparkContext.broadcast(np.sort(before).view(np.int64))
+    # A number above all keys stands at the end, so that a search always meets one.
+    wanted = followers.sparkSession.sparkContext.broadcast(np.append(np.sort(before).view(np.int64), 1 << 32))
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = wanted.value
         for b in batches:
-            yield b.filter(pa.array(np.isin(b.column(0).to_numpy(), wanted.value)))
+            key = b.column(0).to_numpy()
+            yield b.filter(pa.array(keys[np.searchsorted(keys, key)] == key))
 
     found = followers.mapInArrow(some, "before long, followers long, mass double").toArrow()
     key, many, mass = (found.column(i).to_numpy() for i in range(3))
@@ -231,28 +256,55 @@ def _followers_of(words: np.ndarray, followers: DataFrame) -> tuple[np.ndarray,
     return many[at], mass[at]
 
 
-def _rises(scored: DataFrame, counts: DataFrame, rare: DataFrame, lowest: int) -> DataFrame:
-    """Per row, what pairs add where the worker could not tell, as (row, more_rise).
+def _add_rare(scored: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add to each text what words bring that workers do not hold, and the pairs with them.
 
-    ``loose`` holds pairs with a word that workers do not hold, whose followers or
-    count are joined; ``pairs`` those that only lack their own level.
+    ``rest`` holds such words, each of which is looked up once.  Pairs name theirs by
+    their places in it, or -1 for a word that workers hold.  Pairs whose own level is
+    still unknown stay, as ``open``.
     """
-    loose = scored.select("row", F.inline("loose"))
-    for side in ("before", "word"):
-        loose = loose.join(rare.select(F.col("word").alias(side), F.col("followers" if side == "before" else "seen").alias(f"{side}_by")),
-                           side, "left")
-    # The level's upper bits tell which of the two words had to be joined.
-    first, second = (F.col("level").bitwiseAND(bit) > 0 for bit in (64, 128))
-    loose = loose.filter((~first | F.col("before_by").isNotNull()) & (~second | F.col("word_by").isNotNull())).select(
-        "row", "pair", F.col("level").bitwiseAND(63).alias("level"),
-        (F.col("rise") / F.when(first, F.col("before_by")).otherwise(1) / F.when(second, F.col("word_by") + 1).otherwise(1)).alias("rise"))
-    known = loose.filter("level > 0").select("row", "level", "rise")
-    if lowest:
-        open_pairs = scored.select("row", F.inline("pairs")).unionByName(loose.filter("level = 0").drop("level"))
-        below = _levels_below(counts, 2, lowest).withColumnRenamed("key", "pair")
-        known = known.unionByName(open_pairs.join(below, "pair").select("row", "level", "rise"))
+    found = scored.select("row", F.posexplode("rest").alias("at", "word")).join(rare, "word").groupBy("row").agg(
+        F.collect_list(F.struct("at", "seen", "followers", "mass")).alias("found"))
+    joined = scored.withColumn("rest", F.size("rest").cast("long")).join(found, "row", "left")
+    kept = [c for c in scored.columns if c not in ("rest", *LOOSE)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            c = dict(zip(b.schema.names, b.columns, strict=True))
+            n = b.num_rows
+            rows_of = lambda lists, n=n: np.repeat(np.arange(n), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            start = np.cumsum(np.append(0, c["rest"].to_numpy()))
+            owner, words = rows_of(c["found"]), c["found"].flatten()
+            at, *values = (v.to_numpy() for v in words.flatten())
+            at = start[owner] + at
+            # The last place is for words that workers hold, which pairs have taken into account.
+            seen, followers, mass = np.zeros((3, start[-1] + 1))
+            for place, v in zip((seen, followers, mass), values, strict=True):
+                place[at] = v
+            followers[-1] = 1
+            row = rows_of(c["pair"])
+            pair, level, before, word, rise = (c[k].flatten().to_numpy() for k in LOOSE)
+            first, second = (np.where(k < 0, -1, start[row] + k) for k in (before, word))
+            known = (followers[first] > 0) & ((word < 0) | (seen[second] > 0))
+            row, pair, level, first, second, rise = (v[known] for v in (row, pair, level, first, second, rise))
+            rise = rise / followers[first] / (seen[second] + 1)
+            c["n_known"] = pa.array(c["n_known"].to_numpy() + np.bincount(owner, minlength=n))
+            c["known"] = pa.array(c["known"].to_numpy() + np.bincount(owner, np.log10(seen[at] + 1), n))
+            c["gain"] = pa.array(c["gain"].to_numpy() + np.bincount(row, np.log10(1 + SIZES[level] * rise), n)
+                                 + np.bincount(owner, np.log10(followers[at] / (followers[at] + mass[at])), n))
+            unsure = level == 0
+            c["open"] = _lists(row[unsure], n, _structs(pair[unsure], rise[unsure]))
+            yield pa.RecordBatch.from_arrays([c[k] for k in (*kept, "open")], [*kept, "open"])
+
+    return joined.mapInArrow(run, ", ".join(f"{k} {joined.schema[k].dataType.simpleString()}" for k in kept) + f", open {PAIRS}")
+
+
+def _add_open(scored: DataFrame, pairs: DataFrame, counts: DataFrame, lowest: int) -> DataFrame:
+    """Add to each text what its ``pairs`` bring whose level the filter leaves out."""
     size = F.when(F.col("level") == 1, F.lit(1.0)).otherwise(1.4 * F.pow(F.lit(2.0), F.col("level") - 1))
-    return known.groupBy("row").agg(F.sum(F.log10(1 + size * F.col("rise"))).alias("more_rise"))
+    more = pairs.join(_levels_below(counts, 2, lowest).withColumnRenamed("key", "pair"), "pair").groupBy("row").agg(
+        F.sum(F.log10(1 + size * F.col("rise"))).alias("more"))
+    return scored.join(more, "row", "left").withColumn("gain", F.col("gain") + F.coalesce("more", F.lit(0.0)))
 
 
 def shared_words(counts: DataFrame, most: int = SHARED_WORDS) -> tuple[np.ndarray, np.ndarray, int]:
@@ -323,25 +375,26 @@ def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = FILTER_BY
                 held, exact, own, after = has_word & has_before, exact[:-1], own[:-1], shift(after)
                 rise = whole / np.where(has_before, after, 1) / np.where(has_word, exact + 1, 1)
                 gain = np.where(held, np.log10(1 + SIZES[levels] * rise), 0)
-                lists = lambda chosen, values, row=row, rows=rows: pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(row[chosen], np.arange(rows + 1)), pa.int32()), values)
-                # With no word left out of the table, those that it lacks are new.
-                other = ~has_word & (least > 1)
+                # With no word left out of the table, those that it lacks are new; so are those that a whole filter lacks.
+                other = ~has_word & (least > 1) & ((word[:-1] > 0) | (lowest > 0))
                 missing = held & (levels == 0) & (lowest > 0)
                 loose = ~held & ((levels > 0) | (lowest > 0)) & (least > 1)
-                before = np.concatenate(([END], tokens[:-1]))
-                # Where a word is held, the hash of the pair stands for it, which spreads evenly and joins nothing.
-                ends = {"pair": pairs, "level": (levels + 64 * ~has_before + 128 * ~has_word).astype("u8"),
-                        "before": np.where(has_before, pairs, before), "word": np.where(has_word, pairs, tokens)}
-                struct = lambda chosen, names: pa.StructArray.from_arrays(
-                    [*(pa.array(ends[n][chosen].view(np.int64)) for n in names), pa.array(rise[chosen])], [*names, "rise"])
+                # Places among a text's other words; its end at the end also stands before its first word.
+                place = np.cumsum(other) - 1
+                place = np.where(other, place - np.searchsorted(row[other], row), -1)
+                ends = np.flatnonzero(np.diff(row, append=rows))
+                place_before = np.append(-1, place[:-1])
+                place_before[np.append(0, ends[:-1] + 1)] = place[ends]
+                about = {"pair": np.where(levels > 0, 0, pairs.view(np.int64)), "level": levels.astype(np.int8),
+                         "before": place_before.astype(np.int32), "word": place.astype(np.int32), "rise": rise}
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(np.bincount(row, minlength=rows)),
                      pa.array(np.bincount(row, has_word, rows).astype(np.int64)),
                      pa.array(np.bincount(row, np.log10(exact + 1), rows)), pa.array(np.bincount(row, gain + own, rows)),
-                     lists(other, pa.array(tokens[other].view(np.int64))), lists(missing, struct(missing, ["pair"])),
-                     lists(loose, struct(loose, list(ends)))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "known", "gain", "rest", "pairs", "loose"])
+                     _lists(row[other], rows, pa.array(tokens[other].view(np.int64))),
+                     _lists(row[missing], rows, _structs(pairs[missing], rise[missing])),
+                     *(_lists(row[loose], rows, pa.array(about[k][loose])) for k in LOOSE)],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "known", "gain", "rest", "pairs", *LOOSE])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -354,20 +407,18 @@ def score_texts(docs: DataFrame, held_out: Column, filter_bytes: int = FILTER_BY
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(texts.mapInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, known double, gain double, "
-               "rest array<long>, pairs array<struct<pair: long, rise: double>>, "
-               "loose array<struct<pair: long, level: long, before: long, word: long, rise: double>>"
+               f"rest array<long>, pairs {PAIRS}, " + ", ".join(f"{k} array<{kind}>" for k, kind in LOOSE.items())
     ).withColumn("row", F.monotonically_increasing_id()))
-    rare_words = counts.filter("n = 1").select("block").mapInArrow(rare, "word long, before long, seen long")
-    rare_words = materialize(rare_words.join(followers, "before").drop("before"))
-    # A text's words and end are also what stands before its words and end, so they bring both their parts.
-    more = scored.select("row", F.explode("rest").alias("word")).join(rare_words, "word").groupBy("row").agg(
-        F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more"),
-        F.sum(F.log10(F.col("followers") / (F.col("followers") + F.col("mass")))).alias("more_gain"))
-    result = scored.drop("rest", "pairs", "loose").join(more, "row", "left").join(
-        _rises(scored, counts, rare_words, lowest), "row", "left")
-    extra = lambda c: F.coalesce(c, F.lit(0.0))
-    return result.withColumns({
-        "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0)),
-        "base_score": F.col("known") + extra("more") - F.col("n_tokens") * float(np.log10(whole)),
-    }).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-              (F.col("base_score") + F.col("gain") + extra("more_gain") + extra("more_rise")).alias("score"))
+    pairs = scored.select("row", F.inline("pairs"))
+    if least > 1:
+        rare_words = counts.filter("n = 1").select("block").mapInArrow(rare, "word long, before long, seen long")
+        # A text's words and end are also what stands before its words and end, so they bring both their parts.
+        scored = _add_rare(scored.drop("pairs"), rare_words.join(followers, "before").drop("before"))
+        if lowest:
+            scored = materialize(scored)
+            pairs = pairs.unionByName(scored.select("row", F.inline("open")))
+    if lowest:
+        scored = _add_open(scored.select("row", "doc_id", "held_out", "n_tokens", "n_known", "known", "gain"), pairs, counts, lowest)
+    base = F.col("known") - F.col("n_tokens") * float(np.log10(whole))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                         base.alias("base_score"), (base + F.col("gain")).alias("score"))

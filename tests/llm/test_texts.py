@@ -333,6 +333,22 @@ def test_model_scores_use_all_counts_whatever_fits_the_filter(spark, filter_byte
     assert sum(abs(r.score - want[r.doc_id]) for r in found) < 0.01 * sum(r.n_tokens for r in found)
 
 
+def test_model_scores_send_counts_once_and_look_up_each_rare_word_once(spark, monkeypatch):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    seen = Counter(w for r in docs.collect() for w in [*words(r.text), b" end"])
+    least = next(2**k for k in range(40) if sum(n >= 2**k for n in seen.values()) <= 500)
+    rare = [n for n in seen.values() if n < least]
+    grouped, joined = [], []
+    group_by, join = type(docs).groupBy, type(docs).join
+    monkeypatch.setattr(type(docs), "groupBy", lambda df, *by: grouped.append(by) or group_by(df, *by))
+    monkeypatch.setattr(type(docs), "join", lambda df, *to: joined.append(df) or join(df, *to))
+    score_texts(docs, F.lit(False), shared=500)
+    monkeypatch.undo()
+    # The counts of words and pairs, and those of followers.
+    assert sum("bucket" in by for by in grouped) == 2
+    assert sum(df.count() for df in joined) <= sum(rare) + len(rare) + docs.count()
+
+
 # Credentials in this file are made up for the tests.
 def test_secret_spans_match_plain_expressions(spark):
     parts = ["token", "Secret", "api_key", " ", "=", ":", '"', "abc", "abcdef12", "AKIA", "ABCDEFGH12345678",
